@@ -113,8 +113,10 @@ def asof_join(left: DataFrame, right: DataFrame, by: str | Sequence[str], left_o
     """
     keys = _cols(by)
     matched = latest_dates_before(left, right, keys, left_on, right_on, strict, out)
-    payload = right.withColumnRenamed(right_on, out)
-    cond = [matched[k] == payload[k] for k in keys] + [matched[out] == payload[out]]
+    right_cols = [c for c in right.columns if c not in keys and c != right_on]
+    payload = right.select(*[F.col(k).alias("_k_" + k) for k in keys],
+                           F.col(right_on).alias("_k_date"),
+                           *[F.col(c).alias("_v_" + c) for c in right_cols])
+    cond = [F.col(k) == F.col("_k_" + k) for k in keys] + [F.col(out) == F.col("_k_date")]
     joined = matched.join(payload, cond, "inner" if how == "inner" else "left")
-    right_cols = [c for c in payload.columns if c not in keys and c != out]
-    return joined.select(*[matched[c] for c in matched.columns], *[payload[c] for c in right_cols])
+    return joined.select(*matched.columns, *[F.col("_v_" + c).alias(c) for c in right_cols])

@@ -210,7 +210,8 @@ def days_without_movement(items: DataFrame, movements: DataFrame, branch: str,
     s, e = day_range(start, end)
     moved = (branch_movements(movements, branch, s, e)
              .select("item_id", F.col("movement_date").alias("day")))
-    return item_day_grid(items, s, e).join(moved, ["item_id", "day"], "left_anti")
+    return (item_day_grid(items, s, e).join(moved, ["item_id", "day"], "left_anti")
+            .select("item_id", "barcode", "day"))
 
 
 def days_without_repricing(items: DataFrame, movements: DataFrame, costs: DataFrame,
@@ -219,8 +220,8 @@ def days_without_repricing(items: DataFrame, movements: DataFrame, costs: DataFr
     s, e = day_range(start, end)
     revised = (costs.where(F.col("effective_date").between(F.lit(s), F.lit(e)))
                .select("barcode", F.col("effective_date").alias("day")))
-    return days_without_movement(items, movements, branch, s, e).join(
-        revised, ["barcode", "day"], "left_anti")
+    return (days_without_movement(items, movements, branch, s, e)
+            .join(revised, ["barcode", "day"], "left_anti").select("item_id", "barcode", "day"))
 
 
 # --- as-of look-ups ------------------------------------------------------------------------
