@@ -104,8 +104,7 @@ def read_cost_feed_files(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     inferred).  Each file is read whole by one task so that line numbers are
     positions in the file; feed files are small by contract.
     """
-    raw = (spark.read.option("wholetext", "true")
-           .text(paths if isinstance(paths, str) else list(paths))
+    raw = (spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
            .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
                    F.split(F.col("value"), "\n", -1).alias("lines")))
     lines = raw.select("file_name", F.posexplode("lines").alias("pos", "line"))
