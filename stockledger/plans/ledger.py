@@ -20,7 +20,7 @@ multiply by tied revisions and counts.  A missing cost or count drops the day.
 **Plan.**  Instead of building four relational plans over a dense item-day
 grid, the job shuffles only *sparse events* — per line and date: the day's
 movement sum, the day's counts, the barcode's revision state, and whether the
-barcode moved — all hash-partitioned by ``item_id``.  One window per line
+barcode moved — all hash-partitioned by ``item_id`` alone.  One window per line
 carries the cost and count state forward, and the dense days between two
 events are generated locally with ``sequence`` afterwards.  The dense output
 is therefore never shuffled, and the holding-gain window that follows reuses
@@ -118,41 +118,39 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
         if branches is None:
             branches = movements.where(F.col("branch").isNotNull()).select("branch").distinct()
         scoped_counts = scoped_counts.join(branches, "branch", "left_semi")
-    # Partition by (branch, item_id) once; every later step keeps this partitioning.
-    stock_days = (scoped_counts.repartition("branch", "item_id")
+    # Hash-partition by item_id once; every later step keeps this partitioning.
+    stock_days = (scoped_counts.repartition("item_id")
                   .groupBy("branch", "item_id", F.col("stock_date").alias("date"))
                   .agg(F.collect_list(F.struct(F.col("on_hand").alias("v"))).alias("counts")))
-
-    # Lines that exist in each branch.
-    if counted_lines_only:
-        branch_items = stock_days.select("branch", "item_id").distinct()
-    else:
-        branch_items = lines.select(F.lit(branch).alias("branch"), "item_id").distinct()
-    branch_lines = branch_items.join(lines, "item_id").repartition("branch", "item_id")
+    by_item = lines.repartition("item_id")
 
     sums = daily_signed_sums(movements, s, e, branch)
     if branch is None:
         sums = sums.join(branches, "branch", "left_semi")
-
-    events_move = (sums.join(branch_lines, ["branch", "item_id"])
+    events_move = (sums.repartition("item_id").join(by_item, "item_id")
                    .select("branch", "item_id", "barcode", "k", "date",
                            (F.col("qty_sum") * F.col("k")).alias("net"),
                            F.lit(True).alias("moved")))
-    events_stock = (stock_days.join(branch_lines, ["branch", "item_id"])
+    events_stock = (stock_days.join(by_item, "item_id")
                     .select("branch", "item_id", "barcode", "k", "date", "counts"))
-    events_anchor = branch_lines.select("branch", "item_id", "barcode", "k",
-                                        F.lit(s).alias("date"))
+
+    # Lines that exist in each branch: with a count there, or every line for a report.
+    if counted_lines_only:
+        branch_lines = events_stock.select("branch", "item_id", "barcode", "k").distinct()
+    else:
+        branch_lines = by_item.select(F.lit(branch).alias("branch"), "item_id", "barcode", "k")
+    events_anchor = branch_lines.withColumn("date", F.lit(s))
+
     states = _cost_states(costs, s, e)
     events_cost = (states.join(branch_lines, "barcode")
                    .select("branch", "item_id", "barcode", "k", "date", "rev_latest", "rev_all")
-                   .repartition("branch", "item_id"))
-    barcode_moved = (sums.select("branch", "item_id", "date").join(lines, "item_id")
-                     .where(F.col("barcode").isNotNull())
+                   .repartition("item_id"))
+    barcode_moved = (events_move.where(F.col("barcode").isNotNull())
                      .select("branch", "barcode", "date").distinct())
     events_bmoved = (barcode_moved.join(branch_lines, ["branch", "barcode"])
                      .select("branch", "item_id", "barcode", "k", "date",
                              F.lit(True).alias("barcode_moved"))
-                     .repartition("branch", "item_id"))
+                     .repartition("item_id"))
 
     events = (events_anchor
               .unionByName(events_move, allowMissingColumns=True)
