@@ -72,11 +72,26 @@ def branch_daily_movement_summary(movements: DataFrame) -> DataFrame:
                  .alias("bad_multiplier_rows")))
 
 
-def approx_distinct_items_moved(movements: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct items moved per branch and day."""
-    return (movements.where(F.col("movement_date").isNotNull())
-            .groupBy("branch", "movement_date")
-            .agg(F.approx_count_distinct("item_id", rsd).cast("double").alias("items_estimate")))
+def approx_distinct_items_moved(movements: DataFrame, method: str = "exact",
+                                rsd: float = 0.01) -> DataFrame:
+    """Distinct items moved per branch and day, cheap enough for the whole history.
+
+    ``method="exact"`` deduplicates (branch, day, item) map-side and counts the
+    survivors; with many branch-days of modest size this shuffles less than one
+    HyperLogLog buffer per group and task, and it is exact.  ``method="sketch"``
+    uses HyperLogLog++ with relative standard deviation ``rsd``, which pays off
+    when single groups hold very many distinct items.
+    """
+    moved = movements.where(F.col("movement_date").isNotNull())
+    if method == "sketch":
+        estimate = F.approx_count_distinct("item_id", rsd)
+        return (moved.groupBy("branch", "movement_date")
+                .agg(estimate.cast("double").alias("items_estimate")))
+    if method != "exact":
+        raise ValueError(f"method must be 'exact' or 'sketch', not {method!r}")
+    per_item = moved.select("branch", "movement_date", "item_id").distinct()
+    return (per_item.groupBy("branch", "movement_date")
+            .agg(F.count("item_id").cast("double").alias("items_estimate")))
 
 
 def approx_quantity_quantiles(movements: DataFrame, accuracy: int = 10000) -> DataFrame:
