@@ -102,7 +102,7 @@ def read_cost_feed_files(spark: SparkSession, paths: str | Sequence[str]) -> Dat
 
     Files are read as plain text (a declared one-column schema, nothing
     inferred).  Each file is read whole by one task so that line numbers are
-    positions in the file; feed files are small by contract.
+    positions in the file; a feed file holds at most a few hundred lines.
     """
     raw = (spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
            .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
