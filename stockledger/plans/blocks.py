@@ -23,7 +23,6 @@ from stockledger.operators.temporal import (
     day_grid,
     latest_dates_before,
     latest_per_key,
-    previous_value,
 )
 
 MONEY = "decimal(15,4)"
@@ -131,11 +130,26 @@ def previous_cost(costs: DataFrame) -> DataFrame:
     Within one barcode (null barcodes form one group) revisions are ordered by
     effective date and revision id over the whole history.  A first revision,
     or one whose predecessor has no cost, is its own previous cost.
+
+    The order is split by day so that no task sorts a whole barcode's history:
+    revisions are ordered within their barcode-day, and the first one of a day
+    takes the last cost of the barcode's previous date, carried by a window
+    over dates whose size per barcode is bounded by the calendar.
     """
-    with_prev = previous_value(costs, "cost", "barcode", ["effective_date", "cost_id"],
-                               "prev_cost")
-    return with_prev.select("cost_id", "effective_date", "barcode", "cost", "prev_cost",
-                            "wholesale_price", "retail_price")
+    day = ["barcode", "effective_date"]
+    day_last = costs.groupBy(*day).agg(F.max_by("cost", "cost_id").alias("day_last"))
+    by_date = Window.partitionBy("barcode").orderBy("effective_date")
+    carried = day_last.select(F.col("barcode").alias("_b"), F.col("effective_date").alias("_d"),
+                              F.lag("day_last").over(by_date).alias("_carried"))
+    within = Window.partitionBy(*day).orderBy("cost_id")
+    ranked = costs.select("*", F.lag("cost").over(within).alias("_lag"),
+                          F.row_number().over(within).alias("_pos"))
+    joined = ranked.join(carried, ranked["barcode"].eqNullSafe(carried["_b"])
+                         & (ranked["effective_date"] == carried["_d"]), "left")
+    before = F.when(F.col("_pos") == 1, F.col("_carried")).otherwise(F.col("_lag"))
+    return joined.select("cost_id", "effective_date", "barcode", "cost",
+                         F.coalesce(before, F.col("cost")).alias("prev_cost"),
+                         "wholesale_price", "retail_price")
 
 
 def latest_cost_revision(costs: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Reports over the effective-dated cost history.
 
 The previous cost of a revision always comes from the whole history
-(:func:`stockledger.plans.blocks.previous_cost`); per-barcode windows are
-bounded by the number of revisions of one barcode.
+(:func:`stockledger.plans.blocks.previous_cost`).  Orderings within a barcode
+are split by day or by blocks of revision ids, so a barcode holding a large
+share of the revisions is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -73,14 +74,29 @@ def same_day_cost_conflicts(costs: DataFrame) -> DataFrame:
             .where(F.col("revisions") >= 2))
 
 
-def backdated_cost_revisions(costs: DataFrame) -> DataFrame:
-    """Revisions recorded after an earlier-recorded revision with a later effective date."""
-    earlier = Window.partitionBy("barcode").orderBy("cost_id") \
+def backdated_cost_revisions(costs: DataFrame, block: int = 4096) -> DataFrame:
+    """Revisions recorded after an earlier-recorded revision with a later effective date.
+
+    The running maximum of effective dates in revision-id order is split into
+    blocks of ``block`` consecutive ids per barcode, so no task orders a whole
+    barcode's history: each block computes its own running maximum, and the
+    maximum of all earlier blocks of the barcode comes from a window over the
+    per-block maxima.
+    """
+    scoped = (costs.where(F.col("barcode").isNotNull())
+              .select("cost_id", "barcode", "effective_date", "loaded_at",
+                      F.floor(F.col("cost_id") / block).alias("_blk")))
+    in_block = Window.partitionBy("barcode", "_blk").orderBy("cost_id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    running = scoped.withColumn("_in", F.max("effective_date").over(in_block))
+    earlier_blocks = Window.partitionBy("barcode").orderBy("_blk") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    scoped = costs.where(F.col("barcode").isNotNull()).select(
-        "cost_id", "barcode", "effective_date", "loaded_at",
-        F.max("effective_date").over(earlier).alias("superseded_by_date"))
-    return (scoped.where(F.col("superseded_by_date") > F.col("effective_date"))
+    prior = (scoped.groupBy("barcode", "_blk").agg(F.max("effective_date").alias("_m"))
+             .select("barcode", "_blk", F.max("_m").over(earlier_blocks).alias("_before")))
+    latest_earlier = F.greatest("_in", "_before")
+    joined = running.join(prior, ["barcode", "_blk"]).withColumn("superseded_by_date",
+                                                                 latest_earlier)
+    return (joined.where(F.col("superseded_by_date") > F.col("effective_date"))
             .select("cost_id", "barcode", "effective_date", "loaded_at", "superseded_by_date",
                     F.datediff(F.to_date("loaded_at"), F.col("effective_date"))
                     .alias("record_lag_days")))

@@ -58,15 +58,14 @@ LEDGER_COLUMNS = ["item_id", "barcode", "net_movement", "units", "unit_cost", "p
 GAIN_ORDER = ["stock_date", "barcode", "unit_cost", "prev_cost", "wholesale_price",
               "retail_price", "units", "net_movement"]
 
+# A revision's values with the number ``n`` of revisions of the day that carry them.
 _REV = "struct<cost:decimal(15,4),prev_cost:decimal(15,4)," \
-       "wholesale_price:decimal(15,4),retail_price:decimal(15,4)>"
+       "wholesale_price:decimal(15,4),retail_price:decimal(15,4),n:bigint>"
+_REV_VALUES = ["cost", "prev_cost", "wholesale_price", "retail_price"]
 
 
-def _revision(prefix: str = "") -> Column:
-    return F.struct(F.col(prefix + "cost").alias("cost"),
-                    F.col(prefix + "prev_cost").alias("prev_cost"),
-                    F.col(prefix + "wholesale_price").alias("wholesale_price"),
-                    F.col(prefix + "retail_price").alias("retail_price"))
+def _revision(n: Column) -> Column:
+    return F.struct(*[F.col(c).alias(c) for c in _REV_VALUES], n.cast("bigint").alias("n"))
 
 
 def _cost_states(costs: DataFrame, s: dt.date, e: dt.date) -> DataFrame:
@@ -78,9 +77,13 @@ def _cost_states(costs: DataFrame, s: dt.date, e: dt.date) -> DataFrame:
     """
     revs = previous_cost(costs).where(F.col("barcode").isNotNull()
                                       & (F.col("effective_date") <= F.lit(e)))
-    states = (revs.groupBy("barcode", F.col("effective_date").alias("date"))
-              .agg(F.max_by(_revision(), F.col("cost_id")).alias("rev_latest"),
-                   F.collect_list(_revision()).alias("rev_all")))
+    # Identical revisions of one day collapse to one value with its multiplicity,
+    # so a day's array holds distinct values however many copies there are.
+    values = (revs.groupBy("barcode", F.col("effective_date").alias("date"), *_REV_VALUES)
+              .agg(F.count(F.lit(1)).alias("n"), F.max("cost_id").alias("top_id")))
+    states = (values.groupBy("barcode", "date")
+              .agg(F.max_by(_revision(F.lit(1)), F.col("top_id")).alias("rev_latest"),
+                   F.collect_list(_revision(F.col("n"))).alias("rev_all")))
     nxt = F.lead("date").over(Window.partitionBy("barcode").orderBy("date"))
     return (states.withColumn("_next", nxt)
             .where(F.coalesce(F.col("_next") >= F.lit(s), F.lit(True)))
@@ -118,10 +121,15 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
         if branches is None:
             branches = movements.where(F.col("branch").isNotNull()).select("branch").distinct()
         scoped_counts = scoped_counts.join(branches, "branch", "left_semi")
-    # Hash-partition by item_id once; every later step keeps this partitioning.
-    stock_days = (scoped_counts.repartition("item_id")
+    # Copies of a count collapse map-side to one value with its multiplicity;
+    # then the values are hash-partitioned by item_id, and every later step
+    # keeps that partitioning.
+    count_values = (scoped_counts.groupBy("branch", "item_id", "stock_date", "on_hand")
+                    .agg(F.count(F.lit(1)).alias("n")))
+    stock_days = (count_values.repartition("item_id")
                   .groupBy("branch", "item_id", F.col("stock_date").alias("date"))
-                  .agg(F.collect_list(F.struct(F.col("on_hand").alias("v"))).alias("counts")))
+                  .agg(F.collect_list(F.struct(F.col("on_hand").alias("v"), F.col("n")))
+                       .alias("counts")))
     by_item = lines.repartition("item_id")
 
     sums = daily_signed_sums(movements, s, e, branch)
@@ -224,7 +232,7 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
                                        quiet_cost.cast(f"array<{_REV}>").alias("cost"),
                                        quiet_reason.alias("reason")))
     ).otherwise(F.array().cast(f"array<struct<day:date,cls:string,net:{NET},"
-                               f"stock:array<struct<v:{UNITS}>>,cost:array<{_REV}>,reason:string>>"))
+                               f"stock:array<struct<v:{UNITS},n:bigint>>,cost:array<{_REV}>,reason:string>>"))
 
     cells = carried.select(*line, "k",
                            F.explode(F.concat(F.array(today), quiet_days)).alias("c"))
@@ -235,15 +243,24 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
 
 
 def expand_cells(cells: DataFrame) -> DataFrame:
-    """Turn day cells into day rows: counts times revisions, distinct or repeated ``k`` times."""
+    """Turn day cells into day rows: every count value with every revision value.
+
+    Count values and revision values are distinct within a cell, so their
+    pairs are distinct rows, which is what classes A, B and C keep.  Class D
+    keeps repeats: each pair is repeated by the multiplicities of its count and
+    revision and by the number ``k`` of identical item rows.
+    """
     product = F.flatten(F.transform(
         F.col("stock"),
         lambda u: F.transform(F.col("cost"), lambda c: F.struct(
-            u["v"].alias("units"), c["cost"].alias("unit_cost"), c["prev_cost"].alias("prev_cost"),
-            c["wholesale_price"].alias("wholesale_price"),
-            c["retail_price"].alias("retail_price")))))
-    rows = F.when(F.col("distinct_rows"), F.array_distinct(product)).otherwise(
-        F.flatten(F.array_repeat(product, F.col("k").cast("int"))))
+            F.struct(u["v"].alias("units"), c["cost"].alias("unit_cost"),
+                     c["prev_cost"].alias("prev_cost"),
+                     c["wholesale_price"].alias("wholesale_price"),
+                     c["retail_price"].alias("retail_price")).alias("row"),
+            (u["n"] * c["n"]).alias("n")))))
+    rows = F.when(F.col("distinct_rows"), F.transform(product, lambda x: x["row"])).otherwise(
+        F.flatten(F.transform(product, lambda x: F.array_repeat(
+            x["row"], (x["n"] * F.col("k")).cast("int")))))
     exploded = (cells.where(F.col("cls").isNotNull())
                 .select("branch", "item_id", "barcode", F.col("cls").alias("day_class"),
                         F.col("day").alias("stock_date"), F.col("net").alias("net_movement"),

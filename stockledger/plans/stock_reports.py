@@ -27,10 +27,10 @@ def count_values(counts: DataFrame) -> DataFrame:
 def _last_count_date(counts: DataFrame, t: dt.date) -> DataFrame:
     """Per item and branch, the latest count date not after ``t`` with its values' range.
 
-    The counts are hash-partitioned by item and branch once; the per-date and
-    per-key aggregates both reuse that partitioning.
+    Both aggregates combine map-side (min, max and max_by are mergeable), so
+    copies of a count and long count histories shrink before each shuffle.
     """
-    per_date = (counts.where(F.col("stock_date") <= F.lit(t)).repartition(*KEY)
+    per_date = (counts.where(F.col("stock_date") <= F.lit(t))
                 .groupBy("item_id", "branch", "stock_date")
                 .agg(F.min("on_hand").alias("lo"), F.max("on_hand").alias("hi")))
     return (per_date.groupBy(*KEY)
