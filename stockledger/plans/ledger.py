@@ -93,7 +93,7 @@ def _cost_states(costs: DataFrame, s: dt.date, e: dt.date) -> DataFrame:
 def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
               start: str | dt.date, end: str | dt.date, branch: str | None = "1",
               cost_ties: str = "all", counted_lines_only: bool = True,
-              branches: DataFrame | None = None) -> DataFrame:
+              branches: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """One row per line, branch and day, with its class and the arrays to expand.
 
     Columns: ``branch, item_id, barcode, k, day, cls, reason, net, stock, cost,
@@ -102,10 +102,16 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
     default, every branch text of ``movements``) in the same job.
     ``counted_lines_only`` skips lines with no count in the branch up to the
     last day, which can have no rows; reports of missing days turn it off.
+
+    ``partitions`` is the number of item_id partitions of the events (default:
+    the session's ``spark.sql.shuffle.partitions``).  It is fixed on purpose:
+    the events are sparse but every partition expands them into dense day rows,
+    so adaptive execution must not merge those partitions by shuffled bytes.
     """
     if cost_ties not in COST_TIES:
         raise ValueError(f"cost_ties must be one of {COST_TIES}, not {cost_ties!r}")
     s, e = day_range(start, end)
+    parts = partitions or int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if branch is None and not counted_lines_only:
         raise ValueError("every line of every branch is only listed for a single branch")
     lines = eligible_lines(items)
@@ -126,16 +132,16 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
     # keeps that partitioning.
     count_values = (scoped_counts.groupBy("branch", "item_id", "stock_date", "on_hand")
                     .agg(F.count(F.lit(1)).alias("n")))
-    stock_days = (count_values.repartition("item_id")
+    stock_days = (count_values.repartition(parts, "item_id")
                   .groupBy("branch", "item_id", F.col("stock_date").alias("date"))
                   .agg(F.collect_list(F.struct(F.col("on_hand").alias("v"), F.col("n")))
                        .alias("counts")))
-    by_item = lines.repartition("item_id")
+    by_item = lines.repartition(parts, "item_id")
 
     sums = daily_signed_sums(movements, s, e, branch)
     if branch is None:
         sums = sums.join(branches, "branch", "left_semi")
-    events_move = (sums.repartition("item_id").join(by_item, "item_id")
+    events_move = (sums.repartition(parts, "item_id").join(by_item, "item_id")
                    .select("branch", "item_id", "barcode", "k", "date",
                            (F.col("qty_sum") * F.col("k")).alias("net"),
                            F.lit(True).alias("moved")))
@@ -152,13 +158,13 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
     states = _cost_states(costs, s, e)
     events_cost = (states.join(branch_lines, "barcode")
                    .select("branch", "item_id", "barcode", "k", "date", "rev_latest", "rev_all")
-                   .repartition("item_id"))
+                   .repartition(parts, "item_id"))
     barcode_moved = (events_move.where(F.col("barcode").isNotNull())
                      .select("branch", "barcode", "date").distinct())
     events_bmoved = (barcode_moved.join(branch_lines, ["branch", "barcode"])
                      .select("branch", "item_id", "barcode", "k", "date",
                              F.lit(True).alias("barcode_moved"))
-                     .repartition("item_id"))
+                     .repartition(parts, "item_id"))
 
     events = (events_anchor
               .unionByName(events_move, allowMissingColumns=True)
