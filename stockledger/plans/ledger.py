@@ -148,11 +148,14 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
     events_stock = (stock_days.join(by_item, "item_id")
                     .select("branch", "item_id", "barcode", "k", "date", "counts"))
 
-    # Lines that exist in each branch: with a count there, or every line for a report.
-    if counted_lines_only:
-        branch_lines = events_stock.select("branch", "item_id", "barcode", "k").distinct()
-    else:
+    # Lines of each branch.  One branch: every eligible line (a line without
+    # counts there yields no rows).  Every branch: the (branch, item) pairs that
+    # have counts, from a two-column distinct that combines map-side.
+    if branch is not None:
         branch_lines = by_item.select(F.lit(branch).alias("branch"), "item_id", "barcode", "k")
+    else:
+        pairs = scoped_counts.select("branch", "item_id").distinct()
+        branch_lines = pairs.join(by_item, "item_id").repartition(parts, "item_id")
     events_anchor = branch_lines.withColumn("date", F.lit(s))
 
     states = _cost_states(costs, s, e)
