@@ -184,7 +184,9 @@ def late_movement_rerun_scope(movements: DataFrame,
     holding gain looks ahead to the late day.
     """
     t = cutoff if isinstance(cutoff, dt.datetime) else dt.datetime.fromisoformat(str(cutoff))
-    late = movements.where((F.col("loaded_at") >= F.lit(t).cast("timestamp_ntz"))
+    # A wall-clock literal, independent of the session and process time zones.
+    boundary = F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    late = movements.where((F.col("loaded_at") >= boundary)
                            & F.col("movement_date").isNotNull()
                            & (F.col("movement_date") < F.lit(t.date())))
     per_day = (late.groupBy("branch", F.col("movement_date").alias("stock_date"))
@@ -200,9 +202,12 @@ def late_movement_rerun_scope(movements: DataFrame,
 
 def movement_load_windows(movements: DataFrame, late_days: int = 2) -> DataFrame:
     """Rows loaded per branch and hour of arrival, with late rows and oldest movement day."""
+    # A tumbling window over the zone-free arrival time keeps window_start zone-free too.
     return (movements
-            .groupBy("branch", F.date_trunc("hour", "loaded_at").alias("window_start"))
+            .groupBy("branch", F.window("loaded_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("loaded_rows"),
                  F.count(F.when(_late(late_days), 1)).alias("late_rows"),
-                 F.min("movement_date").alias("oldest_movement_date")))
+                 F.min("movement_date").alias("oldest_movement_date"))
+            .select("branch", F.col("w.start").alias("window_start"), "loaded_rows",
+                    "late_rows", "oldest_movement_date"))
 
