@@ -245,6 +245,14 @@ def inventory_value_daily(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_reports.inventory_value_daily(days)
 
 
+def holding_gain_by_branch_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Every branch's ledger for the first half of 2024, latest revision per tie, by month."""
+    t = _t(spark, folder)
+    led = ledger.inventory_ledger(t.items, t.movements, t.costs, t.counts, *HALF_YEAR, None,
+                                  "latest")
+    return ledger_reports.holding_gain_by_branch_month(led)
+
+
 def top_holding_losses(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_reports.top_holding_losses(_half_year_latest(_t(spark, folder)), 20)
 

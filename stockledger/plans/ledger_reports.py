@@ -113,3 +113,11 @@ def cost_change_impact(items: DataFrame, costs: DataFrame, counts: DataFrame,
                       ((F.col("cost") - F.col("prev_cost")) * units).cast("decimal(38,7)")
                       .alias("impact"))
 
+
+
+def holding_gain_by_branch_month(ledger: DataFrame) -> DataFrame:
+    """Holding gain, ledger rows and items per branch and month, the chain-level view."""
+    return (ledger.groupBy("branch", F.trunc("stock_date", "month").alias("month"))
+            .agg(F.sum("holding_gain").cast(GAIN_TOTAL).alias("holding_gain"),
+                 F.count(F.lit(1)).alias("ledger_rows"),
+                 F.countDistinct("item_id").alias("items")))

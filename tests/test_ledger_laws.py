@@ -45,3 +45,15 @@ def test_monthly_runs_overlap_by_one_day():
     runs = jobs.monthly_runs("2024-01-01", "2024-03-31")
     assert [(str(a), str(b)) for a, b in runs] == [
         ("2024-01-01", "2024-01-31"), ("2024-01-31", "2024-02-29"), ("2024-02-29", "2024-03-31")]
+
+
+def test_branch_month_gains_equal_separate_runs(spark, data_dir, tables):
+    from stockledger.plans.ledger_reports import holding_gain_by_branch_month
+    t = tables
+    report = {(r["branch"], r["month"].month): (r["holding_gain"], r["ledger_rows"])
+              for r in jobs.holding_gain_by_branch_month(spark, f"{data_dir}/sf0.001").collect()}
+    one = ledger.inventory_ledger(t.items, t.movements, t.costs, t.counts,
+                                  "2024-01-01", "2024-06-30", "2", "latest")
+    expected = {(r["branch"], r["month"].month): (r["holding_gain"], r["ledger_rows"])
+                for r in holding_gain_by_branch_month(one).collect()}
+    assert expected and all(report[k] == v for k, v in expected.items())
