@@ -1,17 +1,18 @@
--- Day rows of the ledger for branch '1', 2024-02-01 to 2024-02-29, labelled
--- with their day class.  Written in the relational form of the four class
+-- Day rows of the ledger for branch {branch}, {start} to {end}, labelled with
+-- their day class.  {b_costs} and {d_costs} are the revisions classes B and D
+-- take on the latest earlier date: pc (all of them) or lcr (the latest).  Written in the relational form of the four class
 -- definitions (latest date by max and join back), independent of the
 -- single-pass plan, so the two can check each other.
 WITH days AS (
   SELECT CAST(d AS DATE) AS day
-  FROM generate_series(DATE '2024-02-01', DATE '2024-02-29', INTERVAL 1 DAY) t(d)
+  FROM generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY) t(d)
 ), elig AS (
   SELECT item_id, barcode FROM item_master WHERE linked_flag = '0'
 ), mv AS (
   SELECT item_id, movement_date,
          quantity * TRY_CAST(regexp_extract(trim(multiplier), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INTEGER) AS sq
   FROM stock_movements
-  WHERE branch = '1' AND movement_date BETWEEN DATE '2024-02-01' AND DATE '2024-02-29'
+  WHERE branch = '{branch}' AND movement_date BETWEEN DATE '{start}' AND DATE '{end}'
 ), mwb AS (
   SELECT m.item_id, m.movement_date, m.sq, e.barcode FROM mv m JOIN elig e ON m.item_id = e.item_id
 ), net AS (
@@ -25,7 +26,7 @@ WITH days AS (
   SELECT * FROM pc
   QUALIFY ROW_NUMBER() OVER (PARTITION BY barcode, effective_date ORDER BY cost_id DESC) = 1
 ), sc AS (
-  SELECT item_id, stock_date, on_hand FROM stock_counts WHERE branch = '1'
+  SELECT item_id, stock_date, on_hand FROM stock_counts WHERE branch = '{branch}'
 ), class_a AS (
   SELECT DISTINCT n.item_id, n.barcode, n.movement_date AS stock_date, n.net_movement,
          s.on_hand AS units, l.cost AS unit_cost, l.prev_cost, l.wholesale_price, l.retail_price
@@ -42,7 +43,7 @@ WITH days AS (
   SELECT DISTINCT b.item_id, b.barcode, b.movement_date AS stock_date, b.net_movement,
          s.on_hand AS units, r.cost AS unit_cost, r.prev_cost, r.wholesale_price, r.retail_price
   FROM b_days b
-  JOIN pc r ON r.barcode = b.barcode AND r.effective_date = b.p
+  JOIN {b_costs} r ON r.barcode = b.barcode AND r.effective_date = b.p
   JOIN sc s ON s.item_id = b.item_id AND s.stock_date = b.movement_date
 ), c_days AS (
   SELECT e.item_id, e.barcode, d.day,
@@ -68,7 +69,7 @@ WITH days AS (
   SELECT x.item_id, x.barcode, x.day AS stock_date, CAST(0 AS DECIMAL(18,3)) AS net_movement,
          s.on_hand AS units, r.cost AS unit_cost, r.prev_cost, r.wholesale_price, r.retail_price
   FROM d_days x
-  JOIN pc r ON r.barcode = x.barcode AND r.effective_date = x.p
+  JOIN {d_costs} r ON r.barcode = x.barcode AND r.effective_date = x.p
   JOIN sc s ON s.item_id = x.item_id AND s.stock_date = x.q
 )
 SELECT 'A' AS day_class, * FROM class_a
