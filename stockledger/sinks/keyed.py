@@ -1,7 +1,9 @@
 """Keyed tables kept up to date by upserts, without a transactional table format.
 
-A keyed table is a Parquet folder partitioned by a hash bucket of its key.
-An upsert reads only the buckets its rows touch, resolves every key among the
+A keyed table is a Parquet folder partitioned by a bucket computed from its
+key: a hash of the key by default, or a caller's expression such as the day of
+a date key, so that a batch of recent rows touches only recent buckets.  An
+upsert reads only the buckets its rows touch, resolves every key among the
 stored and the new rows, checkpoints the result (which also detaches it from
 the files about to be replaced) and rewrites just those buckets with dynamic
 partition overwrite.  Resolution rules are idempotent, so applying the same
@@ -22,7 +24,10 @@ from stockledger.session import ensure_checkpoint_dir
 BUCKET = "_bucket"
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+def bucket_of(keys: Sequence[str], buckets: int, bucket: Column | None = None) -> Column:
+    """The bucket of a key: ``bucket`` (a function of the key columns) or a hash."""
+    if bucket is not None:
+        return bucket.cast("int")
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
@@ -40,15 +45,27 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
 
 
-def _touched(rows: DataFrame, keys: Sequence[str], buckets: int) -> tuple[DataFrame, list[int]]:
-    tagged = rows.withColumn(BUCKET, bucket_of(keys, buckets))
-    # At most ``buckets`` small integers reach the driver.
+def _stored(spark: SparkSession, path: str, schema: T.StructType,
+            touched: list[int]) -> DataFrame:
+    """Stored rows of the touched buckets, read with partition pruning on the bucket column."""
+    full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+    if not _exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path).where(F.col(BUCKET).isin(touched))
+
+
+def _touched(rows: DataFrame, keys: Sequence[str], buckets: int,
+             bucket: Column | None = None) -> tuple[DataFrame, list[int]]:
+    tagged = rows.withColumn(BUCKET, bucket_of(keys, buckets, bucket))
+    # Only the distinct bucket numbers of the batch reach the driver: at most
+    # ``buckets`` hashes, or the days a batch touches.
     touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
     return tagged, touched
 
 
 def merge(rows: DataFrame, path: str, keys: Sequence[str], schema: T.StructType,
-          resolve: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
+          resolve: Callable[[DataFrame], DataFrame], buckets: int = 64,
+          bucket: Column | None = None) -> None:
     """Merge ``rows`` into the keyed table at ``path`` with a resolution rule.
 
     ``resolve`` receives the stored rows of the touched buckets together with
@@ -60,21 +77,21 @@ def merge(rows: DataFrame, path: str, keys: Sequence[str], schema: T.StructType,
     ensure_checkpoint_dir(spark)
     names = schema.fieldNames()
     rows = rows.select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in names])
-    tagged, touched = _touched(rows, keys, buckets)
+    tagged, touched = _touched(rows, keys, buckets, bucket)
     if not touched:
         return
-    stored = (read_keyed(spark, path, schema).withColumn(BUCKET, bucket_of(keys, buckets))
-              .where(F.col(BUCKET).isin(touched)))
+    stored = _stored(spark, path, schema, touched)
     candidates = stored.unionByName(tagged).drop(BUCKET)
     resolved = (resolve(candidates).select(*names)
-                .withColumn(BUCKET, bucket_of(keys, buckets))
+                .withColumn(BUCKET, bucket_of(keys, buckets, bucket))
                 .checkpoint(eager=True))
     (resolved.repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 
 def upsert(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
-           schema: T.StructType, newest: bool = True, buckets: int = 64) -> None:
+           schema: T.StructType, newest: bool = True, buckets: int = 64,
+           bucket: Column | None = None) -> None:
     """Merge ``rows`` keeping, per key, the greatest (``newest``) or smallest row.
 
     Rows compare by the tuple of ``order`` columns, then the other columns, so
@@ -89,7 +106,7 @@ def upsert(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]
         return (candidates.groupBy(*keys).agg(chosen)
                 .select(*keys, *[F.col("_best." + c).alias(c) for c in [*order, *rest]]))
 
-    merge(rows, path, keys, schema, pick, buckets)
+    merge(rows, path, keys, schema, pick, buckets, bucket)
 
 
 def append_new_keys(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
@@ -109,7 +126,6 @@ def append_new_keys(rows: DataFrame, path: str, keys: Sequence[str], order: Sequ
     tagged, touched = _touched(first, keys, buckets)
     if not touched:
         return
-    stored = (read_keyed(spark, path, schema).withColumn(BUCKET, bucket_of(keys, buckets))
-              .where(F.col(BUCKET).isin(touched)).select(*keys, BUCKET))
+    stored = _stored(spark, path, schema, touched).select(*keys, BUCKET)
     fresh = tagged.join(stored, [*keys, BUCKET], "left_anti")
     fresh.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)

@@ -66,12 +66,14 @@ def _run(frame, sink, checkpoint: str, mode: str, once: bool) -> StreamingQuery:
 
 
 def movement_net_stream(movements: DataFrame, table: str, checkpoint: str,
-                        once: bool = True, buckets: int = 64) -> StreamingQuery:
+                        once: bool = True) -> StreamingQuery:
     """Net signed quantity and row count per branch, item and movement day.
 
     The streaming aggregate emits, per micro-batch, the new totals of the keys
     that batch touched (update mode); the sink stores them with the batch
-    number, and the highest batch number wins per key.
+    number, and the highest batch number wins per key.  The table is bucketed
+    by movement day, so a batch rewrites only the days it updated: the arrival
+    days and the few weeks of late rows before them.
     """
     known = movements.where(F.col("item_id").isNotNull() & F.col("movement_date").isNotNull())
     totals = (known.groupBy("branch", "item_id", "movement_date")
@@ -80,7 +82,8 @@ def movement_net_stream(movements: DataFrame, table: str, checkpoint: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.withColumn(VERSION, F.lit(batch_id).cast("long")), table,
-               ["branch", "item_id", "movement_date"], [VERSION], NET_TABLE, buckets=buckets)
+               ["branch", "item_id", "movement_date"], [VERSION], NET_TABLE,
+               bucket=F.unix_date("movement_date"))
 
     return _run(totals, sink, checkpoint, "update", once)
 
@@ -116,8 +119,7 @@ def latest_cost_stream(costs: DataFrame, table: str, checkpoint: str,
 
 
 def movement_load_window_stream(movements: DataFrame, table: str, checkpoint: str,
-                                once: bool = True, late_days: int = 2,
-                                buckets: int = 64) -> StreamingQuery:
+                                once: bool = True, late_days: int = 2) -> StreamingQuery:
     """Rows loaded per branch and one-hour window of arrival time.
 
     Counts are kept per window in the state store and emitted in update mode;
@@ -135,7 +137,8 @@ def movement_load_window_stream(movements: DataFrame, table: str, checkpoint: st
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.withColumn(VERSION, F.lit(batch_id).cast("long")), table,
-               ["branch", "window_start"], [VERSION], LOAD_WINDOW_TABLE, buckets=buckets)
+               ["branch", "window_start"], [VERSION], LOAD_WINDOW_TABLE,
+               bucket=F.unix_date(F.to_date("window_start")))
 
     return _run(windows, sink, checkpoint, "update", once)
 
