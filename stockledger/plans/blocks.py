@@ -283,11 +283,3 @@ def asof_stock(items: DataFrame, counts: DataFrame, branch: str, start: str | dt
     joined = asof_join(item_days, stock, "item_id", "day", "stock_date", strict=True)
     return joined.select("item_id", "day", "matched_date", "on_hand")
 
-
-def latest_on_or_before(df: DataFrame, keys: list[str], date_col: str,
-                        day: dt.date) -> DataFrame:
-    """Rows of each key on its latest date not after ``day`` (all tied rows kept)."""
-    w = Window.partitionBy(*keys)
-    scoped = df.where(F.col(date_col) <= F.lit(day))
-    return (scoped.withColumn("_last", F.max(date_col).over(w))
-            .where(F.col(date_col) == F.col("_last")).drop("_last"))

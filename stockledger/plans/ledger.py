@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.quantities import day_range, holding_gain
+from stockledger.operators.temporal import next_values
 from stockledger.plans.blocks import (
     MONEY,
     NET,
@@ -298,9 +299,7 @@ def inventory_days(items: DataFrame, movements: DataFrame, costs: DataFrame, cou
 def with_next_costs(days: DataFrame) -> DataFrame:
     """Attach the unit cost and previous cost of the item's following row in the branch."""
     nulls_first = [F.col(c).asc_nulls_first() for c in GAIN_ORDER]
-    w = Window.partitionBy("branch", "item_id").orderBy(*nulls_first)
-    return days.select("*", F.lead("unit_cost").over(w).alias("next_unit_cost"),
-                       F.lead("prev_cost").over(w).alias("next_prev_cost"))
+    return next_values(days, ["unit_cost", "prev_cost"], ["branch", "item_id"], nulls_first)
 
 
 def add_holding_gain(days: DataFrame) -> DataFrame:
