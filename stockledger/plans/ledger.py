@@ -91,6 +91,23 @@ def _cost_states(costs: DataFrame, s: dt.date, e: dt.date) -> DataFrame:
             .drop("_next"))
 
 
+MAX_LISTED_BRANCHES = 10000
+
+
+def _branch_filter(branches: DataFrame) -> Column | None:
+    """An ``IN`` filter on the branch list when it has at most ``MAX_LISTED_BRANCHES`` rows.
+
+    A chain has few branches, but a semi-join on so few keys would put all rows
+    of the busiest branch into one task whenever the planner keeps a shuffle
+    join.  A literal list is pushed to the Parquet scans instead; only a list
+    longer than the bound falls back to the semi-join.
+    """
+    names = [r[0] for r in branches.limit(MAX_LISTED_BRANCHES + 1).collect()]
+    if len(names) > MAX_LISTED_BRANCHES:
+        return None
+    return F.col("branch").isin(names)
+
+
 def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
               start: str | dt.date, end: str | dt.date, branch: str | None = "1",
               cost_ties: str = "all", counted_lines_only: bool = True,
@@ -124,10 +141,15 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
     if branch is not None:
         count_cond = count_cond & (F.col("branch") == F.lit(branch))
     scoped_counts = counts.where(count_cond)
+    branch_filter = None
     if branch is None:
         if branches is None:
             branches = movements.where(F.col("branch").isNotNull()).select("branch").distinct()
-        scoped_counts = scoped_counts.join(branches, "branch", "left_semi")
+        branch_filter = _branch_filter(branches)
+        if branch_filter is not None:
+            scoped_counts = scoped_counts.where(branch_filter)
+        else:
+            scoped_counts = scoped_counts.join(branches, "branch", "left_semi")
     # Copies of a count collapse map-side to one value with its multiplicity;
     # then the values are hash-partitioned by item_id, and every later step
     # keeps that partitioning.
@@ -141,7 +163,8 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
 
     sums = daily_signed_sums(movements, s, e, branch)
     if branch is None:
-        sums = sums.join(branches, "branch", "left_semi")
+        sums = (sums.where(branch_filter) if branch_filter is not None
+                else sums.join(branches, "branch", "left_semi"))
     events_move = (sums.repartition(parts, "item_id").join(by_item, "item_id")
                    .select("branch", "item_id", "barcode", "k", "date",
                            (F.col("qty_sum") * F.col("k")).alias("net"),
