@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.quantities import multiplier_value, signed_quantity
+from stockledger.sinks.keyed import upsert
+from stockledger.sources.tables import STOCK_MOVEMENTS
 
 TOTAL = "decimal(38,3)"
 MOVEMENT_COLUMNS = ["movement_id", "item_id", "movement_date", "quantity", "multiplier", "branch",
@@ -211,3 +213,14 @@ def movement_load_windows(movements: DataFrame, late_days: int = 2) -> DataFrame
             .select("branch", F.col("w.start").alias("window_start"), "loaded_rows",
                     "late_rows", "oldest_movement_date"))
 
+
+
+def merge_movements(batch: DataFrame, table: str, buckets: int = 64) -> None:
+    """Upsert a batch of movement rows into a clean movement table keyed by movement_id.
+
+    The row with the later ``loaded_at`` replaces the stored one (ties resolve
+    as in :func:`movement_dedup`), so applying the same rows again changes
+    nothing and batches may arrive in any order.
+    """
+    upsert(batch, table, ["movement_id"], ["loaded_at"], STOCK_MOVEMENTS, newest=True,
+           buckets=buckets)

@@ -85,3 +85,29 @@ def test_load_windows(spark, tmp_path):
     assert got == {T0: 3, T0 + dt.timedelta(hours=1): 3, T0 + dt.timedelta(hours=3): 3}
     total = read_keyed(spark, table, feeds.LOAD_WINDOW_TABLE).agg(F.sum("loaded_rows")).first()[0]
     assert total == 9
+
+
+def test_first_arrivals_resume_without_repeating_ids(spark, tmp_path):
+    src = str(tmp_path / "in")
+    table, cp = str(tmp_path / "first"), str(tmp_path / "cp")
+    _write(spark, src, BATCHES[:2], STOCK_MOVEMENTS)
+    feeds.movement_first_arrivals(_stream(spark, src, STOCK_MOVEMENTS), table, cp).awaitTermination()
+    _write(spark, src, BATCHES[2:], STOCK_MOVEMENTS)
+    feeds.movement_first_arrivals(_stream(spark, src, STOCK_MOVEMENTS), table, cp).awaitTermination()
+    rows = read_keyed(spark, table, STOCK_MOVEMENTS).collect()
+    assert len(rows) == len({r["movement_id"] for r in rows}) == 7
+    assert {r["movement_id"]: r["quantity"] for r in rows}[2] == 3
+
+
+def test_movement_table_upsert(spark, tmp_path):
+    from stockledger.plans.movement_reports import merge_movements
+    table = str(tmp_path / "clean")
+    later = [mv(2, 10, 1, "30", "1", 210), mv(1, 10, 1, "2", "-1", 0)]
+    merge_movements(spark.createDataFrame(later, STOCK_MOVEMENTS), table)
+    merge_movements(spark.createDataFrame(BATCHES[0], STOCK_MOVEMENTS), table)
+    once = sorted(tuple(r) for r in read_keyed(spark, table, STOCK_MOVEMENTS).collect())
+    merge_movements(spark.createDataFrame(BATCHES[0], STOCK_MOVEMENTS), table)
+    again = sorted(tuple(r) for r in read_keyed(spark, table, STOCK_MOVEMENTS).collect())
+    assert once == again
+    by_id = {r[0]: r for r in again}
+    assert by_id[2][3] == decimal.Decimal("30") and sorted(by_id) == [1, 2, 3]
