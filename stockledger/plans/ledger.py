@@ -24,8 +24,14 @@ barcode moved — all hash-partitioned by ``item_id`` alone.  One window per lin
 carries the cost and count state forward, and the dense days between two
 events are generated locally with ``sequence`` afterwards.  The dense output
 is therefore never shuffled, and the holding-gain window that follows reuses
-the same partitioning.  Raw movements are aggregated map-side before any
-shuffle, so a hot item or branch costs one row per task and day.
+the same partitioning.  The number of those partitions is fixed (the
+session's shuffle partitions), because each one expands its sparse events into
+dense days and must not be merged by adaptive execution on shuffled bytes.
+
+Raw movements are aggregated map-side before any shuffle, so a hot item or
+branch costs one row per task and day.  Repeated counts and revisions collapse
+map-side into distinct values with their multiplicity, which rows of class D
+are repeated by, so a group of copies never becomes one long array.
 """
 
 from __future__ import annotations
