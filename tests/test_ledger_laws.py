@@ -57,3 +57,13 @@ def test_branch_month_gains_equal_separate_runs(spark, data_dir, tables):
     expected = {(r["branch"], r["month"].month): (r["holding_gain"], r["ledger_rows"])
                 for r in holding_gain_by_branch_month(one).collect()}
     assert expected and all(report[k] == v for k, v in expected.items())
+
+
+def test_branch_list_beyond_the_bound_uses_a_join(tables, monkeypatch):
+    t = tables
+    listed = ledger.inventory_ledger(t.items, t.movements, t.costs, t.counts,
+                                     "2024-02-01", "2024-02-10", None)
+    monkeypatch.setattr(ledger, "MAX_LISTED_BRANCHES", 1)
+    joined = ledger.inventory_ledger(t.items, t.movements, t.costs, t.counts,
+                                     "2024-02-01", "2024-02-10", None)
+    assert _bag(listed) == _bag(joined) and sum(_bag(joined).values()) > 0
