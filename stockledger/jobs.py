@@ -288,6 +288,11 @@ def backdated_cost_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return cost_reports.backdated_cost_revisions(_t(spark, folder).costs)
 
 
+def cost_feed_vs_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return cost_reports.cost_feed_vs_revisions(t.feed_lines, t.costs)
+
+
 def orphan_costs(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return cost_reports.orphan_costs(t.items, t.costs)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.quantities import parse_day
 from stockledger.plans.blocks import latest_cost_revision, previous_cost
+from stockledger.sources.delimited import cost_feed_rows
 
 
 def negative_margin_revisions(costs: DataFrame) -> DataFrame:
@@ -107,3 +108,28 @@ def orphan_costs(items: DataFrame, costs: DataFrame) -> DataFrame:
     known = items.where(F.col("barcode").isNotNull()).select("barcode").distinct()
     return (costs.where(F.col("barcode").isNotNull()).join(known, "barcode", "left_anti")
             .select("cost_id", "barcode", "effective_date", "cost"))
+
+
+def cost_feed_vs_revisions(feed_lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """Reconcile valid supplier feed rows with the cost history of the same barcode and day.
+
+    ``status`` is ``missing`` when the barcode has no revision dated the feed
+    row's effective date, ``matched`` when one of that day's revisions carries
+    the feed's cost, and ``different_cost`` otherwise; ``latest_cost`` is the
+    cost of that day's highest revision id.  Revisions are reduced per barcode
+    and day (combining map-side) before they meet the feed rows.
+    """
+    rows = cost_feed_rows(feed_lines)
+    per_day = (costs.where(F.col("barcode").isNotNull())
+               .groupBy("barcode", "effective_date")
+               .agg(F.count(F.lit(1)).alias("revisions"),
+                    F.max_by("cost", "cost_id").alias("latest_cost"),
+                    F.collect_set("cost").alias("_costs")))
+    joined = rows.join(per_day, ["barcode", "effective_date"], "left")
+    status = (F.when(F.col("revisions").isNull(), F.lit("missing"))
+              .when(F.array_contains(F.col("_costs"), F.col("cost")), F.lit("matched"))
+              .otherwise(F.lit("different_cost")))
+    return joined.select("file_name", "line_no", "barcode", "effective_date",
+                         F.col("cost").alias("feed_cost"),
+                         F.coalesce("revisions", F.lit(0).cast("bigint")).alias("revisions"),
+                         "latest_cost", status.alias("status"))

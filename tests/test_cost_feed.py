@@ -73,3 +73,27 @@ def test_files_round_trip(spark, tmp_path):
     scanned = scan_delimited(spark, str(folder))
     assert scanned.columns[:3] == ["barcode", "effective_date", "cost"]
     assert scanned.count() == 1
+
+
+def test_feed_rows_against_revisions(spark):
+    from helpers import costs
+    from stockledger.plans.cost_reports import cost_feed_vs_revisions
+    # Made-up feed lines and revisions for the test.
+    lines = spark.createDataFrame([
+        ("f.dat", 1, COST_FEED_HEADER),
+        ("f.dat", 2, "7700000000017|2024-10-10|10|||X"),
+        ("f.dat", 3, "7700000000024|2024-10-10|10|||X"),
+        ("f.dat", 4, "7700000000031|2024-10-10|10|||X"),
+        ("f.dat", 5, "not a row"),
+    ], "file_name string, line_no int, line string")
+    revs = costs(spark, """cost_id,effective_date,barcode,cost
+1,2024-10-10,7700000000017,9
+2,2024-10-10,7700000000017,10
+3,2024-10-10,7700000000024,11
+4,2024-10-09,7700000000031,10
+""")
+    got = {r["line_no"]: (r["status"], r["revisions"], r["latest_cost"])
+           for r in cost_feed_vs_revisions(lines, revs).collect()}
+    assert got == {2: ("matched", 2, decimal.Decimal("10")),
+                   3: ("different_cost", 1, decimal.Decimal("11")),
+                   4: ("missing", 0, None)}

@@ -29,3 +29,18 @@ def test_windows_are_keyed(spark, data_dir):
     for line in text.splitlines():
         if "windowspecdefinition(" in line:
             assert "windowspecdefinition(ORDER" not in line.replace(" ", "")
+
+
+@pytest.mark.parametrize("name", ["running_net_movement", "rolling_outflow_7d", "movement_dedup",
+                                  "branch_daily_movement_summary", "heavy_moving_items",
+                                  "stock_count_reconciliation"])
+def test_movements_combine_before_the_first_shuffle(spark, data_dir, name):
+    """Raw movement rows are aggregated map-side, so a hot key never reaches one task whole."""
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scan = next(i for i, line in enumerate(plan.splitlines())
+                if "FileScan parquet" in line and "stock_movements" in line)
+    above_scan = plan.splitlines()[:scan]
+    nearest_exchange = max(i for i, line in enumerate(above_scan) if "Exchange" in line)
+    between = "\n".join(above_scan[nearest_exchange:])
+    assert "partial_" in between
