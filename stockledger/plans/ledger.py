@@ -48,7 +48,7 @@ from stockledger.plans.blocks import (
     NET,
     UNITS,
     daily_signed_sums,
-    eligible_lines,
+    eligible_items,
     previous_cost,
 )
 
@@ -75,19 +75,22 @@ def _revision(n: Column) -> Column:
     return F.struct(*[F.col(c).alias(c) for c in _REV_VALUES], n.cast("bigint").alias("n"))
 
 
-def _cost_states(costs: DataFrame, s: dt.date, e: dt.date) -> DataFrame:
+def _cost_states(costs: DataFrame, s: dt.date, e: dt.date, parts: int) -> DataFrame:
     """Per barcode and effective date up to ``e``: latest revision and all revisions.
 
     The previous cost is computed over the whole history first.  Only the dates
     a run can reach are kept: those in the range and the last one before it.
-    All steps share the barcode partitioning of the previous-cost window.
+    Identical revisions of one day collapse map-side first; the reduced rows are
+    then hash-partitioned by barcode once, which the per-day aggregate, the
+    pruning window and the join with the lines all reuse.
     """
     revs = previous_cost(costs).where(F.col("barcode").isNotNull()
                                       & (F.col("effective_date") <= F.lit(e)))
     # Identical revisions of one day collapse to one value with its multiplicity,
     # so a day's array holds distinct values however many copies there are.
     values = (revs.groupBy("barcode", F.col("effective_date").alias("date"), *_REV_VALUES)
-              .agg(F.count(F.lit(1)).alias("n"), F.max("cost_id").alias("top_id")))
+              .agg(F.count(F.lit(1)).alias("n"), F.max("cost_id").alias("top_id"))
+              .repartition(parts, "barcode"))
     states = (values.groupBy("barcode", "date")
               .agg(F.max_by(_revision(F.lit(1)), F.col("top_id")).alias("rev_latest"),
                    F.collect_list(_revision(F.col("n"))).alias("rev_all")))
@@ -138,9 +141,13 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
     parts = partitions or int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if branch is None and not counted_lines_only:
         raise ValueError("every line of every branch is only listed for a single branch")
-    lines = eligible_lines(items)
+    # Distinct eligible lines, counted on an item_id partitioning that every
+    # later join on item_id reuses.
+    eligible = eligible_items(items).where(F.col("item_id").isNotNull())
     if counted_lines_only:
-        lines = lines.where(F.col("barcode").isNotNull())
+        eligible = eligible.where(F.col("barcode").isNotNull())
+    lines = (eligible.repartition(parts, "item_id").groupBy("item_id", "barcode")
+             .agg(F.count(F.lit(1)).alias("k")))
 
     # Counts of the branches in scope up to the last day, one row per item, branch and date.
     count_cond = (F.col("stock_date") <= F.lit(e)) & F.col("item_id").isNotNull()
@@ -165,7 +172,7 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
                   .groupBy("branch", "item_id", F.col("stock_date").alias("date"))
                   .agg(F.collect_list(F.struct(F.col("on_hand").alias("v"), F.col("n")))
                        .alias("counts")))
-    by_item = lines.repartition(parts, "item_id")
+    by_item = lines
 
     sums = daily_signed_sums(movements, s, e, branch)
     if branch is None:
@@ -188,7 +195,7 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
         branch_lines = pairs.join(by_item, "item_id").repartition(parts, "item_id")
     events_anchor = branch_lines.withColumn("date", F.lit(s))
 
-    states = _cost_states(costs, s, e)
+    states = _cost_states(costs, s, e, parts)
     events_cost = (states.join(branch_lines, "barcode")
                    .select("branch", "item_id", "barcode", "k", "date", "rev_latest", "rev_all")
                    .repartition(parts, "item_id"))
