@@ -22,6 +22,7 @@ def _days(spark, item_csv, move_csv, cost_rows, count_csv, ties="all"):
                                  *RANGE, "1", ties).collect()
 
 
+# Made-up rows for the test: one item, one earlier cost and two counts.
 BASE_ITEMS = "item_id,barcode,linked_flag\n1,A,0\n"
 BASE_COSTS = ["1,2024-02-01,A,10"]
 BASE_COUNTS = "item_id,stock_date,on_hand,branch\n1,2024-02-28,9,1\n1,2024-03-02,9,1\n"

@@ -8,6 +8,8 @@ import pytest
 from helpers import bag, costs, counts, items, movements
 from stockledger.plans import ledger
 
+# Made-up tables for the test: six items, a week of movements, costs and counts,
+# chosen so that every day class and rule appears once.
 ITEMS = """item_id,barcode,linked_flag
 1,A,0
 2,B,0

@@ -14,6 +14,7 @@ from stockledger.sources.tables import STOCK_COUNTS
 
 
 def ledger_rows(spark, branch, days, gain="1.00"):
+    """Made-up ledger rows for the test: two items on the given days of February."""
     rows = [(i, f"B{i}", decimal.Decimal("0"), decimal.Decimal("5"), decimal.Decimal("2"),
              decimal.Decimal("1"), None, None, decimal.Decimal(gain), branch,
              dt.date(2024, 2, d)) for i in (1, 2) for d in days]

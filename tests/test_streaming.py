@@ -18,6 +18,7 @@ def mv(mid, item, day, qty, mult, minutes, branch="1"):
             T0 + dt.timedelta(minutes=minutes))
 
 
+# Made-up movement arrivals for the test, in three batches.
 BATCHES = [
     [mv(1, 10, 1, "2", "-1", 0), mv(2, 10, 1, "3", "1", 5), mv(3, 11, 1, "1", "x", 6)],
     [mv(1, 10, 1, "2", "-1", 70), mv(4, 10, 1, "4", "-1", 75), mv(5, None, 1, "1", "1", 80)],
