@@ -130,13 +130,30 @@ def monthly_runs(first: str | dt.date, last: str | dt.date) -> list[tuple[dt.dat
     return runs
 
 
+def write_backfill_run(t: Tables, target: str, branch: str, run_start: dt.date,
+                       run_end: dt.date, final: bool) -> None:
+    """Write one run of a backfill of consecutive runs that overlap by one day.
+
+    A run's last day is provisional: its holding gain looks ahead to the next
+    run.  Every run but the final one therefore leaves that day to the next
+    run, which is the last run containing it.  The table after all runs is the
+    same as if each run wrote its whole range and later runs replaced earlier
+    partitions, and rerunning any single run leaves it unchanged.
+    """
+    rows = ledger.inventory_ledger(t.items, t.movements, t.costs, t.counts, run_start, run_end,
+                                   branch)
+    if not final:
+        rows = rows.where(F.col("stock_date") < F.lit(run_end))
+    write_partitions(rows, target)
+
+
 def ledger_range_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the first half of 2024 for branch 1 in monthly runs overlapping by one day."""
     t = _t(spark, folder)
     target = scratch_path(spark, "ledger-backfill")
-    for run_start, run_end in monthly_runs(*HALF_YEAR):
-        write_partitions(ledger.inventory_ledger(t.items, t.movements, t.costs, t.counts,
-                                                 run_start, run_end, B), target)
+    runs = monthly_runs(*HALF_YEAR)
+    for i, (run_start, run_end) in enumerate(runs):
+        write_backfill_run(t, target, B, run_start, run_end, final=i == len(runs) - 1)
     return read_partitions(spark, target)
 
 

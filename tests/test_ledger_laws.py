@@ -67,3 +67,16 @@ def test_branch_list_beyond_the_bound_uses_a_join(tables, monkeypatch):
     joined = ledger.inventory_ledger(t.items, t.movements, t.costs, t.counts,
                                      "2024-02-01", "2024-02-10", None)
     assert _bag(listed) == _bag(joined) and sum(_bag(joined).values()) > 0
+
+
+def test_rerunning_any_backfill_run_changes_nothing(spark, tables, tmp_path):
+    t = tables
+    target = str(tmp_path / "backfill")
+    runs = jobs.monthly_runs("2024-01-01", "2024-03-31")
+    for i, (a, b) in enumerate(runs):
+        jobs.write_backfill_run(t, target, "1", a, b, final=i == len(runs) - 1)
+    from stockledger.sinks.partitioned import read_partitions
+    before = _bag(read_partitions(spark, target))
+    for i, (a, b) in enumerate(runs):
+        jobs.write_backfill_run(t, target, "1", a, b, final=i == len(runs) - 1)
+        assert _bag(read_partitions(spark, target)) == before
