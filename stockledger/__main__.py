@@ -12,7 +12,10 @@ counts from ``--counts``, a catalog table or a path.  The days are validated
 before anything is read or written.  The target (catalog table or folder) is
 partitioned by branch and stock_date; only the partitions this run produces
 are replaced, so rerunning the same arguments repairs a failed or stopped run
-and otherwise changes nothing.
+and otherwise changes nothing.  Consecutive runs should overlap by one day;
+with ``--hold-last-day`` on every run but the latest, each day is written by
+the last run containing it, and any run can be repeated without changing the
+target.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import functions as F
+
 from stockledger.functions.quantities import day_range
 from stockledger.plans.ledger import COST_TIES, inventory_ledger
 from stockledger.session import build_session
@@ -45,6 +50,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--costs", help="catalog table of the cost revisions")
     p.add_argument("--cost-ties", choices=COST_TIES, default="all",
                    help="revisions used on days priced by an earlier date")
+    p.add_argument("--hold-last-day", action="store_true",
+                   help="do not write the last day, whose holding gain looks ahead; the next "
+                        "run, starting on that day, writes it")
     return p.parse_args(argv)
 
 
@@ -65,6 +73,8 @@ def main(argv: list[str] | None = None) -> int:
         tables.counts = read_table(spark, args.tables, "stock_counts")
     ledger = inventory_ledger(tables.items, tables.movements, tables.costs, tables.counts,
                               start, end, args.branch, args.cost_ties)
+    if args.hold_last_day:
+        ledger = ledger.where(F.col("stock_date") < F.lit(end))
     write_partitions(ledger, args.target)
     return 0
 

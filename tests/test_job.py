@@ -50,3 +50,12 @@ def test_classes_are_disjoint_and_order_free(spark, data_dir):
     again = ledger.inventory_days(*shuffled, "2024-02-01", "2024-02-29", "1")
     assert collections.Counter(tuple(r) for r in days.collect()) == \
         collections.Counter(tuple(r) for r in again.collect())
+
+
+def test_job_holds_the_provisional_last_day(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    target = str(tmp_path / "ledger")
+    main(["--branch", "1", "--start", "2024-02-01", "--end", "2024-02-05", "--tables", folder,
+          "--target", target, "--hold-last-day"])
+    days = {r["stock_date"].day for r in read_partitions(spark, target).select("stock_date").collect()}
+    assert days == {1, 2, 3, 4}
