@@ -59,3 +59,14 @@ def test_job_holds_the_provisional_last_day(spark, data_dir, tmp_path):
           "--target", target, "--hold-last-day"])
     days = {r["stock_date"].day for r in read_partitions(spark, target).select("stock_date").collect()}
     assert days == {1, 2, 3, 4}
+
+
+def test_job_for_every_branch_reruns_unchanged(spark, data_dir, tmp_path):
+    target = str(tmp_path / "ledger")
+    args = ["--start", "2024-02-01", "--end", "2024-02-03", "--tables", f"{data_dir}/sf0.001",
+            "--target", target]
+    main(args)
+    first = collections.Counter(tuple(r) for r in read_partitions(spark, target).collect())
+    main(args)
+    assert collections.Counter(tuple(r) for r in read_partitions(spark, target).collect()) == first
+    assert len({row[9] for row in first}) > 1

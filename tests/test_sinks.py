@@ -84,3 +84,10 @@ def test_stock_count_merge(spark, tmp_path):
            for r in current_stock(spark, path).collect()}
     assert got[1] == (d(2024, 1, 2), dec("5"), 3)
     assert got[2] == (d(2024, 1, 6), None, 1)
+
+
+def test_refuses_a_table_partitioned_otherwise(spark):
+    name = f"other_{uuid.uuid4().hex[:8]}"
+    ledger_rows(spark, "1", [1]).write.partitionBy("stock_date").format("parquet").saveAsTable(name)
+    with pytest.raises(ValueError):
+        write_partitions(ledger_rows(spark, "1", [2]), name)

@@ -112,3 +112,30 @@ def test_movement_table_upsert(spark, tmp_path):
     assert once == again
     by_id = {r[0]: r for r in again}
     assert by_id[2][3] == decimal.Decimal("30") and sorted(by_id) == [1, 2, 3]
+
+
+def test_net_stream_resumes_midway(spark, tmp_path):
+    src = str(tmp_path / "in")
+    table, cp = str(tmp_path / "net"), str(tmp_path / "cp")
+    _write(spark, src, BATCHES[:1], STOCK_MOVEMENTS)
+    feeds.movement_net_stream(_stream(spark, src, STOCK_MOVEMENTS), table, cp).awaitTermination()
+    _write(spark, src, BATCHES[1:], STOCK_MOVEMENTS)
+    feeds.movement_net_stream(_stream(spark, src, STOCK_MOVEMENTS), table, cp).awaitTermination()
+    got = {(r["item_id"], r["movement_date"]): (r["net"], r["movement_rows"])
+           for r in read_keyed(spark, table, feeds.NET_TABLE).collect()}
+    assert got[(10, dt.date(2024, 3, 1))] == (decimal.Decimal("26"), 6)
+
+
+def test_latest_cost_stream_resumes(spark, tmp_path):
+    d, dec = dt.date, decimal.Decimal
+    first = [[(1, d(2024, 1, 5), "A", dec("10"), None, None, T0)]]
+    later = [[(2, d(2024, 1, 3), "A", dec("9"), None, None, T0 + dt.timedelta(days=1)),
+              (3, d(2024, 1, 6), "B", dec("4"), None, None, T0 + dt.timedelta(days=1))]]
+    src = str(tmp_path / "in")
+    table, cp = str(tmp_path / "latest"), str(tmp_path / "cp")
+    _write(spark, src, first, COST_REVISIONS)
+    feeds.latest_cost_stream(_stream(spark, src, COST_REVISIONS), table, cp).awaitTermination()
+    _write(spark, src, later, COST_REVISIONS)
+    feeds.latest_cost_stream(_stream(spark, src, COST_REVISIONS), table, cp).awaitTermination()
+    got = {r["barcode"]: r["cost_id"] for r in read_keyed(spark, table, feeds.LATEST_COST_TABLE).collect()}
+    assert got == {"A": 1, "B": 3}
