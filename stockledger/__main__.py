@@ -2,7 +2,7 @@
 
 Example::
 
-    spark-submit -m stockledger --branch 1 --start 2024-02-01 --end 2024-02-29 \\
+    python -m stockledger --branch 1 --start 2024-02-01 --end 2024-02-29 \\
         --tables /data/retail --counts /data/retail/stock_counts.parquet \\
         --target warehouse.inventory_ledger
 
