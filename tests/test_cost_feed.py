@@ -16,7 +16,7 @@ from stockledger.sources.delimited import COST_FEED_ROWS
 
 # Made-up feed lines for the test, one per rule.
 LINES = [
-    "﻿" + COST_FEED_HEADER,
+    "\ufeff" + COST_FEED_HEADER,
     "7700000000017|2024-10-10|375.2527|469.0659|600.4044|ACME",
     "7700000000024|2024-10-11|12|||Señor \"A|B\" Ltd  \r",
     "",
@@ -97,3 +97,17 @@ def test_feed_rows_against_revisions(spark):
     assert got == {2: ("matched", 2, decimal.Decimal("10")),
                    3: ("different_cost", 1, decimal.Decimal("11")),
                    4: ("missing", 0, None)}
+
+
+def test_files_with_bom_and_crlf(spark, tmp_path):
+    folder = tmp_path / "crlf"
+    folder.mkdir()
+    # Made-up feed file for the test: byte-order mark, Windows line ends, a trailer.
+    text = "\ufeff" + COST_FEED_HEADER + "\r\n" + "7700000000017|2024-10-10|1.5|2|3|X  \r\n" + \
+        "\r\n" + "TOTAL|1\r\n"
+    (folder / "feed_3.dat").write_bytes(text.encode("utf-8"))
+    lines = read_cost_feed_files(spark, str(folder))
+    rows = cost_feed_rows(lines).collect()
+    assert [(r["line_no"], r["supplier_ref"], r["cost"]) for r in rows] == \
+        [(2, "X", decimal.Decimal("1.5"))]
+    assert [r["line_no"] for r in cost_feed_quarantine(lines).collect()] == [4]
