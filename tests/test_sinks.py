@@ -91,3 +91,12 @@ def test_refuses_a_table_partitioned_otherwise(spark):
     ledger_rows(spark, "1", [1]).write.partitionBy("stock_date").format("parquet").saveAsTable(name)
     with pytest.raises(ValueError):
         write_partitions(ledger_rows(spark, "1", [2]), name)
+
+
+def test_branch_text_survives_a_table(spark):
+    name = f"ledger_{uuid.uuid4().hex[:8]}"
+    write_partitions(ledger_rows(spark, "01", [1]), name)
+    write_partitions(ledger_rows(spark, "1", [1]), name)
+    got = read_partitions(spark, name)
+    assert dict(got.dtypes)["branch"] == "string" and dict(got.dtypes)["stock_date"] == "date"
+    assert sorted({r["branch"] for r in got.collect()}) == ["01", "1"]
