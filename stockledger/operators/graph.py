@@ -1,12 +1,12 @@
 """Connected components of a large graph with DataFrame joins.
 
-Labels start as the node ids.  Each round every node takes the smallest label
-among itself and its neighbours, then jumps to the label of its label, which
-shortens long chains geometrically.  Each round's labels are checkpointed to
-the shared checkpoint folder, so the lineage stays one round deep and a lost
-executor only recomputes the current round.  The loop runs until no label
-changes, so the result is exact; ``max_rounds`` only guards against a
-non-terminating input and raises instead of returning partial labels.
+Every round rewires the edges towards the smallest node in reach: first each
+node hands its larger neighbours to the smallest one it knows, then its smaller
+ones.  The edge list never grows, and the rounds needed grow with the logarithm
+of the longest chain.  The loop ends when a round changes no edge; by then every
+node hangs directly from the smallest node of its component.  Each round is
+checkpointed to the shared checkpoint folder, so the lineage stays one round
+deep and a lost executor only recomputes the current round.
 """
 
 from __future__ import annotations
@@ -17,34 +17,45 @@ from pyspark.sql import functions as F
 from stockledger.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _attach_larger(edges: DataFrame) -> DataFrame:
+    """Each node links its larger neighbours to the smallest of itself and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    hubs = both.groupBy("src").agg(F.min("dst").alias("hub"))
+    return (both.where(F.col("dst") > F.col("src")).join(hubs, "src")
+            .select(F.col("dst").alias("src"), F.least("src", "hub").alias("dst"))
+            .distinct())
+
+
+def _attach_smaller(edges: DataFrame) -> DataFrame:
+    """Each node links itself and its smaller neighbours to the smallest of them."""
+    hubs = edges.groupBy("src").agg(F.min("dst").alias("hub"))
+    moved = (edges.join(hubs, "src").where(F.col("dst") != F.col("hub"))
+             .select(F.col("dst").alias("src"), F.col("hub").alias("dst")))
+    return moved.unionByName(hubs.select("src", F.col("hub").alias("dst"))).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst``.  Edge ends
-    missing from ``nodes`` are added as nodes.  Returns ``id, component``.
+    ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst``, in any
+    direction and number.  Edge ends missing from ``nodes`` are added as nodes;
+    null ends are ignored.  Returns ``id, component``, one row per distinct id.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-            .distinct().checkpoint(eager=True))
-    ids = (nodes.select("id").unionByName(both.select(F.col("src").alias("id")))
-           .where(F.col("id").isNotNull()).distinct())
-    labels = ids.select("id", F.col("id").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = (both.join(labels, both["src"] == labels["id"])
-                  .select(both["dst"].alias("id"), labels["component"]))
-        merged = (labels.unionByName(offers).groupBy("id")
-                  .agg(F.min("component").alias("component")))
-        parent = merged.select(F.col("id").alias("pid"), F.col("component").alias("pc"))
-        jumped = (merged.join(parent, merged["component"] == parent["pid"], "left")
-                  .select("id", F.least("component", F.coalesce("pc", "component"))
-                          .alias("component"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("component", "old"), "id")
-                   .where(F.col("component") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    ensure_checkpoint_dir(nodes.sparkSession)
+
+    def state(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count(F.lit(1)),
+                               F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+    # Edges point from the larger to the smaller end throughout.
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint(eager=True))
+    before, after = None, state(links)
+    while after[0] and after != before:
+        links = _attach_smaller(_attach_larger(links)).checkpoint(eager=True)
+        before, after = after, state(links)
+    ids = (nodes.select("id").where(F.col("id").isNotNull())
+           .unionByName(links.select(F.col("dst").alias("id"))).distinct())
+    return (ids.join(links.withColumnRenamed("src", "id"), "id", "full_outer")
+            .select("id", F.coalesce("dst", "id").alias("component")))

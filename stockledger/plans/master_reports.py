@@ -43,8 +43,7 @@ def items_without_cost(items: DataFrame, costs: DataFrame, day: str | dt.date =
             .join(priced, "barcode", "left_anti").select("item_id", "barcode"))
 
 
-def barcode_item_clusters(items: DataFrame, movements: DataFrame,
-                          max_rounds: int = 64) -> DataFrame:
+def barcode_item_clusters(items: DataFrame, movements: DataFrame) -> DataFrame:
     """Item codes that are the same product, linked by barcodes, as connected components.
 
     Two items are linked when master rows give them the same barcode, or when a
@@ -62,7 +61,7 @@ def barcode_item_clusters(items: DataFrame, movements: DataFrame,
     edges = (holders.join(hub, "barcode").where(F.col("item_id") != F.col("hub"))
              .select(F.col("item_id").alias("src"), F.col("hub").alias("dst")).distinct())
     nodes = master.select("item_id").unionByName(scans.select("item_id")).distinct()
-    labels = connected_components(nodes.withColumnRenamed("item_id", "id"), edges, max_rounds)
+    labels = connected_components(nodes.withColumnRenamed("item_id", "id"), edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "component")
             .select(F.col("id").alias("item_id"), F.col("component").alias("cluster_id"),

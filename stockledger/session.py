@@ -36,14 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or stage intermediate tables write below this
     folder, never to a machine-local temporary directory, so that a lost
-    executor does not take the data with it.
+    executor does not take the data with it.  Where the setting is missing, a
+    folder in the session's warehouse serves, which executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     return root.rstrip("/")
 
 

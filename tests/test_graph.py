@@ -31,9 +31,11 @@ def test_components_match_union_find(spark, seed):
     rnd = random.Random(seed)
     nodes = list(range(60))
     edges = [(rnd.randrange(60), rnd.randrange(60)) for _ in range(45)]
-    # A long chain checks that labels travel far.
+    # Long chains check that labels travel far: one with rising ids, and one whose
+    # smallest id sits at the end that every other id rises away from.
     edges += [(i, i + 1) for i in range(100, 130)]
-    nodes += list(range(100, 131))
+    edges += [(i, i + 1) for i in range(1002, 1150)] + [(1150, 1001)]
+    nodes += list(range(100, 131)) + list(range(1001, 1151))
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "id long"),
                                spark.createDataFrame(edges, "src long, dst long"))
     assert {r["id"]: r["component"] for r in got.collect()} == _union_find(nodes, edges)
