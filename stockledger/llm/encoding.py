@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered by each Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 400_000
 
 
 class _Symbols(dict):

@@ -25,7 +25,7 @@ from stockledger.llm.encoding import word_encoder
 from stockledger.llm.text_blocks import text_blocks
 from stockledger.session import ensure_checkpoint_dir
 
-_BLOCK = 8 << 20
+_BLOCK = 4 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -33,19 +33,17 @@ def _piece_batches(batches: Iterator[pa.RecordBatch], definition: Broadcast, cap
                    end_id: int) -> Iterator[pa.RecordBatch]:
     encoder = word_encoder(definition.value)
     end = np.array([end_id], dtype="<u4")
-    for batch in batches:
-        doc_ids = batch.column(0).to_pylist()
-        for first, texts in text_blocks(batch.column(1), _BLOCK):
-            rows = []
-            for doc_id, ids in zip(doc_ids[first:], encoder.encode(texts)):
-                ids = np.concatenate((ids, end))
-                rows += [(doc_id, piece, start, min(capacity, ids.size - start),
-                          ids[start:start + capacity].tobytes())
-                         for piece, start in enumerate(range(0, ids.size, capacity))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(
-                    zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                names=["doc_id", "piece", "start", "length", "ids"])
+    for batch, texts in text_blocks(batches, _BLOCK):
+        rows = []
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
+            ids = np.concatenate((ids, end))
+            rows += [(doc_id, piece, start, min(capacity, ids.size - start),
+                      ids[start:start + capacity].tobytes())
+                     for piece, start in enumerate(range(0, ids.size, capacity))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(
+                zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+            names=["doc_id", "piece", "start", "length", "ids"])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,

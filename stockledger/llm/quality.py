@@ -79,16 +79,15 @@ def subwords(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each labelled text as its distinct buckets and how often it has them."""
-    for batch in batches:
-        for first, texts in text_blocks(batch.column(1)):
-            parts, rows = list(subwords(texts)), []
-            for i in range(len(texts)):
-                own = np.concatenate([buckets[bounds[i]:bounds[i + 1]] for buckets, bounds in parts])
-                rows.append(np.unique(own, return_counts=True))
-            buckets, counts = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(texts)), pa.array(buckets, pa.list_(pa.int32())),
-                 pa.array(counts, pa.list_(pa.int32()))], names=["label", "buckets", "counts"])
+    for batch, texts in text_blocks(batches):
+        parts, rows = list(subwords(texts)), []
+        for i in range(len(texts)):
+            own = np.concatenate([buckets[bounds[i]:bounds[i + 1]] for buckets, bounds in parts])
+            rows.append(np.unique(own, return_counts=True))
+        buckets, counts = zip(*rows)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("label"), pa.array(buckets, pa.list_(pa.int32())),
+             pa.array(counts, pa.list_(pa.int32()))], names=["label", "buckets", "counts"])
 
 
 def fit(samples: list[tuple[int, np.ndarray, np.ndarray]], size: int = 16, epochs: int = 5,
@@ -131,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_size: int = 3000) -> Classi
               .groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .select("label", "text", "doc_id")
+            .select("label", "text")
             .mapInArrow(_count_batches, "label int, buckets array<int>, counts array<int>").toArrow())
     samples = [(label, buckets.values.to_numpy(), counts.values.to_numpy())
                for label, buckets, counts in zip(rows["label"].to_pylist(), rows["buckets"], rows["counts"])]
@@ -143,17 +142,14 @@ def train(docs: DataFrame, labels: DataFrame, sample_size: int = 3000) -> Classi
 def _score_batches(batches: Iterator[pa.RecordBatch],
                    model: Broadcast) -> Iterator[pa.RecordBatch]:
     weights, constant = model.value
-    for batch in batches:
-        scores = [np.empty(0)]
-        for _, texts in text_blocks(batch.column("text")):
-            sums, counts = np.zeros(len(texts)), np.zeros(len(texts), dtype=np.int64)
-            for buckets, bounds in subwords(texts):
-                running = np.append(0, np.cumsum(weights[buckets], dtype=np.float64))
-                sums += running[bounds[1:]] - running[bounds[:-1]]
-                counts += np.diff(bounds)
-            odds = np.clip(sums / (counts + NEUTRAL) + constant, -500, 500)
-            scores.append(1 / (1 + np.exp(-odds)))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores))],
+    for batch, texts in text_blocks(batches):
+        sums, counts = np.zeros(len(texts)), np.zeros(len(texts), dtype=np.int64)
+        for buckets, bounds in subwords(texts):
+            running = np.append(0, np.cumsum(weights[buckets], dtype=np.float64))
+            sums += running[bounds[1:]] - running[bounds[:-1]]
+            counts += np.diff(bounds)
+        odds = np.clip(sums / (counts + NEUTRAL) + constant, -500, 500)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-odds)))],
                                          names=[*batch.schema.names, "score"])
 
 

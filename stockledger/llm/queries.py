@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm import packing, quality, simhash, substrings
+from stockledger.llm import (licenses, nearest, packing, pieces, quality, simhash, substrings,
+                             token_trees, vector_groups, warc)
+from stockledger.session import scratch_path
 
 #: Documents scoring less are rejected.
 KEEP_SCORE = 0.7
@@ -28,11 +30,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
                          "component_id")
 
 
+def _tokenizer(name: str, folder: str | None = None) -> str:
+    """Path of a vocabulary file, by default in the folder that TOKENIZER_DIR names."""
+    return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token pieces with a checksum of their ids and their place in a sequence."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    pieces = packing.token_pieces(docs, f"{folder}/word_bpe_49k.json", capacity=4096, end_id=1)
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length",
+    tokens = packing.token_pieces(docs, _tokenizer("word_bpe_49k.json", tokenizer_dir),
+                                  capacity=4096, end_id=1)
+    return packing.pack(tokens.select("doc_id", "piece", "start", "length",
                                       F.crc32("ids").alias("ids_crc32")), capacity=4096)
 
 
@@ -66,3 +73,45 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = scored_documents(docs, _table(spark, folder, "labels"))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from WARC archives, equal pages stored once."""
+    archives = scratch_path(spark, "warc")
+    warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_counts_after_redaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all documents before and after personal data and secrets are replaced."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    trees = token_trees.token_trees(_table(spark, folder, "documents"), ranks)
+    return token_trees.recount(trees, ranks).select(
+        "doc_id", "tokens_before", "tokens_after", "n_edits", "encoded_chars")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors with a cosine of at least 0.95."""
+    groups = vector_groups.near_duplicate_vectors(_table(spark, folder, "embeddings"), threshold=0.95)
+    return groups.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of every document's pieces, and whether they decode to its text."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = pieces.encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return pieces.decode_pieces(encoded, model).select(
+        "doc_id", "n_pieces", F.crc32("piece_ids").alias("ids_crc32"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_back"))

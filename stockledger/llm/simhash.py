@@ -54,11 +54,10 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 def _fingerprint_batches(batches: Iterator[pa.RecordBatch],
                          shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values = [fingerprint(text, shingle_words)
-                  for _, texts in text_blocks(batch.column(1)) for text in texts]
+    for batch, texts in text_blocks(batches):
+        values = [fingerprint(text, shingle_words) for text in texts]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(np.array(values, dtype=np.uint64).view(np.int64))],
+            [batch.column("doc_id"), pa.array(np.array(values, dtype=np.uint64).view(np.int64))],
             names=["doc_id", "fingerprint"])
 
 

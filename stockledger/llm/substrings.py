@@ -8,8 +8,10 @@ remove.
 What crosses the network is kept small.  A task first settles the repeats
 inside its own block of texts, so that however often a passage occurs, each
 block sends one entry for it.  Entries travel packed, one row per block and
-hash bucket, at about eight bytes a window.  There is a bucket for each
-``bucket_bytes`` of text, so a bucket fits into memory at any corpus size.
+bucket, at seven to eight bytes a window: the bucket is chosen by a short word
+sequence inside the window, which its neighbours mostly share, so their places
+compress to almost nothing.  There is a bucket for each ``bucket_bytes`` of text,
+so a bucket fits into memory at any corpus size.
 
 Hashes keep 56 bits and the bucket: in a corpus of n windows and b buckets about
 n * n / (b * 2^57) pairs of different windows are taken for equal.
@@ -28,7 +30,9 @@ from pyspark.sql.types import StructType
 
 from stockledger.llm.text_blocks import Words, mix, text_blocks
 
-_BLOCK = 16 << 20
+_BLOCK = 4 << 20
+#: Words of the short sequences that choose a window's bucket.
+_ANCHOR_WORDS = 4
 _LAST_ID = (1 << 63) - 1
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _RUNS = "doc_id long, starts array<int>, sizes array<int>"
@@ -72,47 +76,67 @@ def _later(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarra
     return out
 
 
+def _rolling(word_hashes: np.ndarray, size: int) -> np.ndarray:
+    """Rabin-Karp hashes of every sequence of ``size`` words."""
+    count = max(0, word_hashes.size - size + 1)
+    rolling = np.zeros(count, dtype=np.uint64)
+    for i in range(size):
+        rolling = rolling * _BASE + word_hashes[i:i + count]
+    return mix(rolling)
+
+
+def _anchors(word_hashes: np.ndarray, window: int) -> np.ndarray:
+    """The smallest hash of a short word sequence in each window.
+
+    Equal windows have equal anchors, and neighbouring windows mostly share one.
+    """
+    size = min(_ANCHOR_WORDS, window)
+    smallest, covered, wanted = _rolling(word_hashes, size), 1, window - size + 1
+    while covered < wanted:
+        step = min(covered, wanted - covered)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        covered += step
+    return mix(smallest)
+
+
 def _window_entries(batches: Iterator[pa.RecordBatch], window: int,
                     buckets: int) -> Iterator[pa.RecordBatch]:
     names = [field.split()[0] for field in _PACKED.split(", ")]
-    for batch in batches:
-        all_ids = batch.column(0).to_numpy()
-        for first, texts in text_blocks(batch.column(1), _BLOCK):
-            words = Words(texts)
-            word_hashes = words.hashes()
-            count = word_hashes.size - window + 1
-            if count <= 0:
-                continue
-            rolling = np.zeros(count, dtype=np.uint64)
-            for i in range(window):
-                rolling = rolling * _BASE + word_hashes[i:i + count]
-            text = np.repeat(np.arange(len(texts)), np.diff(words.text_words))
-            at = np.flatnonzero(text[:count] == text[window - 1:])
-            hashes, ids = mix(rolling[at]), all_ids[first:first + len(texts)][text[at]]
-            places = (at - words.text_words[text[at]]).astype(np.int32)
-            repeated = _later(hashes, ids, places)
-            order = np.flatnonzero(repeated)
-            order = order[np.lexsort((places[order], ids[order]))]
-            runs = _runs(ids[order], places[order])
-            if len(runs[0]):
-                home = pa.array((runs[0].to_numpy() % buckets).astype(np.int32))
-                empty = [pa.nulls(len(home), t) for t in (pa.int32(), *[pa.binary()] * 3)]
-                yield pa.RecordBatch.from_arrays([home, *empty, *runs], names=names)
-            keep = np.flatnonzero(~repeated)
-            bucket = ((hashes[keep] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-            order = np.argsort(bucket.astype(np.int32), kind="stable")
-            keep, bucket = keep[order], bucket[order]
-            starts = np.flatnonzero(np.concatenate((bucket[:1] == bucket[:1], bucket[1:] != bucket[:-1])))
-            rows = []
-            for part in np.split(keep, starts[1:]):
-                low = hashes[part].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]
-                rows.append((part.size, low.tobytes(), _pack(ids[part]), _pack(places[part])))
-            sizes, *packed = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[starts].astype(np.int32)), pa.array(sizes, pa.int32()),
-                 *(pa.array(column, pa.binary()) for column in packed),
-                 *(pa.nulls(len(rows), t) for t in (pa.int64(), *[pa.list_(pa.int32())] * 2))],
-                names=names)
+    for batch, texts in text_blocks(batches, _BLOCK):
+        words = Words(texts)
+        word_hashes = words.hashes()
+        count = word_hashes.size - window + 1
+        if count <= 0:
+            continue
+        text = np.repeat(np.arange(len(texts)), np.diff(words.text_words))
+        at = np.flatnonzero(text[:count] == text[window - 1:])
+        hashes = _rolling(word_hashes, window)[at]
+        ids = batch.column("doc_id").to_numpy()[text[at]]
+        places = (at - words.text_words[text[at]]).astype(np.int32)
+        repeated = _later(hashes, ids, places)
+        order = np.flatnonzero(repeated)
+        order = order[np.lexsort((places[order], ids[order]))]
+        runs = _runs(ids[order], places[order])
+        if len(runs[0]):
+            home = pa.array((runs[0].to_numpy() % buckets).astype(np.int32))
+            empty = [pa.nulls(len(home), t) for t in (pa.int32(), *[pa.binary()] * 3)]
+            yield pa.RecordBatch.from_arrays([home, *empty, *runs], names=names)
+        keep = np.flatnonzero(~repeated)
+        anchors = _anchors(word_hashes, window)[at[keep]] >> np.uint64(32)
+        bucket = ((anchors * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        keep, bucket = keep[order], bucket[order]
+        rows = []
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        for part in np.split(keep, starts[1:]) if keep.size else []:
+            low = hashes[part].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]
+            rows.append((part.size, low.tobytes(), _pack(ids[part]), _pack(places[part])))
+        sizes, *packed = zip(*rows) if rows else [()] * 4
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(bucket[starts]), pa.array(sizes, pa.int32()),
+             *(pa.array(column, pa.binary()) for column in packed),
+             *(pa.nulls(len(rows), t) for t in (pa.int64(), *[pa.list_(pa.int32())] * 2))],
+            names=names)
 
 
 def _bucket_repeats(table: pa.Table) -> pa.Table:
@@ -144,26 +168,24 @@ def _cut(text: bytes, starts: np.ndarray, gone: np.ndarray) -> bytes:
 
 def _cut_batches(batches: Iterator[pa.RecordBatch], window: int,
                  single_spaced: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch, block in text_blocks(batches):
         run_starts, run_sizes = batch.column("_starts"), batch.column("_sizes")
-        rows = []
-        for first, block in text_blocks(batch.column("text")):
-            words = Words(block)
-            for i, text in enumerate(block):
-                a, b = words.text_words[i:i + 2]
-                gone = np.zeros(b - a, dtype=bool)
-                if run_starts[first + i].is_valid:
-                    starts = run_starts[first + i].values.to_numpy()
-                    ends = starts + run_sizes[first + i].values.to_numpy() + window - 1
-                    steps = np.zeros(b - a + 1, dtype=np.int64)
-                    np.add.at(steps, np.minimum(starts, b - a), 1)
-                    np.add.at(steps, np.minimum(ends, b - a), -1)
-                    gone = np.cumsum(steps)[:-1] > 0
-                    text = _cut(text, words.starts[a:b] - (words.text_ends[i] - len(text) - 1), gone)
-                spans = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-                rows.append((b" ".join(text.split()) if single_spaced else text,
-                             int(b - a), int(gone.sum()), spans.tolist()))
-        texts, n_words, n_removed, spans = zip(*rows) if rows else [()] * 4
+        words, rows = Words(block), []
+        for i, text in enumerate(block):
+            a, b = words.text_words[i:i + 2]
+            gone = np.zeros(b - a, dtype=bool)
+            if run_starts[i].is_valid:
+                starts = run_starts[i].values.to_numpy()
+                ends = starts + run_sizes[i].values.to_numpy() + window - 1
+                steps = np.zeros(b - a + 1, dtype=np.int64)
+                np.add.at(steps, np.minimum(starts, b - a), 1)
+                np.add.at(steps, np.minimum(ends, b - a), -1)
+                gone = np.cumsum(steps)[:-1] > 0
+                text = _cut(text, words.starts[a:b] - (words.text_ends[i] - len(text) - 1), gone)
+            spans = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
+            rows.append((b" ".join(text.split()) if single_spaced else text,
+                         int(b - a), int(gone.sum()), spans.tolist()))
+        texts, n_words, n_removed, spans = zip(*rows)
         columns = {name: batch.column(name) for name in batch.schema.names[:-2]} | {
             "text": pa.array(texts, pa.binary()).cast(pa.string()),
             "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
@@ -171,7 +193,7 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], window: int,
         yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
-def repeated_windows(docs: DataFrame, window: int = 20, bucket_bytes: int = 16 << 20) -> DataFrame:
+def repeated_windows(docs: DataFrame, window: int = 20, bucket_bytes: int = 8 << 20) -> DataFrame:
     """Places of all windows that start earlier in the corpus, as runs per document.
 
     Returns ``doc_id, starts, sizes``: a run of ``sizes[i]`` consecutive windows
@@ -187,7 +209,7 @@ def repeated_windows(docs: DataFrame, window: int = 20, bucket_bytes: int = 16 <
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, single_spaced: bool = False,
-                   bucket_bytes: int = 16 << 20) -> DataFrame:
+                   bucket_bytes: int = 8 << 20) -> DataFrame:
     """Cut every word covered by a window of words that starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or before it in the

@@ -11,25 +11,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
-    """Yield (first row, texts as UTF-8) so that a block holds about ``limit`` bytes; null is empty."""
-    first, size, block = 0, 0, []
-    for row, text in enumerate(column.cast(pa.large_binary())):
-        text = text.as_py() or b""
-        if block and size + len(text) > limit:
-            yield first, block
-            first, size, block = row, 0, []
-        block.append(text)
-        size += len(text)
-    if block:
-        yield first, block
+def text_blocks(batches: Iterator[pa.RecordBatch],
+                limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Cut batches into slices with about ``limit`` bytes in column ``text``.
+
+    Yields each slice and its texts as UTF-8; a null text is empty.
+    """
+    for batch in batches:
+        text = batch.column("text")
+        ends = np.cumsum(pc.fill_null(pc.binary_length(text), 0).to_numpy().astype(np.int64))
+        cuts = np.flatnonzero(np.diff(ends // limit)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            if a < b:
+                part = batch.slice(a, b - a)
+                yield part, [t or b"" for t in part.column("text").cast(pa.large_binary()).to_pylist()]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -57,7 +60,7 @@ class Words:
         out = np.empty(self.starts.size, dtype=np.uint64)
         lengths = self.ends - self.starts
         # A few words at a time keep the 8-byte values per byte of text small.
-        cuts = np.searchsorted(self.starts, np.arange(0, self.data.size, BLOCK_BYTES // 8))
+        cuts = np.searchsorted(self.starts, np.arange(0, self.data.size, BLOCK_BYTES))
         for a, b in zip(cuts, [*cuts[1:], self.starts.size]):
             if a == b:
                 continue
