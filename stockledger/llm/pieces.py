@@ -14,7 +14,7 @@ once and remembered.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from struct import pack
 
@@ -31,6 +31,25 @@ REMEMBERED_WORDS = 600_000
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]*")
 
 
+class _Memory(dict):
+    """Remembers what a function returns for each word, and forgets words not met for long."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        self._function, self._older = function, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self._older.pop(word, None)
+        if found is None:
+            found = self._function(word)
+        self[word] = found
+        return found
+
+    def age(self) -> None:
+        """Drop the words not met since the last call."""
+        self._older = self.copy()
+        self.clear()
+
+
 class PieceCodec:
     """Encodes and decodes texts with the pieces of a model."""
 
@@ -51,10 +70,10 @@ class PieceCodec:
         self.longest = max(map(len, self.ids))
         self.longest_space = max(len(p) for p in self.ids if not p.strip(SPACE))
         #: Every ending of a piece: a longer candidate can't be one if its ending isn't.
-        self._endings = {piece[i:] for piece in self.ids for i in range(len(piece))}
+        self._endings = {piece[i:]: piece[i:] in self.ids for piece in self.ids for i in range(len(piece))}
         self._edges: dict[str, tuple[list, list]] = {}
         self._seams: dict[tuple[str, str], bool] = {}
-        self._known: dict[str, bytes] = {}
+        self._known = _Memory(self._word_ids)
 
     def _parts(self, piece: str) -> tuple[str, str]:
         """The two parts whose merge made a piece: merge the best pair until two are left."""
@@ -92,24 +111,28 @@ class PieceCodec:
 
     def search(self, text: str) -> Iterator[str]:
         """The pieces of a text; characters outside the vocabulary come out by themselves."""
-        ids, longest, endings, seams = self.ids, self.longest, self._endings, self._seams
+        longest, endings, seams = self.longest, self._endings, self._seams
         last: list[str] = []  # the last piece of the prefix that ends after each held character
-        for at, char in enumerate(text):
-            here = len(last)
-            choice = char
-            for size in range(1, min(longest, here + 1) + 1):
-                piece = text[at + 1 - size:at + 1]
-                if piece not in endings:
+        for at, char in enumerate(text, start=1):
+            here, choice, fitting = len(last), char, []
+            for start in range(at - 1, at - 1 - min(longest, here + 1), -1):
+                piece = text[start:at]
+                complete = endings.get(piece)
+                if complete is None:
+                    break
+                if complete:
+                    fitting.append(piece)
+            # Exactly one of them fits; mostly it is a long one.
+            while len(fitting) > 1:
+                piece = fitting.pop()
+                if len(piece) > here:
+                    choice = piece
+                    break
+                before = last[here - len(piece)]
+                fits = seams.get((before, piece))
+                if self._may_follow(before, piece) if fits is None else fits:
+                    choice = piece
                     break
-                if piece not in ids:
-                    continue
-                if size <= here:
-                    before = last[here - size]
-                    fits = seams.get((before, piece))
-                    if not (self._may_follow(before, piece) if fits is None else fits):
-                        continue
-                choice = piece
-                break
             last.append(choice)
             if len(last) >= 8 * longest:
                 settled = self._common(last)
@@ -142,11 +165,9 @@ class PieceCodec:
     def _word_ids(self, word: str) -> bytes:
         """Ids of a word and the spaces before it; bytes stand in for unknown characters."""
         body = word.lstrip(SPACE)
-        if len(body) > 1 and body[-2:] not in self._endings:
-            # No piece joins the last character to the one before, so it stands alone.
-            if (start := self._known.get(word[:-1])) is None:
-                start = self._known[word[:-1]] = self._word_ids(word[:-1])
-            return start + self._code([body[-1]])
+        if body[-2:-1].isalnum() and not body[-1].isalnum() and body[-2:] not in self._endings:
+            # No piece joins a mark at the end to the letter before, so it stands alone.
+            return self._known[word[:-1]] + self._code([body[-1]])
         spaces = len(word) - len(body)
         pieces = list(self.search(SPACE * (spaces > 0) + body)) if body else []
         if spaces:
@@ -165,17 +186,13 @@ class PieceCodec:
         """Ids of a text as little-endian unsigned 32-bit numbers."""
         if not text:
             return b""
-        words = _WORDS.findall(SPACE + text.replace(" ", SPACE))
-        known = self._known
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            for word in words:
-                if word not in known:
-                    known[word] = self._word_ids(word)
-            return b"".join([known[word] for word in words])
+        if "  " in text or text[0] == " " or text[-1] == " " or SPACE in text:
+            words = _WORDS.findall(SPACE + text.replace(" ", SPACE))
+        else:
+            words = (SPACE + text.replace(" ", f" {SPACE}")).split(" ")
+        if len(self._known) > REMEMBERED_WORDS // 2:
+            self._known.age()
+        return b"".join(map(self._known.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids as given by ``encode``."""
