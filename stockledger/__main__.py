@@ -8,7 +8,8 @@ Example::
 
 Input tables come from a folder of Parquet files (``--tables``) or from
 catalog tables (``--items``, ``--movements``, ``--costs``), and the stock
-counts from ``--counts``, a catalog table or a path.  The days are validated
+counts from ``--counts``, a catalog table or a path; counts without a column
+``branch`` are those of ``--branch``.  The days are validated
 before anything is read or written.  The target (catalog table or folder) is
 partitioned by branch and stock_date; only the partitions this run produces
 are replaced, so rerunning the same arguments repairs a failed or stopped run
@@ -30,9 +31,9 @@ from stockledger.plans.ledger import COST_TIES, inventory_ledger
 from stockledger.session import build_session
 from stockledger.sinks.partitioned import is_path, write_partitions
 from stockledger.sources.tables import (
-    STOCK_COUNTS,
     Tables,
     read_catalog_table,
+    read_files,
     read_table,
 )
 
@@ -66,9 +67,8 @@ def main(argv: list[str] | None = None) -> int:
         tables = Tables.from_catalog(spark, args.items, args.movements, args.costs,
                                      args.counts)
     if args.counts:
-        tables.counts = (spark.read.schema(STOCK_COUNTS).parquet(args.counts)
-                         if is_path(args.counts) else read_catalog_table(spark, args.counts,
-                                                                         "stock_counts"))
+        read = read_files if is_path(args.counts) else read_catalog_table
+        tables.counts = read(spark, args.counts, "stock_counts", args.branch)
     elif args.tables:
         tables.counts = read_table(spark, args.tables, "stock_counts")
     ledger = inventory_ledger(tables.items, tables.movements, tables.costs, tables.counts,

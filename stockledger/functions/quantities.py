@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # A usable multiplier: optional sign, ASCII digits, optionally a dot and more
 # digits.  Group 1 is the signed integer part.
-MULTIPLIER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+MULTIPLIER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 
 
 def multiplier_value(multiplier: Column | str) -> Column:

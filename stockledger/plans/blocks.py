@@ -207,7 +207,7 @@ def repricings_without_movement(items: DataFrame, movements: DataFrame, costs: D
     s, e = day_range(start, end)
     latest = latest_cost_revision(costs).where(F.col("effective_date").between(F.lit(s), F.lit(e)))
     moved = (movements_with_barcode(items, movements, branch, s, e)
-             .select("barcode", F.col("movement_date").alias("effective_date")))
+             .select("barcode", F.col("movement_date").alias("effective_date")).distinct())
     return (latest.join(moved, ["barcode", "effective_date"], "left_anti")
             .select("barcode", "effective_date", "cost_id", "cost", "prev_cost",
                     "wholesale_price", "retail_price"))
@@ -223,7 +223,7 @@ def days_without_movement(items: DataFrame, movements: DataFrame, branch: str,
     """Grid cells where the item has no movement row in the branch that day."""
     s, e = day_range(start, end)
     moved = (branch_movements(movements, branch, s, e)
-             .select("item_id", F.col("movement_date").alias("day")))
+             .select("item_id", F.col("movement_date").alias("day")).distinct())
     return (item_day_grid(items, s, e).join(moved, ["item_id", "day"], "left_anti")
             .select("item_id", "barcode", "day"))
 
@@ -233,7 +233,7 @@ def days_without_repricing(items: DataFrame, movements: DataFrame, costs: DataFr
     """Grid cells with neither a movement of the item nor a revision of its barcode."""
     s, e = day_range(start, end)
     revised = (costs.where(F.col("effective_date").between(F.lit(s), F.lit(e)))
-               .select("barcode", F.col("effective_date").alias("day")))
+               .select("barcode", F.col("effective_date").alias("day")).distinct())
     return (days_without_movement(items, movements, branch, s, e)
             .join(revised, ["barcode", "day"], "left_anti").select("item_id", "barcode", "day"))
 

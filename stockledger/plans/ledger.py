@@ -100,21 +100,20 @@ def _cost_states(costs: DataFrame, s: dt.date, e: dt.date, parts: int) -> DataFr
             .drop("_next"))
 
 
-MAX_LISTED_BRANCHES = 10000
+#: Parts into which the rows of a branch are dealt when they meet the branch list.
+BRANCH_PARTS = 64
 
 
-def _branch_filter(branches: DataFrame) -> Column | None:
-    """An ``IN`` filter on the branch list when it has at most ``MAX_LISTED_BRANCHES`` rows.
+def _in_branches(rows: DataFrame, branches: DataFrame) -> DataFrame:
+    """Rows whose branch is in the list, however long it is.
 
-    A chain has few branches, but a semi-join on so few keys would put all rows
-    of the busiest branch into one task whenever the planner keeps a shuffle
-    join.  A literal list is pushed to the Parquet scans instead; only a list
-    longer than the bound falls back to the semi-join.
+    A part number taken from the item joins the key, so the rows of a busy
+    branch spread over many tasks.
     """
-    names = [r[0] for r in branches.limit(MAX_LISTED_BRANCHES + 1).collect()]
-    if len(names) > MAX_LISTED_BRANCHES:
-        return None
-    return F.col("branch").isin(names)
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(BRANCH_PARTS - 1).cast("long")))
+    listed = branches.select("branch").distinct().select("branch", parts.alias("_part"))
+    return (rows.withColumn("_part", F.pmod(F.xxhash64("item_id"), F.lit(BRANCH_PARTS)))
+            .join(listed, ["branch", "_part"], "left_semi").drop("_part"))
 
 
 def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
@@ -154,15 +153,10 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
     if branch is not None:
         count_cond = count_cond & (F.col("branch") == F.lit(branch))
     scoped_counts = counts.where(count_cond)
-    branch_filter = None
     if branch is None:
         if branches is None:
             branches = movements.where(F.col("branch").isNotNull()).select("branch").distinct()
-        branch_filter = _branch_filter(branches)
-        if branch_filter is not None:
-            scoped_counts = scoped_counts.where(branch_filter)
-        else:
-            scoped_counts = scoped_counts.join(branches, "branch", "left_semi")
+        scoped_counts = _in_branches(scoped_counts, branches)
     # Copies of a count collapse map-side to one value with its multiplicity;
     # then the values are hash-partitioned by item_id, and every later step
     # keeps that partitioning.
@@ -176,8 +170,7 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
 
     sums = daily_signed_sums(movements, s, e, branch)
     if branch is None:
-        sums = (sums.where(branch_filter) if branch_filter is not None
-                else sums.join(branches, "branch", "left_semi"))
+        sums = _in_branches(sums, branches)
     events_move = (sums.repartition(parts, "item_id").join(by_item, "item_id")
                    .select("branch", "item_id", "barcode", "k", "date",
                            (F.col("qty_sum") * F.col("k")).alias("net"),

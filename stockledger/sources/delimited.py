@@ -43,11 +43,20 @@ COST_FEED_QUARANTINE = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-# Split on a pipe only when an even number of double quotes follows it, that
-# is, when the pipe is outside a quoted field.
-_SPLIT_OUTSIDE_QUOTES = r'\|(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_DECIMAL = r"^[0-9]+([.][0-9]+)?$"
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DECIMAL = r"^[0-9]+([.][0-9]+)?\z"
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_FIELD_END = "\0"
+
+
+def _fields(line: Column) -> Column:
+    """Split on pipes outside double quotes and drop the quotes.
+
+    A pipe is outside when an even number of quotes comes before it, so a lone
+    quote in the last field splits nothing wrongly.
+    """
+    marked = F.transform(F.split(line, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit("|"), F.lit(_FIELD_END))).otherwise(part))
+    return F.split(F.array_join(marked, ""), _FIELD_END, -1)
 
 
 def _amount(field: Column) -> Column:
@@ -65,15 +74,13 @@ def parse_cost_feed(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "[ \r]+$", "")
     body = (lines.where(F.col("line_no") != 1).withColumn("clean", text)
             .where(F.col("clean") != ""))
-    fields = F.transform(F.split(F.col("clean"), _SPLIT_OUTSIDE_QUOTES, -1),
-                         lambda f: F.regexp_replace(f, '"', ""))
-    parsed = body.withColumn("f", fields).withColumn("n", F.size("f"))
+    parsed = body.withColumn("f", _fields(F.col("clean"))).withColumn("n", F.size("f"))
     f = [F.get(F.col("f"), i) for i in range(6)]
     day = F.when(f[1].rlike(_ISO_DAY), F.try_to_date(f[1], "yyyy-MM-dd"))
     optional = [F.when(x == "", F.lit(None)).otherwise(_amount(x)) for x in (f[3], f[4])]
     optional_ok = [(x == "") | _amount(x).isNotNull() for x in (f[3], f[4])]
     reason = (F.when(F.col("n") != 6, F.concat(F.lit("expected 6 fields, got "), F.col("n")))
-              .when(~f[0].rlike("^[0-9]{13}$"), F.lit("barcode is not 13 digits"))
+              .when(~f[0].rlike(r"^[0-9]{13}\z"), F.lit("barcode is not 13 digits"))
               .when(day.isNull(), F.lit("effective_date is not a yyyy-mm-dd day"))
               .when(_amount(f[2]).isNull(), F.lit("cost is not a non-negative decimal"))
               .when(~optional_ok[0], F.lit("wholesale_price is not a non-negative decimal"))

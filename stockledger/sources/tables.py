@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ITEM_MASTER = T.StructType([
@@ -67,14 +68,37 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return read_files(spark, f"{folder.rstrip('/')}/{name}.parquet", name)
 
 
-def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
-    """Read a catalog table and project it onto the declared schema of ``name``."""
+def read_files(spark: SparkSession, path: str, name: str, branch: str | None = None) -> DataFrame:
+    """Read Parquet files with the declared schema of table ``name``.
+
+    Files that lack a declared column are refused, as it would read as null.
+    Only ``branch`` may be missing, when the files hold the rows of one branch
+    and its name is given.
+    """
     schema = SCHEMAS[name]
+    found = spark.read.parquet(path).columns
+    missing = [f.name for f in schema.fields if f.name not in found]
+    if missing == ["branch"] and branch is not None:
+        own = T.StructType([f for f in schema.fields if f.name != "branch"])
+        return spark.read.schema(own).parquet(path).withColumn("branch", F.lit(branch))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_catalog_table(spark: SparkSession, table: str, name: str,
+                       branch: str | None = None) -> DataFrame:
+    """Read a catalog table and project it onto the declared schema of ``name``.
+
+    A table without ``branch`` holds the rows of the branch given.
+    """
     df = spark.table(table)
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    if branch is not None and "branch" not in df.columns:
+        df = df.withColumn("branch", F.lit(branch))
+    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
 @dataclass

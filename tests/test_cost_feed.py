@@ -111,3 +111,12 @@ def test_files_with_bom_and_crlf(spark, tmp_path):
     assert [(r["line_no"], r["supplier_ref"], r["cost"]) for r in rows] == \
         [(2, "X", decimal.Decimal("1.5"))]
     assert [r["line_no"] for r in cost_feed_quarantine(lines).collect()] == [4]
+
+
+def test_lone_quote_in_the_last_field(spark):
+    # Lines made up for the test.
+    lines = spark.createDataFrame(
+        [("f.dat", 2, '4006381333931|2024-02-01|1.50|||PIPE 3" X'),
+         ("f.dat", 3, '4006381333931|2024-02-01|1.50|||"a|b"')], "file_name string, line_no int, line string")
+    refs = {r["line_no"]: r["supplier_ref"] for r in cost_feed_rows(lines).collect()}
+    assert refs == {2: "PIPE 3 X", 3: "a|b"}

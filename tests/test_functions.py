@@ -55,3 +55,8 @@ def test_gain_nulls(spark):
     got = [r[0] for r in df.select(holding_gain(F.col("c"), F.col("nc"), F.col("np"),
                                                 F.col("u"))).collect()]
     assert got == [0, 0, None, 0]
+
+
+def test_multiplier_with_a_line_break_is_no_number(spark):
+    row = spark.range(1).select(multiplier_value(F.lit("1\n")).alias("v")).first()
+    assert row["v"] is None

@@ -70,3 +70,23 @@ def test_job_for_every_branch_reruns_unchanged(spark, data_dir, tmp_path):
     main(args)
     assert collections.Counter(tuple(r) for r in read_partitions(spark, target).collect()) == first
     assert len({row[9] for row in first}) > 1
+
+
+def test_counts_without_branch_belong_to_the_run(spark, data_dir, tmp_path):
+    folder, own = f"{data_dir}/sf0.001", str(tmp_path / "counts")
+    spark.read.parquet(f"{folder}/stock_counts.parquet").where("branch = '1'").drop("branch").write.parquet(own)
+    days = ["--start", "2024-02-01", "--end", "2024-02-05", "--tables", folder]
+    results = []
+    for name, more in (("whole", []), ("own", ["--counts", own])):
+        main(["--branch", "1", *days, "--target", str(tmp_path / name), *more])
+        results.append(collections.Counter(tuple(r) for r in read_partitions(spark, str(tmp_path / name)).collect()))
+    assert results[0] == results[1] and sum(results[0].values()) > 0
+
+
+def test_files_without_a_declared_column_are_refused(spark, data_dir, tmp_path):
+    from stockledger.sources.tables import read_files
+
+    path = str(tmp_path / "items")
+    spark.read.parquet(f"{data_dir}/sf0.001/item_master.parquet").drop("barcode").write.parquet(path)
+    with pytest.raises(ValueError, match="barcode"):
+        read_files(spark, path, "item_master")

@@ -59,14 +59,15 @@ def test_branch_month_gains_equal_separate_runs(spark, data_dir, tables):
     assert expected and all(report[k] == v for k, v in expected.items())
 
 
-def test_branch_list_beyond_the_bound_uses_a_join(tables, monkeypatch):
+def test_branch_list_limits_an_all_branches_run(spark, tables):
     t = tables
+    every = ledger.inventory_ledger(t.items, t.movements, t.costs, t.counts,
+                                    "2024-02-01", "2024-02-10", None)
+    names = spark.createDataFrame([("1",), ("3",), ("3",), ("unknown",)], "branch string")
     listed = ledger.inventory_ledger(t.items, t.movements, t.costs, t.counts,
-                                     "2024-02-01", "2024-02-10", None)
-    monkeypatch.setattr(ledger, "MAX_LISTED_BRANCHES", 1)
-    joined = ledger.inventory_ledger(t.items, t.movements, t.costs, t.counts,
-                                     "2024-02-01", "2024-02-10", None)
-    assert _bag(listed) == _bag(joined) and sum(_bag(joined).values()) > 0
+                                     "2024-02-01", "2024-02-10", None, branches=names)
+    expected = _bag(every.where("branch in ('1', '3')"))
+    assert _bag(listed) == expected and sum(expected.values()) > 0
 
 
 def test_rerunning_any_backfill_run_changes_nothing(spark, tables, tmp_path):
