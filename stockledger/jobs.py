@@ -21,17 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.plans import blocks, cost_reports, ledger, ledger_reports
-from stockledger.plans import master_reports, movement_reports, stock_reports
+from stockledger.plans import master_reports, movement_reports, stock_flow, stock_reports
 from stockledger.plans.blocks import DEFAULT_BRANCH as B
 from stockledger.plans.blocks import DEFAULT_END as E
 from stockledger.plans.blocks import DEFAULT_START as S
+from stockledger.plans.cost_feed import apply_cost_feed
 from stockledger.session import scratch_path
+from stockledger.sinks.keyed import read_keyed
 from stockledger.sinks.partitioned import read_partitions, write_partitions
 from stockledger.sources.delimited import (
     COST_FEED_ROWS,
     load_cost_feed,
 )
-from stockledger.sources.tables import Tables
+from stockledger.sources.tables import STOCK_MOVEMENTS, Tables
 
 HALF_YEAR = ("2024-01-01", "2024-06-30")
 
@@ -352,7 +354,10 @@ def unknown_item_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movement_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return movement_reports.movement_dedup(_t(spark, folder).movements)
+    """Upsert all movements into a clean table keyed by movement id and return it."""
+    table = scratch_path(spark, "clean-movements")
+    movement_reports.merge_movements(_t(spark, folder).movements, table)
+    return read_keyed(spark, table, STOCK_MOVEMENTS)
 
 
 def late_movement_rerun_scope(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,3 +416,47 @@ def cost_feed_load(spark: SparkSession, folder: str) -> DataFrame:
     quarantine_target = scratch_path(spark, "cost-feed-quarantine")
     load_cost_feed(t.feed_lines, rows_target, quarantine_target)
     return read_partitions(spark, rows_target, COST_FEED_ROWS)
+
+
+def cost_feed_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Append what the supplier files add to a stored copy of the cost history; return it."""
+    t = _t(spark, folder)
+    history = scratch_path(spark, "cost-history")
+    t.costs.write.parquet(history)
+    return apply_cost_feed(t.feed_lines, history)
+
+
+# --- stock against movements -----------------------------------------------------------------
+
+def _all_days(t: Tables, start: str, end: str, cost_ties: str = "all") -> DataFrame:
+    return ledger.inventory_days(t.items, t.movements, t.costs, t.counts, start, end, None, cost_ties)
+
+
+def ledger_units_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return stock_flow.ledger_units_drift(_all_days(t, S, E), t.movements, S, E)
+
+
+def stockout_periods(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return stock_flow.stockout_periods(_all_days(t, *HALF_YEAR), t.movements, *HALF_YEAR)
+
+
+def stock_value_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return stock_flow.stock_value_bridge(_all_days(t, *HALF_YEAR, "latest"), t.movements, *HALF_YEAR)
+
+
+def outflow_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return stock_flow.outflow_margin_monthly(t.items, t.movements, t.costs)
+
+
+def fifo_stock_value(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return stock_flow.fifo_stock_value(t.items, t.movements, t.costs, t.counts)
+
+
+def department_cost_index(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return stock_flow.department_cost_index(t.items, t.costs, t.counts)

@@ -1,71 +1,53 @@
 """Merge stock counts into a current-stock table: one row per item and branch.
 
-Per key the table keeps the newest count date, one non-null count value of
-that date, and how many count rows of that date were merged.  Row numbers are
-tracked per merged batch, identified by a fingerprint of the batch's rows, so
-merging the same rows again restates the same numbers instead of adding them,
-while a different batch with more counts of the same date adds its rows.
+Every count row has an identity, such as its file and its place there.  The table
+keeps the count rows of each item's newest date under their identities, so rows
+that are merged twice count once and equal rows with different identities count
+each, however the rows are cut into batches.  Reading it sums them up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockledger.sinks.keyed import merge, read_keyed
+from stockledger.sources.tables import STOCK_COUNTS
 
 KEY = ["item_id", "branch"]
+ROW_ID = "row_id"
 
-CURRENT_STOCK = T.StructType([
-    T.StructField("item_id", T.LongType()),
-    T.StructField("branch", T.StringType()),
-    T.StructField("stock_date", T.DateType()),
-    T.StructField("on_hand", T.DecimalType(15, 3)),
-    T.StructField("count_rows", T.LongType()),
-    T.StructField("batches", T.MapType(T.StringType(), T.LongType())),
-])
+NEWEST_COUNTS = T.StructType([*STOCK_COUNTS.fields, T.StructField(ROW_ID, T.StringType())])
 
 
-def batch_fingerprint(counts: DataFrame) -> str:
-    """Order-independent fingerprint of a batch of count rows (one small aggregate)."""
-    cols = ["item_id", "branch", "stock_date", "on_hand"]
-    row = counts.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).first()
-    return f"{row['n']}:{row['h']}"
+def with_row_ids(counts: DataFrame) -> DataFrame:
+    """Name the rows of a DataFrame read from files by file and position."""
+    return counts.select("*", F.concat_ws("#", "_metadata.file_path",
+                                          F.col("_metadata.row_index").cast("string")).alias(ROW_ID))
 
 
-def _newest_per_key(rows: DataFrame) -> DataFrame:
-    newest = F.max("stock_date").over(Window.partitionBy(*KEY))
-    return rows.withColumn("_newest", newest).where(F.col("stock_date") == F.col("_newest"))
-
-
-def _resolve(candidates: DataFrame) -> DataFrame:
-    top = _newest_per_key(candidates)
-    entries = (top.select(*KEY, "stock_date", F.explode("batches").alias("fp", "n"))
-               .groupBy(*KEY, "stock_date", "fp").agg(F.max("n").alias("n")))
-    per_key = entries.groupBy(*KEY, "stock_date").agg(
-        F.map_from_entries(F.collect_list(F.struct("fp", "n"))).alias("batches"),
-        F.sum("n").cast("long").alias("count_rows"))
-    values = top.groupBy(*KEY).agg(F.max("on_hand").alias("on_hand"))
-    return per_key.join(values, KEY).select(*CURRENT_STOCK.fieldNames())
+def _newest(rows: DataFrame) -> DataFrame:
+    """The rows of each key's newest date; keys are reduced before they meet their rows."""
+    dates = rows.groupBy(*KEY).agg(F.max("stock_date").alias("stock_date"))
+    return rows.join(dates, [*KEY, "stock_date"], "left_semi")
 
 
 def merge_stock_counts(counts: DataFrame, table: str, buckets: int = 64) -> None:
-    """Merge a batch of ``stock_counts`` rows into the current-stock table at ``table``."""
+    """Merge ``stock_counts`` rows with a ``row_id`` into the current-stock table at ``table``.
+
+    Rows lacking an item, branch or date are ignored.
+    """
     rows = counts.where(F.col("item_id").isNotNull() & F.col("branch").isNotNull()
                         & F.col("stock_date").isNotNull())
-    fp = batch_fingerprint(rows)
-    per_date = (rows.groupBy(*KEY, "stock_date")
-                .agg(F.max("on_hand").alias("on_hand"), F.count(F.lit(1)).alias("n")))
-    newest = (per_date.groupBy(*KEY)
-              .agg(F.max_by(F.struct("stock_date", "on_hand", "n"), F.col("stock_date")).alias("c"))
-              .select(*KEY, "c.stock_date", "c.on_hand",
-                      F.col("c.n").alias("count_rows"),
-                      F.create_map(F.lit(fp), F.col("c.n")).alias("batches")))
-    merge(newest, table, KEY, CURRENT_STOCK, _resolve, buckets)
+    # Buckets follow the whole identity, so the copies of a busy key spread over all of them.
+    merge(_newest(rows), table, [*KEY, ROW_ID], NEWEST_COUNTS,
+          lambda candidates: _newest(candidates.dropDuplicates([*KEY, ROW_ID])), buckets)
 
 
 def current_stock(spark: SparkSession, table: str) -> DataFrame:
-    """The merged current-stock rows, without the batch bookkeeping."""
-    return read_keyed(spark, table, CURRENT_STOCK).drop("batches")
+    """Newest count date per item and branch, a count of that date and its number of rows."""
+    per_date = (read_keyed(spark, table, NEWEST_COUNTS).groupBy(*KEY, "stock_date")
+                .agg(F.max("on_hand").alias("on_hand"), F.count(F.lit(1)).alias("count_rows")))
+    newest = F.max_by(F.struct("stock_date", "on_hand", "count_rows"), "stock_date").alias("newest")
+    return per_date.groupBy(*KEY).agg(newest).select(*KEY, "newest.*")

@@ -85,7 +85,8 @@ def merge(rows: DataFrame, path: str, keys: Sequence[str], schema: T.StructType,
     resolved = (resolve(candidates).select(*names)
                 .withColumn(BUCKET, bucket_of(keys, buckets, bucket))
                 .checkpoint(eager=True))
-    (resolved.repartition(BUCKET).write.mode("overwrite")
+    # Rebalancing splits the buckets that are too large for one task.
+    (resolved.hint("rebalance", BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 
@@ -128,4 +129,4 @@ def append_new_keys(rows: DataFrame, path: str, keys: Sequence[str], order: Sequ
         return
     stored = _stored(spark, path, schema, touched).select(*keys, BUCKET)
     fresh = tagged.join(stored, [*keys, BUCKET], "left_anti")
-    fresh.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+    fresh.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)

@@ -120,3 +120,25 @@ def test_lone_quote_in_the_last_field(spark):
          ("f.dat", 3, '4006381333931|2024-02-01|1.50|||"a|b"')], "file_name string, line_no int, line string")
     refs = {r["line_no"]: r["supplier_ref"] for r in cost_feed_rows(lines).collect()}
     assert refs == {2: "PIPE 3 X", 3: "a|b"}
+
+
+def test_applying_a_feed_updates_the_history_once(spark, tmp_path):
+    from stockledger.plans.cost_feed import apply_cost_feed
+    from stockledger.sources.tables import COST_REVISIONS
+
+    history = str(tmp_path / "history")
+    day, loaded = dt.date(2024, 1, 5), dt.datetime(2024, 1, 5)
+    # Made-up revisions and feed lines: one agrees, one corrects, one is new and delivered twice.
+    held = [(i, day, barcode, decimal.Decimal(cost), None, None, loaded)
+            for i, barcode, cost in ((3, "1" * 13, "9"), (7, "1" * 13, "10"), (8, "2" * 13, "20"))]
+    spark.createDataFrame(held, COST_REVISIONS).write.parquet(history)
+    lines = spark.createDataFrame(
+        [("a", 1, "header"), ("a", 2, f"{'1' * 13}|2024-01-05|10.0|||x"), ("a", 3, f"{'2' * 13}|2024-01-05|20|25||x"),
+         ("a", 4, f"{'3' * 13}|2024-01-05|1|||x"), ("b", 1, "header"), ("b", 2, f"{'3' * 13}|2024-01-05|2|||x")],
+        "file_name string, line_no int, line string")
+    added = {r["barcode"][0]: r for r in apply_cost_feed(lines, history).collect()}
+    assert {k: (r["cost"], r["wholesale_price"], r["corrected_cost_id"]) for k, r in added.items()} == {
+        "2": (20, 25, 8), "3": (2, None, None)}
+    assert all(r["cost_id"] > 8 for r in added.values())
+    assert apply_cost_feed(lines, history).count() == 0
+    assert spark.read.parquet(history).count() == 5

@@ -7,10 +7,9 @@ import uuid
 import pytest
 
 from helpers import bag
-from stockledger.plans.stock_merge import current_stock, merge_stock_counts
+from stockledger.plans.stock_merge import NEWEST_COUNTS, current_stock, merge_stock_counts
 from stockledger.sinks.keyed import read_keyed, upsert
 from stockledger.sinks.partitioned import LEDGER_SCHEMA, read_partitions, write_partitions
-from stockledger.sources.tables import STOCK_COUNTS
 
 
 def ledger_rows(spark, branch, days, gain="1.00"):
@@ -68,22 +67,18 @@ def test_upsert_keeps_newest_and_is_idempotent(spark, tmp_path):
         [(1, 3, "c"), (2, 5, "b")]
 
 
-def test_stock_count_merge(spark, tmp_path):
-    path = str(tmp_path / "current")
-    d = dt.date
-    dec = decimal.Decimal
-    first = spark.createDataFrame([(1, d(2024, 1, 2), dec("5"), "1"), (1, d(2024, 1, 2), None, "1"),
-                                   (2, d(2024, 1, 5), dec("7"), "1")], STOCK_COUNTS)
-    second = spark.createDataFrame([(1, d(2024, 1, 2), dec("5"), "1"),
-                                    (1, d(2024, 1, 1), dec("9"), "1"),
-                                    (2, d(2024, 1, 6), None, "1")], STOCK_COUNTS)
-    merge_stock_counts(first, path)
-    merge_stock_counts(second, path)
-    merge_stock_counts(second, path)
-    got = {(r["item_id"]): (r["stock_date"], r["on_hand"], r["count_rows"])
-           for r in current_stock(spark, path).collect()}
-    assert got[1] == (d(2024, 1, 2), dec("5"), 3)
-    assert got[2] == (d(2024, 1, 6), None, 1)
+@pytest.mark.parametrize("cut", [[[0, 1, 2, 3, 4, 5, 6]], [[6, 3], [0, 1, 4], [2, 5]], [[5], [0, 2], [1, 2, 3], [4, 6]]])
+def test_stock_count_merge(spark, tmp_path, cut):
+    path, d, dec = str(tmp_path / "current"), dt.date, decimal.Decimal
+    # Made-up counts: equal rows with different identities count each.
+    rows = [(1, d(2024, 1, 2), dec("5"), "1", "a0"), (1, d(2024, 1, 2), None, "1", "a1"),
+            (1, d(2024, 1, 2), dec("5"), "1", "a2"), (1, d(2024, 1, 1), dec("9"), "1", "a3"),
+            (2, d(2024, 1, 5), dec("7"), "1", "a4"), (2, d(2024, 1, 6), None, "1", "a5"),
+            (2, None, dec("7"), "1", "a6")]
+    for batch in [*cut, cut[0][:1], cut[0]]:
+        merge_stock_counts(spark.createDataFrame([rows[i] for i in batch], NEWEST_COUNTS), path)
+    assert sorted(tuple(r) for r in current_stock(spark, path).collect()) == [
+        (1, "1", d(2024, 1, 2), dec("5"), 3), (2, "1", d(2024, 1, 6), None, 1)]
 
 
 def test_refuses_a_table_partitioned_otherwise(spark):
