@@ -5,8 +5,9 @@ into cells by nearest pivot.  Where x lies within r of a member of a cell, the
 triangle inequality puts x at most 2 r further from that cell's pivot than from
 its own, so x visits just the cells that meet this bound, and each cell finds
 all neighbours of its members by itself.  Equal vectors enter once with their
-number.  Large cells are split by member, and a cell returns counts and a
-spanning forest of its links, never all pairs.
+number.  A task compares one tile, a part of a cell's members with a block of its
+visitors, so its memory does not grow with the input.  A tile returns counts and
+a spanning forest of its links, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.llm.vectors import is_comparable, matrix
@@ -55,8 +56,8 @@ def _visits(batches: Iterator[pa.RecordBatch], pivots: Broadcast,
                 names=[*visits.schema.names, "cell", "is_home"])
 
 
-def _cell_links(members: pa.Table, visitors: pa.Table, threshold: float) -> pa.Table:
-    """Links of each member, and links that connect what the cell connects."""
+def _tile_links(members: pa.Table, visitors: pa.Table, threshold: float) -> pa.Table:
+    """Links of each member, and links that connect what the tile connects."""
     schema = pa.schema([("id", pa.int64()), ("n_links", pa.int64()), ("other", pa.int64())])
     if not members.num_rows or not visitors.num_rows:
         return schema.empty_table()
@@ -88,8 +89,29 @@ def _cell_links(members: pa.Table, visitors: pa.Table, threshold: float) -> pa.T
                                               schema=schema)])
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95,
-                           part_rows: int = 8192) -> DataFrame:
+def _tiles(visits: DataFrame, part_rows: int, block_values: int) -> tuple[DataFrame, DataFrame]:
+    """Members and visitors of every cell, each part of the one with each block of the other.
+
+    A part has about ``part_rows`` members, a block about ``block_values`` vector components.
+    """
+    sizes = F.broadcast(visits.groupBy("width", "cell").agg(
+        F.ceil(F.count_if("is_home") / part_rows).alias("parts"),
+        F.ceil(F.count(F.lit(1)) * F.col("width") / block_values).alias("blocks")))
+    dealt = visits.join(sizes.where("parts > 0"), ["width", "cell"])
+
+    def one(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count))
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    members = dealt.where("is_home").withColumn("part", one("parts")).withColumn("block", each("blocks"))
+    visitors = dealt.withColumn("block", one("blocks")).withColumn("part", each("parts"))
+    return members, visitors.toDF(*visitors.columns)  # columns of its own for a grouping of both
+
+
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, part_rows: int = 8192,
+                           block_values: int = 1 << 21) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold`` and label their components.
 
     Reads ``vec_id`` and ``embedding``.  Returns one row per input row:
@@ -116,20 +138,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95,
         "vector array<float>, id long, copies long, width int, cell long, is_home boolean"
         if dict(distinct.dtypes)["vector"] == "array<float>" else
         "vector array<double>, id long, copies long, width int, cell long, is_home boolean")
-    # A cell with many members is dealt out in parts, each of which sees all visitors.
-    sizes = F.broadcast(visits.where("is_home").groupBy("width", "cell")
-                        .agg(F.ceil(F.count(F.lit(1)) / part_rows).alias("parts")))
-    dealt = visits.join(sizes, ["width", "cell"])
-    members = (dealt.where("is_home").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))))
-    visitors = dealt.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    visitors = visitors.toDF(*visitors.columns)  # columns of its own for the grouping below
-    keys = ["width", "cell", "part"]
+    members, visitors = _tiles(visits, part_rows, block_values)
+    keys = ["width", "cell", "part", "block"]
     found = members.groupBy(*keys).cogroup(visitors.groupBy(*keys)).applyInArrow(
-        lambda own, others: _cell_links(own, others, threshold),
+        lambda own, others: _tile_links(own, others, threshold),
         "id long, n_links long, other long").checkpoint(eager=True)
     labels = connected_components(distinct.select("id"), found.where("other is not null")
                                   .select(F.col("id").alias("src"), F.col("other").alias("dst")))
-    groups = (distinct.join(found.where("other is null").select("id", "n_links"), "id")
+    counts = found.where("other is null").groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    groups = (distinct.join(counts, "id")
               .join(labels, "id")
               .select(F.col("vector").alias("_vector"), "component", "n_links", "copies"))
     linked = F.col("vec_id").isNotNull() & F.col("component").isNotNull()

@@ -54,9 +54,22 @@ def test_vector_groups_equal_all_pairs(vectors, part_rows):
     expected |= {i: (0, i) for i in range(1000, 1007)}
     got = vector_groups.near_duplicate_vectors(vectors, part_rows=part_rows).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == expected
+    tiled = vector_groups.near_duplicate_vectors(vectors, part_rows=part_rows, block_values=160).collect()
+    assert sorted(tiled) == sorted(got)
     assert vector_groups.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_no_tile_holds_all_visitors_of_a_cell(spark):
+    """Every vector visits the only cell, and each pair still meets in exactly one tile."""
+    visits = spark.range(2000).selectExpr("id", "8 width", "0L cell", "id < 300 is_home")
+    members, visitors = vector_groups._tiles(visits, part_rows=100, block_values=1600)
+    keys = ["width", "cell", "part", "block"]
+    assert visitors.groupBy(keys).count().agg({"count": "max"}).first()[0] < 300
+    assert members.groupBy(keys).count().agg({"count": "max"}).first()[0] < 150
+    pairs = members.select(*keys, "id").join(visitors.select(*keys, visitors["id"].alias("other")), keys)
+    assert pairs.count() == pairs.select("id", "other").distinct().count() == 300 * 2000
+
+
 def test_archives_read_back_whatever_the_cuts(spark, tmp_path):
     html = ["<p>one</p>", "<p>two</p>", "<p>one</p>", None, "", "<p>ü</p>" * 5000]
     pages = spark.createDataFrame([(i, f"http://example.org/{i}\n", h, 1) for i, h in enumerate(html)]
