@@ -10,8 +10,10 @@ inside its own block of texts, so that however often a passage occurs, each
 block sends one entry for it.  Entries travel packed, one row per block and
 bucket, at seven to eight bytes a window: the bucket is chosen by a short word
 sequence inside the window, which its neighbours mostly share, so their places
-compress to almost nothing.  There is a bucket for each ``bucket_bytes`` of text,
-so a bucket fits into memory at any corpus size.
+compress to almost nothing.  There is a bucket for each ``bucket_bytes`` of text.
+All windows around a frequent phrase share a bucket, so entries are counted first
+and a bucket with too many is split by the hash of the whole window.  Only equal
+windows, one entry a block, always stay together.
 
 Hashes keep 56 bits and the bucket: in a corpus of n windows and b buckets about
 n * n / (b * 2^57) pairs of different windows are taken for equal.
@@ -24,6 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,6 +36,8 @@ from stockledger.llm.text_blocks import Words, mix, text_blocks
 _BLOCK = 4 << 20
 #: Words of the short sequences that choose a window's bucket.
 _ANCHOR_WORDS = 4
+#: Bytes of text for each entry that a bucket may hold.
+_ENTRY_BYTES = 4
 _LAST_ID = (1 << 63) - 1
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _RUNS = "doc_id long, starts array<int>, sizes array<int>"
@@ -99,9 +104,8 @@ def _anchors(word_hashes: np.ndarray, window: int) -> np.ndarray:
     return mix(smallest)
 
 
-def _window_entries(batches: Iterator[pa.RecordBatch], window: int,
-                    buckets: int) -> Iterator[pa.RecordBatch]:
-    names = [field.split()[0] for field in _PACKED.split(", ")]
+def _block_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each block's windows: hashes, anchors, ids, places, and which repeat another of the block."""
     for batch, texts in text_blocks(batches, _BLOCK):
         words = Words(texts)
         word_hashes = words.hashes()
@@ -113,17 +117,48 @@ def _window_entries(batches: Iterator[pa.RecordBatch], window: int,
         hashes = _rolling(word_hashes, window)[at]
         ids = batch.column("doc_id").to_numpy()[text[at]]
         places = (at - words.text_words[text[at]]).astype(np.int32)
-        repeated = _later(hashes, ids, places)
+        yield hashes, _anchors(word_hashes, window)[at], ids, places, _later(hashes, ids, places)
+
+
+def _share(hashes: np.ndarray, parts: int | np.ndarray) -> np.ndarray:
+    """Deal hashes out over ``parts`` by their upper half."""
+    return (((hashes >> np.uint64(32)) * np.asarray(parts, dtype=np.uint64)) >> np.uint64(32)).astype(np.int64)
+
+
+def _bucket_sizes(batches: Iterator[pa.RecordBatch], window: int,
+                  buckets: int) -> Iterator[pa.RecordBatch]:
+    for _, anchors, _, _, repeated in _block_windows(batches, window):
+        bucket, entries = np.unique(_share(anchors[~repeated], buckets), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(entries)], names=["bucket", "entries"])
+
+
+def _bucket_parts(docs: DataFrame, window: int, buckets: int, most: int) -> np.ndarray:
+    """Into how many parts each bucket is split to hold about ``most`` entries in each."""
+    large = (docs.mapInArrow(partial(_bucket_sizes, window=window, buckets=buckets),
+                             "bucket long, entries long")
+             .groupBy("bucket").agg(F.sum("entries").alias("entries"))
+             .where(F.col("entries") > most).toArrow())
+    parts = np.ones(buckets, dtype=np.int64)
+    parts[large["bucket"].to_numpy()] = -(-large["entries"].to_numpy() // most)
+    return parts
+
+
+def _window_entries(batches: Iterator[pa.RecordBatch], window: int,
+                    bucket_parts: Broadcast) -> Iterator[pa.RecordBatch]:
+    names = [field.split()[0] for field in _PACKED.split(", ")]
+    parts = bucket_parts.value
+    ends = np.cumsum(parts)
+    for hashes, anchors, ids, places, repeated in _block_windows(batches, window):
         order = np.flatnonzero(repeated)
         order = order[np.lexsort((places[order], ids[order]))]
         runs = _runs(ids[order], places[order])
         if len(runs[0]):
-            home = pa.array((runs[0].to_numpy() % buckets).astype(np.int32))
+            home = pa.array((runs[0].to_numpy() % ends[-1]).astype(np.int32))
             empty = [pa.nulls(len(home), t) for t in (pa.int32(), *[pa.binary()] * 3)]
             yield pa.RecordBatch.from_arrays([home, *empty, *runs], names=names)
         keep = np.flatnonzero(~repeated)
-        anchors = _anchors(word_hashes, window)[at[keep]] >> np.uint64(32)
-        bucket = ((anchors * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
+        bucket = _share(anchors[keep], parts.size)
+        bucket = (ends[bucket] - 1 - _share(hashes[keep], parts[bucket])).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         keep, bucket = keep[order], bucket[order]
         rows = []
@@ -200,9 +235,11 @@ def repeated_windows(docs: DataFrame, window: int = 20, bucket_bytes: int = 8 <<
     begins at word ``starts[i]``.  A missing doc_id counts as the largest id.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    entries = (docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), "text")
-               .mapInArrow(partial(_window_entries, window=window, buckets=size // bucket_bytes + 1),
-                           _PACKED))
+    docs = docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), "text")
+    parts = _bucket_parts(docs, window, size // bucket_bytes + 1, most=bucket_bytes // _ENTRY_BYTES)
+    entries = docs.mapInArrow(
+        partial(_window_entries, window=window, bucket_parts=docs.sparkSession.sparkContext.broadcast(parts)),
+        _PACKED)
     found = entries.groupBy("bucket").applyInArrow(_bucket_repeats, _RUNS)
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"),
                                        F.flatten(F.collect_list("sizes")).alias("sizes"))

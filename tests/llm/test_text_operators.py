@@ -7,8 +7,10 @@ import os
 import random
 import zlib
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockledger.llm import (encoding, licenses, packing, pieces, quality, simhash, substrings,
@@ -90,6 +92,25 @@ def test_repeats_match_brute_force(docs, empty, bucket_bytes):
     assert substrings.remove_repeats(empty).count() == 0
 
 
+def test_frequent_phrase_fills_no_bucket(spark):
+    """Windows around one phrase are all different but share their smallest short sequence."""
+    words = iter(range(10 ** 6))
+    phrase = min((" ".join(f"p{i}x{j}" for j in range(4)) for i in range(20000)),
+                 key=lambda p: substrings._rolling(substrings.Words([p.encode()]).hashes(), 4)[0])
+    texts = [" ".join([*(f"a{next(words)}" for _ in range(4)), phrase, *(f"b{next(words)}" for _ in range(4))])
+             for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[7]])), "doc_id long, text string")
+    most = {}
+    parts = substrings._bucket_parts(docs, 8, 3, most=500)
+    assert parts.sum() > 10
+    batch = pa.RecordBatch.from_pylist([r.asDict() for r in docs.collect()])
+    for row in pa.Table.from_batches(substrings._window_entries([batch], 8, SimpleNamespace(value=parts))).to_pylist():
+        most[row["bucket"]] = most.get(row["bucket"], 0) + (row["entries"] or 0)
+    assert sum(most.values()) == 5 * 1500 and max(most.values()) < 700
+    kept = substrings.remove_repeats(docs, window=8, bucket_bytes=2000)
+    assert [r.doc_id for r in kept.where("n_removed > 0").collect()] == [1500]
+
+
 def test_word_ids_equal_the_tokenizer(docs):
     from tokenizers import Tokenizer
 
