@@ -2,8 +2,8 @@
 
 Every window of ``window`` consecutive words gets a Rabin-Karp hash.  Spark
 brings equal hashes together and all occurrences but the first are reported;
-the windows reported for a document merge into maximal intervals of words to
-remove.
+the windows reported for a row merge into maximal intervals of words to remove.
+Rows are told apart by a key of their own; doc_id only decides which is earlier.
 
 What crosses the network is kept small.  A task first settles the repeats
 inside its own block of texts, so that however often a passage occurs, each
@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockledger.llm.row_keys import ROW_KEY, with_row_keys
 from stockledger.llm.text_blocks import Words, mix, text_blocks
 
 _BLOCK = 4 << 20
@@ -40,8 +41,9 @@ _ANCHOR_WORDS = 4
 _ENTRY_BYTES = 4
 _LAST_ID = (1 << 63) - 1
 _BASE = np.uint64(0xD6E8FEB86659FD93)
-_RUNS = "doc_id long, starts array<int>, sizes array<int>"
-_PACKED = f"bucket int, entries int, hashes binary, id_steps binary, place_steps binary, {_RUNS}"
+_RUNS = f"{ROW_KEY} long, starts array<int>, sizes array<int>"
+_PACKED = ("bucket int, entries int, hashes binary, id_steps binary, row_steps binary, "
+           f"place_steps binary, {_RUNS}")
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -55,29 +57,30 @@ def _unpack(packed: bytes, entries: int, kind: type) -> np.ndarray:
     return np.cumsum(steps, dtype=kind)
 
 
-def _runs(ids: np.ndarray, places: np.ndarray) -> list[pa.Array]:
-    """Per document, the runs of consecutive window places; input sorted by id and place."""
-    if not ids.size:
+def _runs(rows: np.ndarray, places: np.ndarray) -> list[pa.Array]:
+    """Per row, the runs of consecutive window places, in any order given."""
+    order = np.lexsort((places, rows))
+    rows, places = rows[order], places[order]
+    if not rows.size:
         return [pa.array([], t) for t in (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))]
-    new_id = np.concatenate(([True], ids[1:] != ids[:-1]))
-    heads = np.flatnonzero(new_id | np.concatenate(([True], places[1:] != places[:-1] + 1)))
-    sizes = np.diff(np.append(heads, ids.size)).astype(np.int32)
-    offsets = pa.array(np.append(np.flatnonzero(new_id[heads]), heads.size).astype(np.int32))
-    return [pa.array(ids[new_id]), pa.ListArray.from_arrays(offsets, pa.array(places[heads])),
+    new_row = np.concatenate(([True], rows[1:] != rows[:-1]))
+    heads = np.flatnonzero(new_row | np.concatenate(([True], places[1:] != places[:-1] + 1)))
+    sizes = np.diff(np.append(heads, rows.size)).astype(np.int32)
+    offsets = pa.array(np.append(np.flatnonzero(new_row[heads]), heads.size).astype(np.int32))
+    return [pa.array(rows[new_row]), pa.ListArray.from_arrays(offsets, pa.array(places[heads])),
             pa.ListArray.from_arrays(offsets, pa.array(sizes))]
 
 
-def _later(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Which entries have an equal hash at a smaller (id, place)."""
+def _later(hashes: np.ndarray, ids: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which entries have an equal hash at a smaller (id, row, place)."""
     order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
     shared = order[np.concatenate(([False], same)) | np.concatenate((same, [False]))]
-    shared = shared[np.lexsort((places[shared], ids[shared], hashes[shared]))]
+    shared = shared[np.lexsort((places[shared], rows[shared], ids[shared], hashes[shared]))]
     out = np.zeros(hashes.size, dtype=bool)
     if shared.size:
         new = np.concatenate(([True], hashes[shared[1:]] != hashes[shared[:-1]]))
-        first = shared[new][np.cumsum(new) - 1]
-        out[shared] = (ids[shared] != ids[first]) | (places[shared] != places[first])
+        out[shared] = ~new
     return out
 
 
@@ -105,7 +108,7 @@ def _anchors(word_hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def _block_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Each block's windows: hashes, anchors, ids, places, and which repeat another of the block."""
+    """Each block's windows: hashes, anchors, ids, rows, places, and which repeat another of the block."""
     for batch, texts in text_blocks(batches, _BLOCK):
         words = Words(texts)
         word_hashes = words.hashes()
@@ -115,19 +118,20 @@ def _block_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[t
         text = np.repeat(np.arange(len(texts)), np.diff(words.text_words))
         at = np.flatnonzero(text[:count] == text[window - 1:])
         hashes = _rolling(word_hashes, window)[at]
-        ids = batch.column("doc_id").to_numpy()[text[at]]
+        ids, rows = (batch.column(name).to_numpy()[text[at]] for name in ("doc_id", ROW_KEY))
         places = (at - words.text_words[text[at]]).astype(np.int32)
-        yield hashes, _anchors(word_hashes, window)[at], ids, places, _later(hashes, ids, places)
+        yield hashes, _anchors(word_hashes, window)[at], ids, rows, places, _later(hashes, ids, rows, places)
 
 
 def _share(hashes: np.ndarray, parts: int | np.ndarray) -> np.ndarray:
     """Deal hashes out over ``parts`` by their upper half."""
-    return (((hashes >> np.uint64(32)) * np.asarray(parts, dtype=np.uint64)) >> np.uint64(32)).astype(np.int64)
+    upper = hashes >> np.uint64(32)
+    return ((upper * np.asarray(parts, dtype=np.uint64)) >> np.uint64(32)).astype(np.int64)
 
 
 def _bucket_sizes(batches: Iterator[pa.RecordBatch], window: int,
                   buckets: int) -> Iterator[pa.RecordBatch]:
-    for _, anchors, _, _, repeated in _block_windows(batches, window):
+    for _, anchors, *_, repeated in _block_windows(batches, window):
         bucket, entries = np.unique(_share(anchors[~repeated], buckets), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(entries)], names=["bucket", "entries"])
 
@@ -148,13 +152,11 @@ def _window_entries(batches: Iterator[pa.RecordBatch], window: int,
     names = [field.split()[0] for field in _PACKED.split(", ")]
     parts = bucket_parts.value
     ends = np.cumsum(parts)
-    for hashes, anchors, ids, places, repeated in _block_windows(batches, window):
-        order = np.flatnonzero(repeated)
-        order = order[np.lexsort((places[order], ids[order]))]
-        runs = _runs(ids[order], places[order])
+    for hashes, anchors, ids, keys, places, repeated in _block_windows(batches, window):
+        runs = _runs(keys[repeated], places[repeated])
         if len(runs[0]):
             home = pa.array((runs[0].to_numpy() % ends[-1]).astype(np.int32))
-            empty = [pa.nulls(len(home), t) for t in (pa.int32(), *[pa.binary()] * 3)]
+            empty = [pa.nulls(len(home), t) for t in (pa.int32(), *[pa.binary()] * 4)]
             yield pa.RecordBatch.from_arrays([home, *empty, *runs], names=names)
         keep = np.flatnonzero(~repeated)
         bucket = _share(anchors[keep], parts.size)
@@ -165,8 +167,8 @@ def _window_entries(batches: Iterator[pa.RecordBatch], window: int,
         starts = np.flatnonzero(np.diff(bucket, prepend=-1))
         for part in np.split(keep, starts[1:]) if keep.size else []:
             low = hashes[part].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]
-            rows.append((part.size, low.tobytes(), _pack(ids[part]), _pack(places[part])))
-        sizes, *packed = zip(*rows) if rows else [()] * 4
+            rows.append((part.size, low.tobytes(), _pack(ids[part]), _pack(keys[part]), _pack(places[part])))
+        sizes, *packed = zip(*rows) if rows else [()] * 5
         yield pa.RecordBatch.from_arrays(
             [pa.array(bucket[starts]), pa.array(sizes, pa.int32()),
              *(pa.array(column, pa.binary()) for column in packed),
@@ -176,9 +178,9 @@ def _window_entries(batches: Iterator[pa.RecordBatch], window: int,
 
 def _bucket_repeats(table: pa.Table) -> pa.Table:
     """Windows of one bucket that start earlier elsewhere, as runs, and those found before."""
-    known = table.filter(table["doc_id"].is_valid()).select(["doc_id", "starts", "sizes"])
+    known = table.filter(table[ROW_KEY].is_valid()).select([ROW_KEY, "starts", "sizes"])
     packed = table.filter(table["hashes"].is_valid()).select(
-        ["entries", "hashes", "id_steps", "place_steps"])
+        ["entries", "hashes", "id_steps", "row_steps", "place_steps"])
     if not packed.num_rows:
         return known
     columns = [column.to_pylist() for column in packed.columns]
@@ -186,11 +188,10 @@ def _bucket_repeats(table: pa.Table) -> pa.Table:
     hashes = np.zeros((len(low), 8), dtype=np.uint8)
     hashes[:, :7] = low
     hashes = hashes.view("<u8").ravel()
-    ids = np.concatenate([_unpack(x, n, np.int64) for n, x in zip(columns[0], columns[2])])
-    places = np.concatenate([_unpack(x, n, np.int32) for n, x in zip(columns[0], columns[3])])
-    later = np.flatnonzero(_later(hashes, ids, places))
-    later = later[np.lexsort((places[later], ids[later]))]
-    found = pa.table(_runs(ids[later], places[later]), names=known.column_names)
+    ids, rows, places = (np.concatenate([_unpack(x, n, kind) for n, x in zip(columns[0], column)])
+                         for column, kind in zip(columns[2:], (np.int64, np.int64, np.int32)))
+    later = _later(hashes, ids, rows, places)
+    found = pa.table(_runs(rows[later], places[later]), names=known.column_names)
     return pa.concat_tables([known.cast(found.schema), found])
 
 
@@ -229,19 +230,20 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], window: int,
 
 
 def repeated_windows(docs: DataFrame, window: int = 20, bucket_bytes: int = 8 << 20) -> DataFrame:
-    """Places of all windows that start earlier in the corpus, as runs per document.
+    """Places of all windows that start earlier in the corpus, as runs per row.
 
-    Returns ``doc_id, starts, sizes``: a run of ``sizes[i]`` consecutive windows
-    begins at word ``starts[i]``.  A missing doc_id counts as the largest id.
+    Takes rows with keys and returns the key, ``starts`` and ``sizes``: a run of
+    ``sizes[i]`` consecutive windows begins at word ``starts[i]``.  A missing
+    doc_id counts as the largest id.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    docs = docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), "text")
+    docs = docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), ROW_KEY, "text")
     parts = _bucket_parts(docs, window, size // bucket_bytes + 1, most=bucket_bytes // _ENTRY_BYTES)
     entries = docs.mapInArrow(
         partial(_window_entries, window=window, bucket_parts=docs.sparkSession.sparkContext.broadcast(parts)),
         _PACKED)
     found = entries.groupBy("bucket").applyInArrow(_bucket_repeats, _RUNS)
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"),
+    return found.groupBy(ROW_KEY).agg(F.flatten(F.collect_list("starts")).alias("starts"),
                                        F.flatten(F.collect_list("sizes")).alias("sizes"))
 
 
@@ -249,19 +251,19 @@ def remove_repeats(docs: DataFrame, window: int = 20, single_spaced: bool = Fals
                    bucket_bytes: int = 8 << 20) -> DataFrame:
     """Cut every word covered by a window of words that starts earlier in the corpus.
 
-    Earlier means in a document with a smaller ``doc_id``, or before it in the
-    same document.  Windows are judged on the texts as given.  Returns the rows
+    Earlier means in a row with a smaller ``doc_id``, or before it in the same
+    row.  Rows without doc_id come last; rows that share one, or have none, follow
+    each other in the order they are read.  Windows are judged on the texts as given.  Returns the rows
     of ``docs`` with what is left of ``text``, its white space as it was or as
     single spaces, and with ``n_words``, ``n_removed`` and ``removed`` (intervals
     of word numbers, end exclusive), which replace columns of the same name.
-    Null texts have no words and become empty.  Rows that share a doc_id are
-    taken as copies of one document and all keep what the first of them keeps.
+    Null texts have no words and become empty.
     """
     docs = docs.drop("n_words", "n_removed", "removed")
-    runs = repeated_windows(docs, window, bucket_bytes).select(
-        F.col("doc_id").alias("_id"), F.col("starts").alias("_starts"), F.col("sizes").alias("_sizes"))
+    rows = with_row_keys(docs)
+    runs = repeated_windows(rows, window, bucket_bytes).select(
+        ROW_KEY, F.col("starts").alias("_starts"), F.col("sizes").alias("_sizes"))
     added = "n_words long, n_removed long, removed array<array<int>>"
-    return (docs.join(runs, F.coalesce(docs["doc_id"], F.lit(_LAST_ID)) == runs["_id"], "left")
-            .drop("_id")
+    return (rows.join(runs, ROW_KEY, "left").drop(ROW_KEY)
             .mapInArrow(partial(_cut_batches, window=window, single_spaced=single_spaced),
                         StructType([*docs.schema.fields, *StructType.fromDDL(added).fields])))

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockledger.llm import (encoding, licenses, packing, pieces, quality, simhash, substrings,
-                             token_trees)
+from stockledger.llm import (encoding, licenses, packing, pieces, quality, row_keys, simhash,
+                             substrings, token_trees)
 
 SCHEMA = "doc_id long, text string, lang string, score string, n_words string"
 WORDS = ["alpha", "Beta", "gamma,", "delta.", "épée", "straße", "x", "%%%", "don't", "2024", "日本語"]
@@ -92,6 +92,15 @@ def test_repeats_match_brute_force(docs, empty, bucket_bytes):
     assert substrings.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_without_an_id_of_their_own_lose_only_repeats(spark, doc_id):
+    passage, other = (" ".join(f"{c}{i}" for i in range(12)) for c in "pq")
+    texts = [passage, f"{passage} {passage} end", other, f"{other} tail"]
+    docs = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string").coalesce(1)
+    kept = substrings.remove_repeats(docs, window=8, single_spaced=True).collect()
+    assert sorted(r.text for r in kept) == sorted([passage, "end", other, "tail"])
+
+
 def test_frequent_phrase_fills_no_bucket(spark):
     """Windows around one phrase are all different but share their smallest short sequence."""
     words = iter(range(10 ** 6))
@@ -100,10 +109,10 @@ def test_frequent_phrase_fills_no_bucket(spark):
     texts = [" ".join([*(f"a{next(words)}" for _ in range(4)), phrase, *(f"b{next(words)}" for _ in range(4))])
              for _ in range(1500)]
     docs = spark.createDataFrame(list(enumerate([*texts, texts[7]])), "doc_id long, text string")
-    most = {}
-    parts = substrings._bucket_parts(docs, 8, 3, most=500)
+    keyed, most = docs.withColumn(row_keys.ROW_KEY, docs["doc_id"]), {}
+    parts = substrings._bucket_parts(keyed, 8, 3, most=500)
     assert parts.sum() > 10
-    batch = pa.RecordBatch.from_pylist([r.asDict() for r in docs.collect()])
+    batch = pa.RecordBatch.from_pylist([r.asDict() for r in keyed.collect()])
     for row in pa.Table.from_batches(substrings._window_entries([batch], 8, SimpleNamespace(value=parts))).to_pylist():
         most[row["bucket"]] = most.get(row["bucket"], 0) + (row["entries"] or 0)
     assert sum(most.values()) == 5 * 1500 and max(most.values()) < 700
