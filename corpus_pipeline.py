@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm import queries, simhash, substrings
+from stockledger.llm.row_keys import ROW_KEY, with_row_keys
 from stockledger.session import scratch_path
 
 
@@ -23,10 +24,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = simhash.simhash_groups(docs, shingle_words=3, max_bits=3)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group of near duplicates, that with the smallest id.
+
+    Rows are told apart by keys of their own, as ids may be missing or shared.
+    """
+    rows = with_row_keys(docs)
+    groups = simhash.simhash_groups(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"),
+                                    shingle_words=3, max_bits=3)
+    kept = (groups.select(F.col("doc_id").alias(ROW_KEY), "component_id")
+            .join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
+            .groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))[ROW_KEY].alias(ROW_KEY)))
+    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
