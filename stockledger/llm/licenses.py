@@ -10,6 +10,7 @@ of texts at once and loses no notice.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -21,29 +22,32 @@ from pyspark.sql import DataFrame
 
 from stockledger.llm.text_blocks import Words, text_blocks
 
-#: Common notices by SPDX identifier.
+#: Common notices by SPDX identifier.  Words in square brackets tell the license from others.
 NOTICES = {
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
+        "Licensed under the [Apache] License, Version [2.0].",
+        "Licensed under the [Apache] License, Version [2.0] (the \"License\"); you may not use this file "
         "except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0"),
     "MIT": (
-        "Released under the MIT License.",
+        "Released under the [MIT] License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files (the \"Software\"), to deal in the Software "
         "without restriction"),
     "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
+        "This work is licensed under the [GNU] General Public License, version [3].",
         "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation, either version "
-        "3 of the License, or (at your option) any later version."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+        "the [GNU] General Public License as published by the Free Software Foundation, either version "
+        "[3] of the License, or (at your option) any later version."),
+    "CC-BY-NC-4.0": ("Licensed under [CC BY-NC 4.0].",),
     "BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",),
 }
 
+#: Words that make another license of the one they are added to.
+_VARIANTS = {b"lesser", b"library", b"affero", b"nc", b"nd", b"sa"}
+
 # ASCII letters in lower case; punctuation separates words.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b < 128 and not chr(b).isalnum() else b
               for b in range(256))
@@ -92,19 +96,39 @@ def align(template: list[bytes], text: list[bytes]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def _marked(wording: str) -> set[int]:
+    """Numbers of the words in square brackets."""
+    out, at = set(), 0
+    for i, part in enumerate(re.split(r"[\[\]]", wording)):
+        size = len(part.encode().translate(_FOLD).split())
+        out |= set(range(at, at + size)) if i % 2 else set()
+        at += size
+    return out
+
+
+def _names_license(pairs: list[tuple[int, int]], marked: set[int], text: list[bytes]) -> bool:
+    """Whether all marked words are paired, with no other version or variant between them."""
+    places = [at for i, at in pairs if i in marked]
+    if len(places) < len(marked):
+        return False
+    between = set(range(places[0], places[-1])) - {at for _, at in pairs} if places else ()
+    return not any(text[at].isdigit() or text[at] in _VARIANTS for at in between)
+
+
 def _scan_batches(batches: Iterator[pa.RecordBatch], notices: dict[str, tuple[str, ...]],
                   coverage: float) -> Iterator[pa.RecordBatch]:
     templates = []
     for name, wordings in notices.items():
         for wording in wordings:
             folded = wording.encode().translate(_FOLD)
-            templates.append((name, folded.split(), np.unique(Words([folded]).hashes())))
+            templates.append((name, folded.split(), np.unique(Words([folded]).hashes()),
+                              _marked(wording)))
     kinds = (pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.string())
     for batch, texts in text_blocks(batches):
         doc_ids = batch.column("doc_id").to_pylist()
         words = Words([text.translate(_FOLD) for text in texts])
         hashes, found = words.hashes(), {}
-        for name, template, known in templates:
+        for name, template, known, marked in templates:
             # Look where a stretch as long as the template could hold enough of its words.
             size, needed = len(template), int(np.ceil(coverage * len(template)))
             seen = np.append(0, np.cumsum(np.isin(hashes, known)))
@@ -120,7 +144,8 @@ def _scan_batches(batches: Iterator[pa.RecordBatch], notices: dict[str, tuple[st
                     continue
                 pairs = align(template, stretch)
                 share = len(pairs) / size
-                if share >= coverage and share > found.get((row, name), (0,))[0]:
+                if (share >= coverage and share > found.get((row, name), (0,))[0]
+                        and _names_license(pairs, marked, stretch)):
                     found[row, name] = share, start + pairs[0][1], start + pairs[-1][1] + 1
         rows = []
         for (row, name), (share, start, end) in sorted(found.items()):
@@ -137,7 +162,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None =
                   coverage: float = 0.8) -> DataFrame:
     """License notices in every whole ``text``, one row per document and license.
 
-    ``notices`` maps a name to its wordings.  Returns ``doc_id``, ``license``, the
+    ``notices`` maps a name to its wordings, whose words in square brackets must
+    all be found.  Returns ``doc_id``, ``license``, the
     best ``coverage`` found, ``first_word`` (its number in the text) and the
     ``notice`` as written.  Case and punctuation don't matter.  Null and empty
     texts hold no notice.

@@ -189,6 +189,19 @@ def test_license_notices_survive_changes(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def _licenses(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [(r.doc_id, r.license, r.notice) for r in licenses.find_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_other_names_and_versions_are_not_taken_for_a_license(spark):
+    found = _licenses(spark, [
+        "Released under the BSD License", "Licensed under CC BY 4.0",
+        "This work is licensed under the GNU General Public License, version 2. See chapter 3",
+        "This work is licensed under the GNU Lesser General Public License, version 3."])
+    assert not {name for _, name, _ in found} & {"MIT", "CC-BY-NC-4.0", "GPL-3.0"}
+
+
 def test_token_trees_follow_edits():
     with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", "rb") as file:
         count = token_trees.token_counter(file.read())
