@@ -135,8 +135,9 @@ def _scan_batches(batches: Iterator[pa.RecordBatch], notices: dict[str, tuple[st
             reach = np.minimum(np.arange(hashes.size) + 2 * size, hashes.size)
             for start in np.flatnonzero(seen[reach] - seen[:-1] >= needed).tolist():
                 row = int(np.searchsorted(words.text_words, start, side="right")) - 1
-                if found.get((row, name), (0, 0, 0))[2] > start:
-                    continue  # inside a notice found before
+                best = found.get((row, name), (0, 0, 0))
+                if best[0] == 1 and best[2] - best[1] == size:
+                    continue  # no stretch can be better
                 end = min(start + 2 * size, int(words.text_words[row + 1]))
                 stretch = [words.data[a:b].tobytes()
                            for a, b in zip(words.starts[start:end], words.ends[start:end])]
@@ -144,7 +145,9 @@ def _scan_batches(batches: Iterator[pa.RecordBatch], notices: dict[str, tuple[st
                     continue
                 pairs = align(template, stretch)
                 share = len(pairs) / size
-                if (share >= coverage and share > found.get((row, name), (0,))[0]
+                # Of equal shares the tighter stretch is the notice, not stray words before it.
+                length = pairs[-1][1] + 1 - pairs[0][1] if pairs else 0
+                if (share >= coverage and (share, -length) > (best[0], best[1] - best[2])
                         and _names_license(pairs, marked, stretch)):
                     found[row, name] = share, start + pairs[0][1], start + pairs[-1][1] + 1
         rows = []

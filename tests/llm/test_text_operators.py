@@ -202,6 +202,13 @@ def test_other_names_and_versions_are_not_taken_for_a_license(spark):
     assert not {name for _, name, _ in found} & {"MIT", "CC-BY-NC-4.0", "GPL-3.0"}
 
 
+def test_words_before_a_notice_do_not_cut_it(spark):
+    notices = ["Released under the MIT License", "Licensed under the Apache License, Version 2.0"]
+    found = _licenses(spark, [f"the river ran under a bridge to the {gap}{n}. More text"
+                              for n in notices for gap in ("", "old mill ", "license of a ")])
+    assert [n for _, _, n in found] == [n for n in notices for _ in range(3)]
+
+
 def test_token_trees_follow_edits():
     with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", "rb") as file:
         count = token_trees.token_counter(file.read())
