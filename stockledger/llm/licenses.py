@@ -39,14 +39,57 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of "
         "the [GNU] General Public License as published by the Free Software Foundation, either version "
         "[3] of the License, or (at your option) any later version."),
-    "CC-BY-NC-4.0": ("Licensed under [CC BY-NC 4.0].",),
+    "GPL-2.0": (
+        "This work is licensed under the [GNU] General Public License, version [2].",
+        "This program is free software; you can redistribute it and/or modify it under the terms of "
+        "the [GNU] General Public License as published by the Free Software Foundation; either version "
+        "[2] of the License, or (at your option) any later version."),
+    "LGPL-2.1": (
+        "This work is licensed under the [GNU Lesser] General Public License, version [2.1].",
+        "This library is free software; you can redistribute it and/or modify it under the terms of "
+        "the [GNU Lesser] General Public License as published by the Free Software Foundation; either version "
+        "[2.1] of the License, or (at your option) any later version."),
+    "LGPL-3.0": (
+        "This work is licensed under the [GNU Lesser] General Public License, version [3].",
+        "This library is free software; you can redistribute it and/or modify it under the terms of "
+        "the [GNU Lesser] General Public License as published by the Free Software Foundation; either version "
+        "[3] of the License, or (at your option) any later version."),
+    "AGPL-3.0": (
+        "This work is licensed under the [GNU Affero] General Public License, version [3].",
+        "This program is free software; you can redistribute it and/or modify it under the terms of "
+        "the [GNU Affero] General Public License as published by the Free Software Foundation; either version "
+        "[3] of the License, or (at your option) any later version."),
+    "MPL-2.0": (
+        "Licensed under the [Mozilla] Public License, Version [2.0].",
+        "This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2.0]. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "http://mozilla.org/MPL/2.0/."),
+    "ISC": (
+        "Released under the [ISC] License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this permission "
+        "notice appear in all copies."),
+    "CC-BY-4.0": (
+        "Licensed under [CC BY 4.0].",
+        "This work is licensed under a Creative Commons [Attribution 4.0] International License."),
+    "CC-BY-SA-4.0": (
+        "Licensed under [CC BY-SA 4.0].",
+        "This work is licensed under a Creative Commons [Attribution-ShareAlike 4.0] International "
+        "License."),
+    "CC-BY-NC-4.0": (
+        "Licensed under [CC BY-NC 4.0].",
+        "This work is licensed under a Creative Commons [Attribution-NonCommercial 4.0] International "
+        "License."),
+    "BSD-2-Clause": ("Released under the [BSD 2]-Clause License.",),
     "BSD-3-Clause": (
+        "Released under the [BSD 3]-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",),
 }
 
 #: Words that make another license of the one they are added to.
-_VARIANTS = {b"lesser", b"library", b"affero", b"nc", b"nd", b"sa"}
+_VARIANTS = {b"lesser", b"library", b"affero", b"nc", b"nd", b"sa", b"noncommercial",
+             b"noderivatives", b"sharealike"}
 
 # ASCII letters in lower case; punctuation separates words.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b < 128 and not chr(b).isalnum() else b
@@ -128,12 +171,17 @@ def _scan_batches(batches: Iterator[pa.RecordBatch], notices: dict[str, tuple[st
         doc_ids = batch.column("doc_id").to_pylist()
         words = Words([text.translate(_FOLD) for text in texts])
         hashes, found = words.hashes(), {}
+        different, number = np.unique(hashes, return_inverse=True)
         for name, template, known, marked in templates:
             # Look where a stretch as long as the template could hold enough of its words.
             size, needed = len(template), int(np.ceil(coverage * len(template)))
-            seen = np.append(0, np.cumsum(np.isin(hashes, known)))
+            seen = np.append(0, np.cumsum(np.isin(different, known)[number]))
             reach = np.minimum(np.arange(hashes.size) + 2 * size, hashes.size)
-            for start in np.flatnonzero(seen[reach] - seen[:-1] >= needed).tolist():
+            starts = np.flatnonzero(seen[reach] - seen[:-1] >= needed)
+            for word in Words([b" ".join(template[i] for i in marked)]).hashes():
+                at = np.flatnonzero(hashes == word)  # a stretch without a marked word is no notice
+                starts = starts[np.searchsorted(at, starts) < np.searchsorted(at, reach[starts])]
+            for start in starts.tolist():
                 row = int(np.searchsorted(words.text_words, start, side="right")) - 1
                 best = found.get((row, name), (0, 0, 0))
                 if best[0] == 1 and best[2] - best[1] == size:

@@ -209,6 +209,15 @@ def test_words_before_a_notice_do_not_cut_it(spark):
     assert [n for _, _, n in found] == [n for n in notices for _ in range(3)]
 
 
+def test_every_wording_names_its_license_alone(spark):
+    wordings = [(name, w.replace("[", "").replace("]", ""))
+                for name, all_wordings in licenses.NOTICES.items() for w in all_wordings]
+    found = _licenses(spark, [w for _, w in wordings])
+    assert [(i, name) for i, name, _ in found] == [(i, name) for i, (name, _) in enumerate(wordings)]
+    assert {"GPL-2.0", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "ISC", "CC-BY-4.0", "CC-BY-SA-4.0"} <= {
+        name for _, name, _ in found}
+
+
 def test_token_trees_follow_edits():
     with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", "rb") as file:
         count = token_trees.token_counter(file.read())
