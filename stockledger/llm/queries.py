@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm import (licenses, nearest, packing, pieces, quality, simhash, substrings,
-                             token_trees, vector_groups, warc)
+from stockledger.llm import (licenses, nearest, packing, pieces, quality, resampling, simhash,
+                             substrings, token_trees, vector_groups, warc)
 from stockledger.session import scratch_path
 
 #: Documents scoring less are rejected.
@@ -115,3 +115,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.decode_pieces(encoded, model).select(
         "doc_id", "n_pieces", F.crc32("piece_ids").alias("ids_crc32"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_back"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the 5 % drawn by it."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"),
+                               percent=5, min_words=20)
