@@ -6,11 +6,12 @@ Example::
         --tables /data/retail --counts /data/retail/stock_counts.parquet \\
         --target warehouse.inventory_ledger
 
-Input tables come from a folder of Parquet files (``--tables``) or from
-catalog tables (``--items``, ``--movements``, ``--costs``), and the stock
-counts from ``--counts``, a catalog table or a path; counts without a column
-``branch`` are those of ``--branch``.  The days are validated
-before anything is read or written.  The target (catalog table or folder) is
+Input tables come from a folder of Parquet files (``--tables``); ``--items``,
+``--movements``, ``--costs`` and ``--counts`` name catalog tables or paths to use
+instead.  Where a catalog table has column names of its own, ``--column
+counts.on_hand=qty`` says that its column ``qty`` holds ``on_hand``.  Counts
+without a column ``branch`` are those of ``--branch``.  Days, tables and columns
+are checked before anything is written.  The target (catalog table or folder) is
 partitioned by branch and stock_date; only the partitions this run produces
 are replaced, so rerunning the same arguments repairs a failed or stopped run
 and otherwise changes nothing.  Consecutive runs should overlap by one day;
@@ -24,18 +25,29 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.functions.quantities import day_range
 from stockledger.plans.ledger import COST_TIES, inventory_ledger
 from stockledger.session import build_session
-from stockledger.sinks.partitioned import is_path, write_partitions
-from stockledger.sources.tables import (
-    Tables,
-    read_catalog_table,
-    read_files,
-    read_table,
-)
+from stockledger.sinks.partitioned import write_partitions
+from stockledger.sources.tables import Tables
+
+SOURCES = {"items": "item_master", "movements": "stock_movements", "costs": "cost_revisions",
+           "counts": "stock_counts"}
+
+
+def column_mapping(entries: list[str]) -> dict[str, dict[str, str]]:
+    """Parse ``source.declared=stored`` entries into a mapping by declared table name."""
+    found: dict[str, dict[str, str]] = {}
+    for entry in entries:
+        names, _, stored = entry.partition("=")
+        source, _, declared = names.partition(".")
+        if source not in SOURCES or not declared or not stored:
+            raise ValueError(f"{entry!r} is not of the form counts.on_hand=qty")
+        found.setdefault(SOURCES[source], {})[declared] = stored
+    return found
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
@@ -44,11 +56,13 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--start", required=True, help="first day, YYYY-MM-DD")
     p.add_argument("--end", required=True, help="last day, YYYY-MM-DD")
     p.add_argument("--target", required=True, help="catalog table or folder of the ledger")
-    p.add_argument("--counts", help="stock counts: catalog table or Parquet path")
     p.add_argument("--tables", help="folder holding the input tables as Parquet files")
-    p.add_argument("--items", help="catalog table of the item master")
-    p.add_argument("--movements", help="catalog table of the stock movements")
-    p.add_argument("--costs", help="catalog table of the cost revisions")
+    p.add_argument("--items", help="item master: catalog table or Parquet path")
+    p.add_argument("--movements", help="stock movements: catalog table or Parquet path")
+    p.add_argument("--costs", help="cost revisions: catalog table or Parquet path")
+    p.add_argument("--counts", help="stock counts: catalog table or Parquet path")
+    p.add_argument("--column", action="append", default=[], metavar="SOURCE.NAME=STORED",
+                   help="a catalog table's own name for a column, such as counts.on_hand=qty")
     p.add_argument("--cost-ties", choices=COST_TIES, default="all",
                    help="revisions used on days priced by an earlier date")
     p.add_argument("--hold-last-day", action="store_true",
@@ -57,25 +71,23 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     return p.parse_args(argv)
 
 
-def main(argv: list[str] | None = None) -> int:
-    args = parse_args(sys.argv[1:] if argv is None else argv)
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the ledger that the arguments describe and write it to the target."""
     start, end = day_range(args.start, args.end)
-    spark = build_session("stockledger-ledger")
-    if args.tables:
-        tables = Tables.from_folder(spark, args.tables)
-    else:
-        tables = Tables.from_catalog(spark, args.items, args.movements, args.costs,
-                                     args.counts)
-    if args.counts:
-        read = read_files if is_path(args.counts) else read_catalog_table
-        tables.counts = read(spark, args.counts, "stock_counts", args.branch)
-    elif args.tables:
-        tables.counts = read_table(spark, args.tables, "stock_counts")
+    sources = {name: f"{args.tables.rstrip('/')}/{name}.parquet" for name in SOURCES.values()} if args.tables else {}
+    sources |= {name: getattr(args, source) for source, name in SOURCES.items() if getattr(args, source)}
+    tables = Tables.from_sources(spark, sources, args.branch, column_mapping(args.column))
     ledger = inventory_ledger(tables.items, tables.movements, tables.costs, tables.counts,
                               start, end, args.branch, args.cost_ties)
     if args.hold_last_day:
         ledger = ledger.where(F.col("stock_date") < F.lit(end))
     write_partitions(ledger, args.target)
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = parse_args(sys.argv[1:] if argv is None else argv)
+    day_range(args.start, args.end)  # before a session is started
+    run(build_session("stockledger-ledger"), args)
     return 0
 
 

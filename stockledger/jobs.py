@@ -66,7 +66,9 @@ def inventory_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _day_class(spark: SparkSession, folder: str, cls: str) -> DataFrame:
-    return inventory_days(spark, folder).where(F.col("day_class") == cls).select(*ledger.DAY_COLUMNS)
+    t = _t(spark, folder)
+    days = ledger.inventory_days(t.items, t.movements, t.costs, t.counts, S, E, B, classes=[cls])
+    return days.select(*ledger.DAY_COLUMNS)
 
 
 def days_moved_repriced(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,7 @@ from stockledger.operators.temporal import (
     latest_dates_before,
     latest_per_key,
     next_values,
-    previous_value,
 )
 
 __all__ = ["asof_join", "calendar", "connected_components", "day_grid", "latest_dates_before",
-           "latest_per_key", "next_values", "previous_value"]
+           "latest_per_key", "next_values"]

@@ -44,18 +44,6 @@ def day_grid(df: DataFrame, start: str | dt.date, end: str | dt.date,
     return df.withColumn(name, F.explode(F.sequence(F.lit(s), F.lit(e))))
 
 
-def previous_value(df: DataFrame, value: str, by: str | Sequence[str], order: Sequence[str],
-                   out: str, fallback_to_self: bool = True) -> DataFrame:
-    """Add the value of the preceding row of the same key.
-
-    Null keys form one group.  With ``fallback_to_self`` a missing or null
-    preceding value falls back to the row's own value.
-    """
-    w = Window.partitionBy(*_cols(by)).orderBy(*order)
-    prev = F.lag(value).over(w)
-    return df.withColumn(out, F.coalesce(prev, F.col(value)) if fallback_to_self else prev)
-
-
 def next_values(df: DataFrame, values: Sequence[str], by: str | Sequence[str],
                 order: Sequence[Column | str], prefix: str = "next_") -> DataFrame:
     """Add the values of the following row of the same key, null on the last row."""

@@ -37,6 +37,7 @@ are repeated by, so a group of copies never becomes one long array.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,8 +85,8 @@ def _cost_states(costs: DataFrame, s: dt.date, e: dt.date, parts: int) -> DataFr
     then hash-partitioned by barcode once, which the per-day aggregate, the
     pruning window and the join with the lines all reuse.
     """
-    revs = previous_cost(costs).where(F.col("barcode").isNotNull()
-                                      & (F.col("effective_date") <= F.lit(e)))
+    with_previous = costs if "prev_cost" in costs.columns else previous_cost(costs)
+    revs = with_previous.where(F.col("barcode").isNotNull() & (F.col("effective_date") <= F.lit(e)))
     # Identical revisions of one day collapse to one value with its multiplicity,
     # so a day's array holds distinct values however many copies there are.
     values = (revs.groupBy("barcode", F.col("effective_date").alias("date"), *_REV_VALUES)
@@ -100,6 +101,18 @@ def _cost_states(costs: DataFrame, s: dt.date, e: dt.date, parts: int) -> DataFr
             .drop("_next"))
 
 
+def open_counts(counts: DataFrame, day: dt.date) -> DataFrame:
+    """Counts from ``day`` on and, per branch and item, those of the last date before it.
+
+    Each task keeps just its own last date per item before anything is shuffled, so
+    a long history costs a scan but no shuffle.
+    """
+    latest = Window.partitionBy("branch", "item_id").orderBy(F.desc("stock_date"))
+    before = (counts.where(F.col("stock_date") < F.lit(day))
+              .withColumn("_age", F.rank().over(latest)).where(F.col("_age") == 1).drop("_age"))
+    return before.unionByName(counts.where(F.col("stock_date") >= F.lit(day)))
+
+
 #: Parts into which the rows of a branch are dealt when they meet the branch list.
 BRANCH_PARTS = 64
 
@@ -119,7 +132,8 @@ def _in_branches(rows: DataFrame, branches: DataFrame) -> DataFrame:
 def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
               start: str | dt.date, end: str | dt.date, branch: str | None = "1",
               cost_ties: str = "all", counted_lines_only: bool = True,
-              branches: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+              branches: DataFrame | None = None, partitions: int | None = None,
+              classes: Sequence[str] | None = None) -> DataFrame:
     """One row per line, branch and day, with its class and the arrays to expand.
 
     Columns: ``branch, item_id, barcode, k, day, cls, reason, net, stock, cost,
@@ -129,6 +143,9 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
     ``counted_lines_only`` skips lines with no count in the branch up to the
     last day, which can have no rows; reports of missing days turn it off.
 
+    ``classes`` keeps the cells of some classes only.  Without class D no quiet day
+    is generated at all.
+
     ``partitions`` is the number of item_id partitions of the events (default:
     the session's ``spark.sql.shuffle.partitions``).  It is fixed on purpose:
     the events are sparse but every partition expands them into dense day rows,
@@ -157,6 +174,7 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
         if branches is None:
             branches = movements.where(F.col("branch").isNotNull()).select("branch").distinct()
         scoped_counts = _in_branches(scoped_counts, branches)
+    scoped_counts = open_counts(scoped_counts.select("branch", "item_id", "stock_date", "on_hand"), s)
     # Copies of a count collapse map-side to one value with its multiplicity;
     # then the values are hash-partitioned by item_id, and every later step
     # keeps that partitioning.
@@ -188,10 +206,14 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
         branch_lines = pairs.join(by_item, "item_id").repartition(parts, "item_id")
     events_anchor = branch_lines.withColumn("date", F.lit(s))
 
-    states = _cost_states(costs, s, e, parts)
-    events_cost = (states.join(branch_lines, "barcode")
-                   .select("branch", "item_id", "barcode", "k", "date", "rev_latest", "rev_all")
-                   .repartition(parts, "item_id"))
+    # Cost states travel to their items once; only there they meet the branches.
+    item_costs = (_cost_states(costs, s, e, parts).join(by_item, "barcode")
+                  .select("item_id", "barcode", "k", "date", "rev_latest", "rev_all")
+                  .repartition(parts, "item_id"))
+    if branch is not None:
+        events_cost = item_costs.withColumn("branch", F.lit(branch))
+    else:
+        events_cost = item_costs.join(pairs.repartition(parts, "item_id"), "item_id")
     barcode_moved = (events_move.where(F.col("barcode").isNotNull())
                      .select("branch", "barcode", "date").distinct())
     events_bmoved = (barcode_moved.join(branch_lines, ["branch", "barcode"])
@@ -273,8 +295,13 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
     ).otherwise(F.array().cast(f"array<struct<day:date,cls:string,net:{NET},"
                                f"stock:array<struct<v:{UNITS},n:bigint>>,cost:array<{_REV}>,reason:string>>"))
 
-    cells = carried.select(*line, "k",
-                           F.explode(F.concat(F.array(today), quiet_days)).alias("c"))
+    if classes is not None and "D" not in classes:
+        carried = carried.where(cls.isin(*classes))
+        cells = carried.select(*line, "k", today.alias("c"))
+    else:
+        cells = carried.select(*line, "k", F.explode(F.concat(F.array(today), quiet_days)).alias("c"))
+        if classes is not None:
+            cells = cells.where(F.col("c.cls").isin(*classes))
     cells = cells.select(*line, "k", "c.day", "c.cls", "c.net", "c.stock", "c.cost",
                          F.when(F.col("c.cls").isNull() | F.col("c.reason").isNotNull(),
                                 F.col("c.reason")).alias("reason"))
@@ -315,13 +342,15 @@ def expand_cells(cells: DataFrame) -> DataFrame:
 
 def inventory_days(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
                    start: str | dt.date, end: str | dt.date, branch: str | None = "1",
-                   cost_ties: str = "all", branches: DataFrame | None = None) -> DataFrame:
+                   cost_ties: str = "all", branches: DataFrame | None = None,
+                   classes: Sequence[str] | None = None) -> DataFrame:
     """All day rows of the run before the holding gain, labelled with their class.
 
-    Columns: ``branch, day_class`` and the nine day columns.
+    Columns: ``branch, day_class`` and the nine day columns.  ``classes`` keeps some
+    of the classes only.
     """
     cells = day_cells(items, movements, costs, counts, start, end, branch, cost_ties,
-                      counted_lines_only=True, branches=branches)
+                      counted_lines_only=True, branches=branches, classes=classes)
     return expand_cells(cells)
 
 

@@ -77,19 +77,30 @@ def merge(rows: DataFrame, path: str, keys: Sequence[str], schema: T.StructType,
     ensure_checkpoint_dir(spark)
     names = schema.fieldNames()
     rows = rows.select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in names])
-    tagged, touched = _touched(rows, keys, buckets, bucket)
-    if not touched:
-        return
-    stored = _stored(spark, path, schema, touched)
-    candidates = stored.unionByName(tagged).drop(BUCKET)
-    resolved = (resolve(candidates).select(*names)
-                .withColumn(BUCKET, bucket_of(keys, buckets, bucket))
-                .checkpoint(eager=True))
+    if _exists(spark, path):
+        tagged, touched = _touched(rows, keys, buckets, bucket)
+        if not touched:
+            return
+        rows = _stored(spark, path, schema, touched).unionByName(tagged).drop(BUCKET)
+    resolved = resolve(rows).select(*names).withColumn(BUCKET, bucket_of(keys, buckets, bucket))
+    if _exists(spark, path):
+        resolved = resolved.checkpoint(eager=True)
     # Rebalancing splits the buckets that are too large for one task.
     (resolved.hint("rebalance", BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 
+def best_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], newest: bool = True) -> DataFrame:
+    """Per key, the greatest (``newest``) or smallest row by ``order``, then its other columns.
+
+    The comparison is an aggregate, so copies of a key meet before any shuffle.
+    """
+    values = [*order, *(c for c in rows.columns if c not in keys and c not in order)]
+    best = (F.max if newest else F.min)(F.struct(*values)).alias("_best")
+    return (rows.groupBy(*keys).agg(best)
+            .select(*keys, *[F.col("_best." + c).alias(c) for c in values]))
+
+
 def upsert(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
            schema: T.StructType, newest: bool = True, buckets: int = 64,
            bucket: Column | None = None) -> None:
@@ -98,14 +109,8 @@ def upsert(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]
     Rows compare by the tuple of ``order`` columns, then the other columns, so
     the choice is the same on every run.
     """
-    names = schema.fieldNames()
-    rest = [c for c in names if c not in keys and c not in order]
-
     def pick(candidates: DataFrame) -> DataFrame:
-        best = F.struct(*order, *rest)
-        chosen = (F.max(best) if newest else F.min(best)).alias("_best")
-        return (candidates.groupBy(*keys).agg(chosen)
-                .select(*keys, *[F.col("_best." + c).alias(c) for c in [*order, *rest]]))
+        return best_rows(candidates, keys, order, newest)
 
     merge(rows, path, keys, schema, pick, buckets, bucket)
 

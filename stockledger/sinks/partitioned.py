@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LEDGER_SCHEMA = T.StructType([
@@ -87,6 +88,10 @@ def write_partitions(df: DataFrame, target: str, partition_by: Sequence[str] = L
     """
     spark = df.sparkSession
     parts = list(partition_by)
+    if not is_path(target):
+        # A catalog table would give an empty partition value back as null.
+        df = df.withColumns({c: F.when(F.col(c) == "", F.raise_error(F.lit(f"{c} is empty text")).cast("string"))
+                             .otherwise(F.col(c)) for c in parts if isinstance(schema[c].dataType, T.StringType)})
     if is_path(target):
         existing = _folder_partition_columns(spark, target)
         if existing is not None and existing != parts:
@@ -114,9 +119,37 @@ def write_partitions(df: DataFrame, target: str, partition_by: Sequence[str] = L
         balanced.write.format("parquet").partitionBy(*parts).saveAsTable(target)
 
 
+def clear_partitions(spark: SparkSession, target: str, partitions: Sequence[tuple],
+                     partition_by: Sequence[str] = LEDGER_PARTITIONS,
+                     schema: T.StructType = LEDGER_SCHEMA) -> None:
+    """Replace whole partitions, each given by its values, by no rows.
+
+    Overwriting by rows leaves a partition alone that has none, so this is how a
+    day loses its last row.
+    """
+    own = [f for f in schema.fields if f.name not in partition_by]
+    for values in partitions:
+        if is_path(target):
+            path_of = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+            levels = [path_of.getPartitionPathString(c, str(v)) for c, v in zip(partition_by, values)]
+            (spark.createDataFrame([], T.StructType(own)).coalesce(1).write.mode("overwrite")
+             .parquet("/".join([target.rstrip("/"), *levels])))
+        else:
+            escaped = [str(v).replace("\\", "\\\\").replace("'", "\\'") for v in values]
+            which = ", ".join(f"{c} = '{v}'" for c, v in zip(partition_by, escaped))
+            columns = [c.name for c in spark.catalog.listColumns(target) if not c.isPartition]
+            nothing = ", ".join(f"CAST(NULL AS {schema[c].dataType.simpleString()})" for c in columns)
+            spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({which}) SELECT {nothing} WHERE false")
+
+
 def read_partitions(spark: SparkSession, target: str,
                     schema: T.StructType = LEDGER_SCHEMA) -> DataFrame:
     """Read a target back with its declared types, partition columns included."""
     if is_path(target):
-        return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+        # Folder names hold neither null nor empty text; partition text is never null.
+        parts = _folder_partition_columns(spark, target) or []
+        rows = spark.read.schema(schema).parquet(target)
+        return rows.select(*[F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
+                             if f.name in parts and isinstance(f.dataType, T.StringType) else f.name
+                             for f in schema.fields])
     return spark.table(target).select(*schema.fieldNames())

@@ -6,12 +6,15 @@ with a drifted type fails loudly instead of changing results.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockledger.sinks.partitioned import is_path
+
 ITEM_MASTER = T.StructType([
     T.StructField("item_id", T.LongType()),
     T.StructField("barcode", T.StringType()),
@@ -89,44 +92,82 @@ def read_files(spark: SparkSession, path: str, name: str, branch: str | None = N
     return spark.read.schema(schema).parquet(path)
 
 
-def read_catalog_table(spark: SparkSession, table: str, name: str,
-                       branch: str | None = None) -> DataFrame:
-    """Read a catalog table and project it onto the declared schema of ``name``.
+def read_catalog_table(spark: SparkSession, table: str, name: str, branch: str | None = None,
+                       columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a catalog table as the declared table ``name``.
 
-    A table without ``branch`` holds the rows of the branch given.
+    ``columns`` maps declared column names to the stored ones where they differ.
+    A missing table or column is an error, raised before any row is read.  Only
+    ``branch`` may be missing, when the table holds the rows of one branch and its
+    name is given.
     """
+    columns, schema = dict(columns or {}), SCHEMAS[name]
+    unknown = columns.keys() - set(schema.fieldNames())
+    if unknown:
+        raise ValueError(f"{name} has no column {', '.join(sorted(unknown))} to map to")
+    if not spark.catalog.tableExists(table):
+        raise ValueError(f"there is no table {table}")
     df = spark.table(table)
-    if branch is not None and "branch" not in df.columns:
-        df = df.withColumn("branch", F.lit(branch))
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+    stored = {column.lower() for column in df.columns}
+    wanted = {f.name: columns.get(f.name, f.name) for f in schema.fields}
+    missing = [column for column in wanted.values() if column.lower() not in stored]
+    own_branch = missing == ["branch"] and "branch" not in columns
+    if own_branch and branch is None:
+        raise ValueError(f"{table} has no column branch, so it only serves a run of one branch")
+    if missing and not own_branch:
+        raise ValueError(f"{table} has no column {', '.join(missing)}")
+    return df.select([(F.lit(branch) if own_branch and f.name == "branch" else F.col(f"`{wanted[f.name]}`"))
+                      .cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-@dataclass
 class Tables:
-    """The four ledger inputs plus the raw supplier cost feed."""
+    """The four ledger inputs and the raw supplier cost feed, each read when first used."""
+
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return self._read("item_master")
+
+    @cached_property
+    def movements(self) -> DataFrame:
+        return self._read("stock_movements")
+
+    @cached_property
+    def costs(self) -> DataFrame:
+        return self._read("cost_revisions")
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        return self._read("stock_counts")
 
-    items: DataFrame
-    movements: DataFrame
-    costs: DataFrame
-    counts: DataFrame
-    feed_lines: DataFrame | None = None
+    @cached_property
+    def feed_lines(self) -> DataFrame:
+        return self._read("cost_feed_lines")
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Tables":
-        return cls(
-            items=read_table(spark, folder, "item_master"),
-            movements=read_table(spark, folder, "stock_movements"),
-            costs=read_table(spark, folder, "cost_revisions"),
-            counts=read_table(spark, folder, "stock_counts"),
-            feed_lines=read_table(spark, folder, "cost_feed_lines"),
-        )
+        return cls(lambda name: read_table(spark, folder, name))
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, items: str, movements: str, costs: str,
-                     counts: str) -> "Tables":
-        return cls(
-            items=read_catalog_table(spark, items, "item_master"),
-            movements=read_catalog_table(spark, movements, "stock_movements"),
-            costs=read_catalog_table(spark, costs, "cost_revisions"),
-            counts=read_catalog_table(spark, counts, "stock_counts"),
-        )
+    def from_sources(cls, spark: SparkSession, sources: Mapping[str, str], branch: str | None = None,
+                     columns: Mapping[str, Mapping[str, str]] | None = None) -> "Tables":
+        """Tables that stand in different places.
+
+        ``sources`` has a path or catalog table by declared table name, ``columns``
+        the column mappings of catalog tables.  Counts without a column ``branch``
+        are those of ``branch``.
+        """
+        def read(name: str) -> DataFrame:
+            if name not in sources:
+                raise ValueError(f"no source is given for {name}")
+            own = branch if name == "stock_counts" else None
+            mapping = (columns or {}).get(name)
+            if not is_path(sources[name]):
+                return read_catalog_table(spark, sources[name], name, own, mapping)
+            if mapping:
+                raise ValueError(f"columns of files are not mapped, but {name} is read from {sources[name]}")
+            return read_files(spark, sources[name], name, own)
+
+        return cls(read)

@@ -90,3 +90,66 @@ def test_files_without_a_declared_column_are_refused(spark, data_dir, tmp_path):
     spark.read.parquet(f"{data_dir}/sf0.001/item_master.parquet").drop("barcode").write.parquet(path)
     with pytest.raises(ValueError, match="barcode"):
         read_files(spark, path, "item_master")
+
+
+#: Stored column names of the catalog tables below, where they are not the declared ones.
+OWN_NAMES = {"items": {"item_id": "article", "barcode": "ean"}, "movements": {"branch": "shop", "quantity": "qty"},
+             "costs": {"cost": "price"}, "counts": {"on_hand": "pieces"}}
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, data_dir):
+    """Catalog tables with names of their own, and the counts of branch 1 without a branch column."""
+    t = jobs._t(spark, f"{data_dir}/sf0.001")
+    tables = {"items": t.items, "movements": t.movements, "costs": t.costs,
+              "counts": t.counts.where("branch = '1'").drop("branch")}
+    for source, table in tables.items():
+        table.withColumnsRenamed(OWN_NAMES[source]).write.saveAsTable(f"own_{source}")
+    yield [part for source in tables for part in (f"--{source}", f"own_{source}")]
+    for source in tables:
+        spark.sql(f"DROP TABLE own_{source}")
+
+
+DAYS = ["--start", "2024-02-01", "--end", "2024-02-05"]
+MAPPING = [part for source, names in OWN_NAMES.items() for declared, stored in names.items()
+           for part in ("--column", f"{source}.{declared}={stored}")]
+
+
+def _ledger(spark, target):
+    return collections.Counter(tuple(r) for r in read_partitions(spark, target).collect())
+
+
+def test_catalog_tables_with_other_names(spark, data_dir, tmp_path, warehouse):
+    folder, paths = f"{data_dir}/sf0.001", [str(tmp_path / name) for name in "abc"]
+    main(["--branch", "1", *DAYS, "--target", paths[0], "--tables", folder])
+    main(["--branch", "1", *DAYS, "--target", paths[1], *warehouse, *MAPPING])
+    # Counts from a file beside catalog tables.
+    main(["--branch", "1", *DAYS, "--target", paths[2], *warehouse[:6], *MAPPING[:-2],
+          "--counts", f"{folder}/stock_counts.parquet"])
+    found = [_ledger(spark, path) for path in paths]
+    assert found[0] == found[1] == found[2] and sum(found[0].values()) > 0
+
+
+@pytest.mark.parametrize("arguments,message", [
+    (["--branch", "1", *MAPPING[2:]], "own_items has no column item_id"),
+    (["--branch", "1", *MAPPING, "--column", "counts.branch=shop"], "own_counts has no column shop"),
+    (["--branch", "1", *MAPPING, "--column", "items.colour=c"], "no column colour"),
+    (["--branch", "1", *MAPPING, "--column", "shelves.a=b"], "is not of the form"),
+    (["--branch", "1", *MAPPING, "--costs", "no_such_table"], "no table no_such_table"),
+    (MAPPING, "a run of one branch"),
+])
+def test_wrong_tables_fail_before_any_write(tmp_path, warehouse, arguments, message):
+    target = str(tmp_path / "ledger")
+    with pytest.raises(ValueError, match=message):
+        main([*DAYS, "--target", target, *warehouse, *arguments])
+    assert not os.path.exists(target)
+
+
+def test_the_folder_needs_the_tables_of_the_run_only(spark, data_dir, tmp_path):
+    folder, target = tmp_path / "tables", str(tmp_path / "ledger")
+    folder.mkdir()
+    for name in ("item_master", "stock_movements", "cost_revisions"):
+        os.symlink(f"{data_dir}/sf0.001/{name}.parquet", folder / f"{name}.parquet")
+    main(["--branch", "1", *DAYS, "--target", target, "--tables", str(folder),
+          "--counts", f"{data_dir}/sf0.001/stock_counts.parquet"])
+    assert _ledger(spark, target)

@@ -3,6 +3,8 @@
 import pytest
 
 from stockledger import jobs
+from stockledger.sinks.keyed import best_rows
+from stockledger.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -31,16 +33,36 @@ def test_windows_are_keyed(spark, data_dir):
             assert "windowspecdefinition(ORDER" not in line.replace(" ", "")
 
 
-@pytest.mark.parametrize("name", ["running_net_movement", "rolling_outflow_7d", "movement_dedup",
+def _combines_before_the_first_shuffle(df) -> bool:
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "stock_movements" in line)
+    nearest_exchange = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
+    return "partial_" in "\n".join(lines[nearest_exchange:scan])
+
+
+@pytest.mark.parametrize("name", ["running_net_movement", "rolling_outflow_7d",
                                   "branch_daily_movement_summary", "heavy_moving_items",
                                   "stock_count_reconciliation"])
 def test_movements_combine_before_the_first_shuffle(spark, data_dir, name):
     """Raw movement rows are aggregated map-side, so a hot key never reaches one task whole."""
-    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    assert _combines_before_the_first_shuffle(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+
+
+def test_upserts_combine_before_the_first_shuffle(spark, data_dir):
+    rows = read_table(spark, f"{data_dir}/sf0.001", "stock_movements")
+    assert _combines_before_the_first_shuffle(best_rows(rows, ["movement_id"], ["loaded_at"]))
+
+
+def test_days_with_events_need_no_idle_days(spark, data_dir):
+    """Only idle days are generated between events, so the other classes have no generator of days."""
+    plans = [getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+             for name in ("days_moved_repriced", "days_moved_only", "days_repriced_only", "days_idle")]
+    assert ["sequence(" in plan for plan in plans] == [False, False, False, True]
+
+
+def test_only_the_last_earlier_counts_are_shuffled(spark, data_dir):
+    """Each task keeps its last count date per item before the history of counts moves."""
+    df = jobs.inventory_ledger(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    scan = next(i for i, line in enumerate(plan.splitlines())
-                if "FileScan parquet" in line and "stock_movements" in line)
-    above_scan = plan.splitlines()[:scan]
-    nearest_exchange = max(i for i, line in enumerate(above_scan) if "Exchange" in line)
-    between = "\n".join(above_scan[nearest_exchange:])
-    assert "partial_" in between
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "rank(stock_date" in line]
+    assert any(line.rstrip().endswith("Partial") for line in limits)

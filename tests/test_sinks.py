@@ -41,6 +41,14 @@ def test_branch_text_survives_a_path(spark, tmp_path):
     assert {r["branch"] for r in read_partitions(spark, target).collect()} == {"01"}
 
 
+def test_empty_branch_text_stays_text(spark, tmp_path):
+    target = str(tmp_path / "ledger")
+    write_partitions(ledger_rows(spark, "", [1]), target)
+    assert {r["branch"] for r in read_partitions(spark, target).collect()} == {""}
+    with pytest.raises(Exception, match="branch is empty text"):  # a catalog table would return null
+        write_partitions(ledger_rows(spark, "", [1]), f"ledger_{uuid.uuid4().hex[:8]}")
+
+
 def test_columns_are_matched_by_name(spark, tmp_path):
     target = str(tmp_path / "ledger")
     df = ledger_rows(spark, "1", [1])

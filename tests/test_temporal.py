@@ -58,14 +58,10 @@ def test_calendar_and_grid(spark):
     assert day_grid(items, "2024-02-01", "2024-02-29").count() == 3 * 29
 
 
-def test_previous_and_next_values(spark):
-    from stockledger.operators.temporal import next_values, previous_value
+def test_next_values(spark):
+    from stockledger.operators.temporal import next_values
     df = spark.createDataFrame([("a", 1, 10), ("a", 2, None), ("a", 3, 30), ("b", 1, 5),
                                 (None, 1, 7), (None, 2, 8)], "k string, t int, v int")
-    prev = {(r["k"], r["t"]): r["p"] for r in
-            previous_value(df, "v", "k", ["t"], "p").collect()}
-    assert prev == {("a", 1): 10, ("a", 2): 10, ("a", 3): 30, ("b", 1): 5,
-                    (None, 1): 7, (None, 2): 7}
     nxt = {(r["k"], r["t"]): r["next_v"] for r in next_values(df, ["v"], "k", ["t"]).collect()}
     assert nxt == {("a", 1): None, ("a", 2): 30, ("a", 3): None, ("b", 1): None,
                    (None, 1): 8, (None, 2): None}
