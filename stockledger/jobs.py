@@ -16,12 +16,13 @@ below the session's shared checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.plans import blocks, cost_reports, ledger, ledger_reports
-from stockledger.plans import master_reports, movement_reports, stock_flow, stock_reports
+from stockledger.plans import master_reports, movement_reports, opening_state, stock_flow, stock_reports
 from stockledger.plans.blocks import DEFAULT_BRANCH as B
 from stockledger.plans.blocks import DEFAULT_END as E
 from stockledger.plans.blocks import DEFAULT_START as S
@@ -161,6 +162,22 @@ def ledger_range_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return read_partitions(spark, target)
 
 
+def ledger_opening_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the first half of 2024 month by month from stored states; return what each month opened with."""
+    t = _t(spark, folder)
+    states, target = scratch_path(spark, "ledger-states"), scratch_path(spark, "ledger-from-states")
+    branches = t.movements.where(F.col("branch").isNotNull()).select("branch").distinct()
+    months = [(max(first, end.replace(day=1)), end) for first, end in monthly_runs(*HALF_YEAR)]
+    opening_state.state_before(t.costs, t.counts, months[0][0]).write(f"{states}/{months[0][0]}")
+    positions = []
+    for start, end in months:
+        opening_state.write_run(t.items, t.movements, t.costs, t.counts, states, target, start, end, branches)
+        opening = opening_state.OpeningState.read(spark, f"{states}/{start}")
+        positions.append(opening_state.opening_positions(t.items, opening, branches)
+                         .select(F.lit(start).alias("month"), "*"))
+    return reduce(DataFrame.unionByName, positions)
+
+
 # --- building blocks -------------------------------------------------------------------------
 
 def eligible_items(spark: SparkSession, folder: str) -> DataFrame:
