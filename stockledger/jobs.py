@@ -21,8 +21,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.plans import blocks, cost_reports, ledger, ledger_reports
-from stockledger.plans import master_reports, movement_reports, opening_state, stock_flow, stock_reports
+from stockledger.plans import barcode_repair, blocks, cost_reports, count_checks, known_prices, ledger
+from stockledger.plans import ledger_periods as periods
+from stockledger.plans import ledger_reports
+from stockledger.plans import master_reports, movement_reports, movement_summaries, opening_state
+from stockledger.plans import stock_flow, stock_reports
 from stockledger.plans.blocks import DEFAULT_BRANCH as B
 from stockledger.plans.blocks import DEFAULT_END as E
 from stockledger.plans.blocks import DEFAULT_START as S
@@ -162,6 +165,14 @@ def ledger_range_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return read_partitions(spark, target)
 
 
+def ledger_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the first half of 2024 of every branch as periods of equal days, and return them."""
+    t, path = _t(spark, folder), scratch_path(spark, "ledger-periods")
+    found = periods.ledger_periods(t.items, t.movements, t.costs, t.counts, *HALF_YEAR)
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def ledger_opening_state(spark: SparkSession, folder: str) -> DataFrame:
     """Write the first half of 2024 month by month from stored states; return what each month opened with."""
     t = _t(spark, folder)
@@ -388,6 +399,25 @@ def movement_load_windows(spark: SparkSession, folder: str) -> DataFrame:
     return movement_reports.movement_load_windows(_t(spark, folder).movements)
 
 
+def movement_period_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates for every month, quarter of three successive months, and the whole span of 18 months."""
+    table, span = scratch_path(spark, "day-summaries"), ("2024-01-01", "2025-06-30")
+    movement_summaries.summarise_days(_t(spark, folder).movements, table, *span)
+    months = movement_summaries.months(*span)
+    quarters = [(first[0], last[1]) for first, last in zip(months, months[2:])]
+    return movement_summaries.period_estimates(spark, table, [*months, *quarters, (months[0][0], months[-1][1])])
+
+
+def sales_at_known_price(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return known_prices.sales_at_known_price(t.items, t.movements, t.costs)
+
+
+def barcode_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return barcode_repair.barcode_repairs(t.items, t.movements, t.costs)
+
+
 # --- stock and master reports ----------------------------------------------------------------
 
 def current_stock_position(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,3 +509,13 @@ def fifo_stock_value(spark: SparkSession, folder: str) -> DataFrame:
 def department_cost_index(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return stock_flow.department_cost_index(t.items, t.costs, t.counts)
+
+
+def stock_turnover_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return stock_flow.stock_turnover_monthly(t.items, t.movements, t.costs, t.counts)
+
+
+def suspect_stock_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return count_checks.suspect_stock_counts(t.movements, t.counts)

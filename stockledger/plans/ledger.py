@@ -129,21 +129,22 @@ def _in_branches(rows: DataFrame, branches: DataFrame) -> DataFrame:
             .join(listed, ["branch", "_part"], "left_semi").drop("_part"))
 
 
-def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
+def day_spans(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
               start: str | dt.date, end: str | dt.date, branch: str | None = "1",
               cost_ties: str = "all", counted_lines_only: bool = True,
               branches: DataFrame | None = None, partitions: int | None = None,
               classes: Sequence[str] | None = None) -> DataFrame:
-    """One row per line, branch and day, with its class and the arrays to expand.
+    """One row per line, branch and stretch of equal days, with its class and the arrays to expand.
 
-    Columns: ``branch, item_id, barcode, k, day, cls, reason, net, stock, cost,
-    distinct_rows``.  ``cls`` is null for a day without rows and ``reason`` says
-    why.  ``branch=None`` runs every branch named in ``branches`` (or, by
-    default, every branch text of ``movements``) in the same job.
+    Columns: ``branch, item_id, barcode, k, day, until, cls, reason, net, stock,
+    cost, distinct_rows``.  A day with an event is a stretch of its own; the quiet
+    days up to the next event are one.  ``cls`` is null for days without rows and
+    ``reason`` says why.  ``branch=None`` runs every branch named in ``branches``
+    (or, by default, every branch text of ``movements``) in the same job.
     ``counted_lines_only`` skips lines with no count in the branch up to the
     last day, which can have no rows; reports of missing days turn it off.
 
-    ``classes`` keeps the cells of some classes only.  Without class D no quiet day
+    ``classes`` keeps the days of some classes only.  Without class D no quiet day
     is generated at all.
 
     ``partitions`` is the number of item_id partitions of the events (default:
@@ -279,44 +280,38 @@ def day_cells(items: DataFrame, movements: DataFrame, costs: DataFrame, counts:
                     .when(c_counts.isNull(), F.lit("no_count_earlier")))
     segment_end = F.least(F.coalesce(F.date_sub(F.col("next_date"), 1), F.lit(e)), F.lit(e))
 
-    today = F.struct(
-        F.col("date").alias("day"), cls.alias("cls"),
-        F.when(moved, F.col("net")).otherwise(F.lit(0)).cast(NET).alias("net"),
-        stock_today.alias("stock"), cost_today.cast(f"array<{_REV}>").alias("cost"),
-        reason_today.alias("reason"))
-    quiet_days = F.when(
-        segment_end > F.col("date"),
-        F.transform(F.sequence(F.date_add(F.col("date"), 1), segment_end),
-                    lambda d: F.struct(d.alias("day"), F.lit("D").alias("cls"),
-                                       F.lit(0).cast(NET).alias("net"),
-                                       c_counts.alias("stock"),
-                                       quiet_cost.cast(f"array<{_REV}>").alias("cost"),
-                                       quiet_reason.alias("reason")))
-    ).otherwise(F.array().cast(f"array<struct<day:date,cls:string,net:{NET},"
-                               f"stock:array<struct<v:{UNITS},n:bigint>>,cost:array<{_REV}>,reason:string>>"))
+    stock_type, cost_type = f"array<struct<v:{UNITS},n:bigint>>", f"array<{_REV}>"
 
+    def stretch(first: Column, last: Column, which: Column, net: Column, stock: Column, cost: Column,
+                why: Column) -> Column:
+        return F.struct(first.alias("day"), last.alias("until"), which.alias("cls"), net.cast(NET).alias("net"),
+                        stock.cast(stock_type).alias("stock"), cost.cast(cost_type).alias("cost"),
+                        why.alias("reason"))
+
+    today = stretch(F.col("date"), F.col("date"), cls, F.when(moved, F.col("net")).otherwise(F.lit(0)),
+                    stock_today, cost_today, reason_today)
     if classes is not None and "D" not in classes:
-        carried = carried.where(cls.isin(*classes))
-        cells = carried.select(*line, "k", today.alias("c"))
-    else:
-        cells = carried.select(*line, "k", F.explode(F.concat(F.array(today), quiet_days)).alias("c"))
-        if classes is not None:
-            cells = cells.where(F.col("c.cls").isin(*classes))
-    cells = cells.select(*line, "k", "c.day", "c.cls", "c.net", "c.stock", "c.cost",
-                         F.when(F.col("c.cls").isNull() | F.col("c.reason").isNotNull(),
-                                F.col("c.reason")).alias("reason"))
+        return (carried.where(cls.isin(*classes)).select(*line, "k", today.alias("c")).select(*line, "k", "c.*")
+                .withColumn("distinct_rows", F.lit(True)))
+    quiet = stretch(F.date_add("date", 1), segment_end, F.lit("D"), F.lit(0), c_counts, quiet_cost, quiet_reason)
+    stretches = F.when(segment_end > F.col("date"), F.array(today, quiet)).otherwise(F.array(today))
+    cells = carried.select(*line, "k", F.explode(stretches).alias("c")).select(*line, "k", "c.*")
+    if classes is not None:
+        cells = cells.where(F.col("cls").isin(*classes))
     return cells.withColumn("distinct_rows", F.col("cls") != F.lit("D"))
 
 
-def expand_cells(cells: DataFrame) -> DataFrame:
-    """Turn day cells into day rows: every count value with every revision value.
+def day_cells(*tables: DataFrame, **run) -> DataFrame:
+    """The stretches of :func:`day_spans`, which takes the same arguments, one row per ``day``."""
+    spans = day_spans(*tables, **run)
+    if "D" not in (run.get("classes") or "D"):
+        return spans.drop("until")
+    return spans.withColumn("day", F.explode(F.sequence("day", "until"))).drop("until")
 
-    Count values and revision values are distinct within a cell, so their
-    pairs are distinct rows, which is what classes A, B and C keep.  Class D
-    keeps repeats: each pair is repeated by the multiplicities of its count and
-    revision and by the number ``k`` of identical item rows.
-    """
-    product = F.flatten(F.transform(
+
+def cell_values() -> Column:
+    """Each count value of a cell with each revision value: ``row``, and how often it occurs per item row."""
+    return F.flatten(F.transform(
         F.col("stock"),
         lambda u: F.transform(F.col("cost"), lambda c: F.struct(
             F.struct(u["v"].alias("units"), c["cost"].alias("unit_cost"),
@@ -324,6 +319,17 @@ def expand_cells(cells: DataFrame) -> DataFrame:
                      c["wholesale_price"].alias("wholesale_price"),
                      c["retail_price"].alias("retail_price")).alias("row"),
             (u["n"] * c["n"]).alias("n")))))
+
+
+def expand_cells(cells: DataFrame) -> DataFrame:
+    """Turn day cells into day rows: every count value with every revision value.
+
+    Count values and revision values are distinct within a cell, so their
+    pairs are distinct rows, which is what classes A, B and C keep.  Class D
+    keeps repeats: each pair is repeated by the multiplicities of its count and
+    revision and by the number ``k`` of identical item rows.
+    """
+    product = cell_values()
     rows = F.when(F.col("distinct_rows"), F.transform(product, lambda x: x["row"])).otherwise(
         F.flatten(F.transform(product, lambda x: F.array_repeat(
             x["row"], (x["n"] * F.col("k")).cast("int")))))
@@ -349,8 +355,8 @@ def inventory_days(items: DataFrame, movements: DataFrame, costs: DataFrame, cou
     Columns: ``branch, day_class`` and the nine day columns.  ``classes`` keeps some
     of the classes only.
     """
-    cells = day_cells(items, movements, costs, counts, start, end, branch, cost_ties,
-                      counted_lines_only=True, branches=branches, classes=classes)
+    cells = day_cells(items, movements, costs, counts, start=start, end=end, branch=branch,
+                      cost_ties=cost_ties, branches=branches, classes=classes)
     return expand_cells(cells)
 
 
@@ -385,7 +391,7 @@ def inventory_ledger(items: DataFrame, movements: DataFrame, costs: DataFrame,
 def missing_days(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
                  start: str | dt.date, end: str | dt.date, branch: str = "1") -> DataFrame:
     """Grid cells of a run that get no ledger row, with the first reason that applies."""
-    cells = day_cells(items, movements, costs, counts, start, end, branch, "all",
+    cells = day_cells(items, movements, costs, counts, start=start, end=end, branch=branch,
                       counted_lines_only=False)
     missing = cells.where(F.col("reason").isNotNull() | F.col("cls").isNull())
     return missing.select("item_id", "barcode", F.col("day").alias("stock_date"),

@@ -176,6 +176,53 @@ def outflow_margin_monthly(items: DataFrame, movements: DataFrame, costs: DataFr
     return sums
 
 
+def _by_month(periods: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Periods ``first`` to ``last`` cut to the range and then at the ends of months."""
+    first, last = F.greatest("first", F.lit(start)), F.least(F.coalesce("last", F.lit(end)), F.lit(end))
+    months = F.sequence(F.trunc("first", "month"), F.col("last"), F.expr("interval 1 month"))
+    return (periods.withColumns({"first": first, "last": last}).where("first <= last")
+            .withColumn("month", F.explode(months))
+            .withColumns({"first": F.greatest("first", "month"), "last": F.least("last", F.last_day("month"))}))
+
+
+def stock_turnover_monthly(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
+                           start: str | dt.date = "2024-01-01", end: str | dt.date = "2025-06-30") -> DataFrame:
+    """Average stock value and turnover per branch, department and month.
+
+    A count holds until the item's next one and a cost until the barcode's next
+    revision.  Both kinds of period are cut at the ends of months, so those that
+    overlap meet in a join on barcode and month, and no day is written out.
+    """
+    s, e = day_range(start, end)
+
+    def until_next(rows: DataFrame, *keys: str) -> DataFrame:
+        following = F.lead("first").over(Window.partitionBy(*keys).orderBy("first"))
+        return rows.withColumn("last", F.date_sub(following, 1))
+
+    stock = until_next(counts.where(F.col("on_hand").isNotNull())
+                       .groupBy(*KEY, F.col("stock_date").alias("first")).agg(F.max("on_hand").alias("units")), *KEY)
+    prices = until_next(costs.where(F.col("barcode").isNotNull())
+                        .groupBy("barcode", F.col("effective_date").alias("first"))
+                        .agg(F.max_by("cost", "cost_id").alias("cost")), "barcode").where(F.col("cost").isNotNull())
+    lines = (eligible_items(items).where(F.col("barcode").isNotNull())
+             .select("item_id", "barcode", "department_id").distinct())
+    held = _by_month(stock, s, e).join(lines, "item_id")
+    priced = _by_month(prices, s, e).withColumnsRenamed({"first": "_from", "last": "_to"})
+    days = F.date_diff(F.least("last", "_to"), F.greatest("first", "_from")) + 1
+    group = ["branch", "department_id", "month"]
+    value = (F.col("units") * days).cast(FACTOR) * F.col("cost")
+    values = (held.join(priced, ["barcode", "month"]).where(days > 0)
+              .groupBy(*group).agg(F.sum(value).cast(VALUE).alias("value_days")))
+    sold = outflow_margin_monthly(items, movements, costs).select(*(F.col(c).alias(f"_{c}") for c in group), "cost_value")
+    same = [values[c].eqNullSafe(sold[f"_{c}"]) for c in group]
+    average = F.col("value_days").cast("double") / F.dayofmonth(F.last_day("month"))
+    return (values.join(sold, same, "left")
+            .select(*group, "value_days", average.alias("average_value"),
+                    _or_zero(F.col("cost_value"), VALUE).alias("cost_value"))
+            .withColumn("turnover", F.when(F.col("average_value") > 0,
+                                           F.col("cost_value").cast("double") / F.col("average_value"))))
+
+
 def fifo_stock_value(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
                      day: str | dt.date = "2025-06-30") -> DataFrame:
     """Stock on hand valued first in, first out, beside its replacement cost.
