@@ -16,13 +16,13 @@ at the RocksDB provider so state is kept off-heap and spills to disk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stockledger.functions.quantities import signed_quantity
-from stockledger.sinks.keyed import append_new_keys, upsert
+from stockledger.sinks.keyed import append_new_keys, read_keyed, upsert
 from stockledger.sources.tables import STOCK_MOVEMENTS
 
 VERSION = "_batch"
@@ -54,6 +54,16 @@ LOAD_WINDOW_TABLE = T.StructType([
     T.StructField(VERSION, T.LongType()),
 ])
 
+COUNTED_DAYS_TABLE = T.StructType([
+    T.StructField("branch", T.StringType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("movement_date", T.DateType()),
+    T.StructField("movement_rows", T.LongType()),
+    T.StructField("first_loaded_at", T.TimestampNTZType()),
+    T.StructField("counted", T.BooleanType()),
+    T.StructField(VERSION, T.LongType()),
+])
+
 MOVEMENT_TABLE = STOCK_MOVEMENTS
 
 
@@ -119,7 +129,7 @@ def latest_cost_stream(costs: DataFrame, table: str, checkpoint: str,
 
 
 def movement_load_window_stream(movements: DataFrame, table: str, checkpoint: str,
-                                once: bool = True, late_days: int = 2) -> StreamingQuery:
+                                once: bool = True, late_days: int = 2, buckets: int = 8) -> StreamingQuery:
     """Rows loaded per branch and one-hour window of arrival time.
 
     Counts are kept per window in the state store and emitted in update mode;
@@ -137,8 +147,36 @@ def movement_load_window_stream(movements: DataFrame, table: str, checkpoint: st
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.withColumn(VERSION, F.lit(batch_id).cast("long")), table,
-               ["branch", "window_start"], [VERSION], LOAD_WINDOW_TABLE,
-               bucket=F.unix_date(F.to_date("window_start")))
+               ["branch", "window_start"], [VERSION], LOAD_WINDOW_TABLE, buckets=buckets)
 
     return _run(windows, sink, checkpoint, "update", once)
 
+
+def counted_days_stream(movements: DataFrame, counts: DataFrame, table: str, checkpoint: str,
+                        once: bool = True, buckets: int = 16) -> StreamingQuery:
+    """Keep per branch, item and day how many movements it has and whether its stock was counted.
+
+    Both streams feed one aggregate, so a day's movements and its count may arrive
+    in any order and any time apart, and no row is dropped as late.
+    """
+    key = ["branch", "item_id", "movement_date"]
+    moved = movements.select(*key, F.lit(1).cast("long").alias("rows"), "loaded_at", F.lit(False).alias("count"))
+    counted = counts.select("branch", "item_id", F.col("stock_date").alias("movement_date"),
+                            F.lit(0).cast("long").alias("rows"),
+                            F.lit(None).cast("timestamp_ntz").alias("loaded_at"), F.lit(True).alias("count"))
+    known = F.col("item_id").isNotNull() & F.col("movement_date").isNotNull()
+    totals = (moved.unionByName(counted).where(known).groupBy(*key)
+              .agg(F.sum("rows").alias("movement_rows"), F.min("loaded_at").alias("first_loaded_at"),
+                   F.max("count").alias("counted")))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch.withColumn(VERSION, F.lit(batch_id).cast("long")), table, key, [VERSION],
+               COUNTED_DAYS_TABLE, buckets=buckets)
+
+    return _run(totals, sink, checkpoint, "update", once)
+
+
+def uncounted_movements(spark: SparkSession, table: str) -> DataFrame:
+    """Moved days that still wait for a stock count, which the ledger leaves out."""
+    waiting = (F.col("movement_rows") > 0) & ~F.col("counted")
+    return read_keyed(spark, table, COUNTED_DAYS_TABLE).where(waiting).drop("counted", VERSION)

@@ -5,8 +5,9 @@ import decimal
 
 from pyspark.sql import functions as F
 
+import helpers
 from stockledger.sinks.keyed import read_keyed
-from stockledger.sources.tables import COST_REVISIONS, STOCK_MOVEMENTS
+from stockledger.sources.tables import COST_REVISIONS, STOCK_COUNTS, STOCK_MOVEMENTS
 from stockledger.streaming import feeds
 
 T0 = dt.datetime(2024, 3, 1, 8, 0)
@@ -139,3 +140,23 @@ def test_latest_cost_stream_resumes(spark, tmp_path):
     feeds.latest_cost_stream(_stream(spark, src, COST_REVISIONS), table, cp).awaitTermination()
     got = {r["barcode"]: r["cost_id"] for r in read_keyed(spark, table, feeds.LATEST_COST_TABLE).collect()}
     assert got == {"A": 1, "B": 3}
+
+
+def test_uncounted_movements_wait_for_their_count(spark, tmp_path):
+    """Made-up movements and counts in both orders, over several runs of the stream."""
+    table, cp = str(tmp_path / "days"), str(tmp_path / "cp")
+    moves, stock = str(tmp_path / "moves"), str(tmp_path / "stock")
+    arrivals = [
+        ("1,5,2024-01-01,1,1,1,2024-01-02 00:00:00\n2,6,2024-01-01,1,1,1,2024-01-03 00:00:00", "6,2024-01-02,3,1"),
+        ("2,6,2024-01-01,1,1,1,2024-01-01 00:00:00\n3,6,2024-01-02,1,1,1,2024-01-03 00:00:00", "5,2024-01-01,,1"),
+        ("4,,2024-01-02,1,1,1,2024-01-03 00:00:00\n5,5,2024-01-01,1,1,2,2024-01-03 00:00:00", "9,2024-01-01,1,1"),
+    ]
+    for moved, counted in arrivals:
+        header = "movement_id,item_id,movement_date,quantity,multiplier,branch,loaded_at\n"
+        helpers.movements(spark, header + moved).write.mode("append").parquet(moves)
+        helpers.counts(spark, "item_id,stock_date,on_hand,branch\n" + counted).write.mode("append").parquet(stock)
+        feeds.counted_days_stream(spark.readStream.schema(STOCK_MOVEMENTS).parquet(moves),
+                                  spark.readStream.schema(STOCK_COUNTS).parquet(stock), table, cp).awaitTermination()
+    got = {(r.branch, r.item_id, r.movement_date.day): (r.movement_rows, r.first_loaded_at.day)
+           for r in feeds.uncounted_movements(spark, table).collect()}
+    assert got == {("1", 6, 1): (2, 1), ("2", 5, 1): (1, 3)}
