@@ -1,22 +1,22 @@
 """Near duplicates by 64-bit SimHash fingerprints of word shingles.
 
-A fingerprint is eight bytes.  Two that differ in at most ``max_bits`` bits
-agree in at least ``8 - max_bits`` bytes at the same positions, so an inverted
-index over positional bytes finds every pair.  A list for a single byte would
-hold 1/256 of the corpus; the index therefore has one list for each choice of
-``8 - max_bits`` positions and their bytes.  Fingerprints enter it once however
-many documents share them, and a list can't hold more than 2^24 of them.  Small
-lists are compared pair by pair: equal bytes are tallied, pairs that reach the
-guaranteed number are verified by their differing bits.  Long lists are searched
-by flipping bits, in time proportional to their length, and return a spanning
-tree of their links, never all pairs.
+A fingerprint is eight bytes.  Two that differ in at most three bits agree in at
+least five bytes at the same positions.  An inverted index over positional bytes
+finds them: it has one list for each of 14 choices of four positions and the bytes
+there.  The choices are such that any five positions contain one of them, so a pair
+that is close enough always meets in a list.  There its equal bytes are tallied, and
+only pairs that reach the guaranteed number have their bits compared.
+
+Fingerprints enter the index once however many documents share them, and a list
+returns a spanning tree of its links, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,9 @@ from stockledger.llm.text_blocks import text_blocks
 from stockledger.operators.graph import connected_components
 from stockledger.session import ensure_checkpoint_dir
 
-SHORT_LIST = 8
+#: All sets of four of the eight positions whose numbers cancel out under exclusive or.  Whatever
+#: three positions are left out, exactly one of the sets avoids them.
+POSITIONS = [kept for kept in combinations(range(8), 4) if not reduce(xor, kept)]
 _SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -61,56 +63,51 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch],
             names=["doc_id", "fingerprint"])
 
 
-def _list_links(members: np.ndarray, free: list[int], present: np.ndarray,
-                flips: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Spanning links of a long list, whose members differ only in the ``free`` bytes."""
-    codes = np.zeros(members.size, dtype=np.int32)
-    for place, byte in enumerate(free):
-        codes |= members.view(np.uint8).reshape(-1, 8)[:, byte].astype(np.int32) << (8 * place)
-    order = np.argsort(codes)
-    codes, members = codes[order], members[order]
-    present[codes] = True
-    for root, code in zip(members, codes):
-        if not present[code]:
-            continue
-        present[code] = False
-        frontier = [np.array([code], dtype=np.int32)]
-        while frontier:
-            probes = (frontier.pop()[:, None] ^ flips).ravel()
-            found = np.unique(probes[present[probes]])
-            if found.size:
-                present[found] = False
-                yield np.full(found.size, root), members[np.searchsorted(codes, found)]
-                frontier += np.array_split(found, -(-found.size // 512))
+def _spanning_links(values: np.ndarray, ends: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what is close within each list; ``ends`` has the end of each value's list.
+
+    Values are compared with the next one in their list, then the one after, and so
+    on.  Pairs already connected are passed over, and so are lists in one piece.
+    """
+    root, found = np.arange(values.size), []
+    _, number = np.unique(ends, return_inverse=True)
+    pieces = np.bincount(number)
+    gap, left = 0, np.arange(values.size)
+    while True:
+        gap += 1
+        left = left[(left + gap < ends[left]) & (pieces[number[left]] > 1)]
+        if not left.size:
+            break
+        at = left[root[left] != root[left + gap]]
+        differing = values[at] ^ values[at + gap]
+        tally = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+        at, differing = (x[tally >= 8 - max_bits] for x in (at, differing))
+        at = at[np.bitwise_count(differing) <= max_bits]
+        for a in at.tolist():
+            x, y = a, a + gap
+            while root[x] != x:
+                x = root[x]
+            while root[y] != y:
+                y = root[y]
+            if x != y:
+                root[max(x, y)] = min(x, y)
+                pieces[number[a]] -= 1
+                found.append((a, a + gap))
+        while at.size and (root[root] != root).any():
+            root = root[root]
+    pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+    return values[pairs[:, 0]], values[pairs[:, 1]]
 
 
 def _index_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
-    """Links within each list of the index; rows arrive sorted by list."""
-    shared = 8 - max_bits
-    positions = list(combinations(range(8), shared))
-    present = np.zeros(1 << (8 * max_bits), dtype=bool)
-    flips = np.array([sum(1 << b for b in bits) for n in range(1, max_bits + 1)
-                      for bits in combinations(range(8 * max_bits), n)], dtype=np.int32)
+    """Links within each list of the index; rows arrive sorted by list and fingerprint."""
     held = [np.empty(0, dtype=np.int64)] * 3
 
     def links(choice: np.ndarray, key: np.ndarray, value: np.ndarray) -> Iterator[pa.RecordBatch]:
-        value = value.view(np.uint64)
         new = np.concatenate(([True], (choice[1:] != choice[:-1]) | (key[1:] != key[:-1])))
-        starts = np.flatnonzero(new)
-        sizes = np.diff(np.append(starts, value.size))
-        number = np.repeat(np.arange(starts.size), sizes)
-        short = np.repeat(sizes <= SHORT_LIST, sizes)
-        found = []
-        for gap in range(1, SHORT_LIST):
-            at = np.flatnonzero((number[gap:] == number[:-gap]) & short[gap:])
-            a, b = value[at], value[at + gap]
-            equal = ((a ^ b).view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
-            close = (equal >= shared) & (np.bitwise_count(a ^ b) <= max_bits)
-            found.append((a[close], b[close]))
-        for i in np.flatnonzero(sizes > SHORT_LIST):
-            free = [p for p in range(8) if p not in positions[choice[starts[i]]]]
-            found += _list_links(value[starts[i]:starts[i] + sizes[i]], free, present, flips)
-        a, b = (np.concatenate(side).view(np.int64) for side in zip(*found))
+        starts = np.append(np.flatnonzero(new), value.size)
+        ends = np.repeat(starts[1:], np.diff(starts))
+        a, b = (side.view(np.int64) for side in _spanning_links(value.view(np.uint64), ends, max_bits))
         if a.size:
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["src", "dst"])
 
@@ -145,12 +142,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
                           "doc_id long, fingerprint long").checkpoint(eager=True))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     masks = [int.from_bytes(bytes(255 * (p in kept) for p in range(8)), "little", signed=True)
-             for kept in combinations(range(8), 8 - max_bits)]
+             for kept in POSITIONS]
     index = distinct.select(
         F.posexplode(F.transform(F.array(*(F.lit(m).cast("long") for m in masks)),
                                  lambda m: m.bitwiseAND(F.col("fingerprint")))).alias("choice", "key"),
         "fingerprint")
-    links = (index.repartition("choice", "key").sortWithinPartitions("choice", "key")
+    links = (index.repartition("choice", "key").sortWithinPartitions("choice", "key", "fingerprint")
              .mapInArrow(partial(_index_links, max_bits=max_bits), "src long, dst long"))
     labels = connected_components(distinct.select(F.col("fingerprint").alias("id")), links)
     labelled = distinct.join(labels.withColumnRenamed("id", "fingerprint"), "fingerprint")

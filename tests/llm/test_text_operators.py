@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 import os
 import random
+import re
 import zlib
 from itertools import combinations
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from stockledger.llm import (encoding, licenses, packing, pieces, quality, row_keys, simhash,
                              substrings, token_trees)
@@ -58,21 +60,37 @@ def test_simhash_groups_match_all_pairs(docs, empty):
     assert simhash.simhash_groups(empty).count() == 0
 
 
-def test_long_index_lists_lose_no_link():
-    """Fingerprints that share five bytes, some linked only through others."""
+def test_fingerprints_equal_a_plain_count():
+    for text in _texts():
+        lowered = "".join(c.lower() if c.isascii() else c for c in text)
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", lowered) if w]
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text.encode()) == bits
+
+
+def test_any_five_positions_contain_a_list_of_the_index():
+    assert len(simhash.POSITIONS) == 14
+    for left_out in combinations(range(8), 3):
+        assert sum(not set(kept) & set(left_out) for kept in simhash.POSITIONS) == 1
+
+
+@pytest.mark.parametrize("max_bits", [0, 1, 3])
+def test_long_index_lists_lose_no_link(max_bits):
+    """Fingerprints of two lists, some linked only through others, as a spanning tree."""
     rnd = np.random.default_rng(5)
     members = np.unique(rnd.integers(0, 1 << 24, 3000).astype(np.uint64) & np.uint64(0x3F3F3F))
-    flips = np.array([sum(1 << b for b in bits) for n in (1, 2, 3)
-                      for bits in combinations(range(24), n)], dtype=np.int32)
-    present = np.zeros(1 << 24, dtype=bool)
+    values, ends = np.concatenate([members, members[:9]]), np.full(members.size + 9, members.size)
+    ends[members.size:] += 9
+    a, b = simhash._spanning_links(values, ends, max_bits)
     links = np.eye(len(members), dtype=bool)
-    place = {int(m): i for i, m in enumerate(members)}
-    for a, b in simhash._list_links(members, [0, 1, 2], present, flips):
-        for x, y in zip(a.tolist(), b.tolist()):
-            links[place[x], place[y]] = links[place[y], place[x]] = True
-    close = np.bitwise_count(members[:, None] ^ members) <= 3
+    at = np.searchsorted(members, a), np.searchsorted(members, b)
+    links[at] = links[at[::-1]] = True
+    close = np.bitwise_count(members[:, None] ^ members) <= max_bits
     assert _components(links) == _components(close)
-    assert not present.any()
+    parts = len(set(_components(close))) + len(set(_components(close[:9, :9])))
+    assert len(a) == len(values) - parts
 
 
 @pytest.mark.parametrize("bucket_bytes", [1 << 20, 500])
