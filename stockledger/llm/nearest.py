@@ -51,9 +51,10 @@ def _tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
                 most = (row + error) * v_scale[part] * q_scale[i]
                 heap = best[i]
                 floor = heap[0][0] if len(heap) == k else -np.inf
-                if row.size > k + 1:  # one of them may be the query itself
+                if row.size > k:
                     least = (row - error) * v_scale[part] * q_scale[i]
-                    floor = max(floor, np.partition(least, -k - 1)[-k - 1])
+                    least[v_ids[part] == q_ids[i]] = -np.inf  # the query's own rows don't count
+                    floor = max(floor, np.partition(least, -k)[-k])
                 near = np.flatnonzero(most >= floor) + a
                 near = near[v_ids[near] != q_ids[i]]
                 scores = (v[near] * q[i]).sum(axis=1)
@@ -76,7 +77,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20,
     Both have ``vec_id`` and ``embedding``.  A query never finds rows with its own
     id; equal scores rank the smaller id first.  Vectors that are null, zero or
     hold null or non-finite components take no part, and only vectors of equal
-    length are compared.  Returns ``query_id, rank`` (from 1)``, vec_id, score``.
+    length are compared.  A repeated query is one query; where queries share an id
+    but not their vector, the one with the smallest vector stands for it.  Repeated
+    rows of ``vectors`` are neighbours of their own.  Returns ``query_id, rank`` (from 1)``, vec_id, score``.
     """
     def usable(rows: DataFrame) -> DataFrame:
         return (rows.where(is_comparable(F.col("embedding")) & F.col("vec_id").isNotNull())
@@ -85,7 +88,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20,
     def blocks(rows: DataFrame) -> int:
         return rows.count() // block_rows + 1
 
-    vectors, queries = usable(vectors), usable(queries).withColumnRenamed("vec_id", "query_id")
+    vectors = usable(vectors)
+    queries = (usable(queries).groupBy(F.col("vec_id").alias("query_id"))
+               .agg(F.min("vector").alias("vector")).withColumn("width", F.size("vector")))
     down, across = blocks(queries), blocks(vectors)
 
     def placed(rows: DataFrame, key: str, own: str, count: int, other: str, others: int) -> DataFrame:

@@ -161,12 +161,14 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset``, gapless from 0.
 
     ``pieces`` has a column ``length`` from 1 to ``capacity``; its other columns
-    are kept.  Equal lengths are interchangeable, so which of them go together is
-    left to the order in which Spark holds the rows.
+    are kept, but for earlier places under the same names.  Equal lengths are
+    interchangeable: they take their places in the order in which the rows were
+    first written, which a repeated task finds again.
     """
-    spark = pieces.sparkSession
+    spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     ensure_checkpoint_dir(spark)
-    held = (pieces.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    held = (pieces.withColumn("_part", F.spark_partition_id())
+            .withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True))
     per_part = held.groupBy("_part", "length").agg(F.count(F.lit(1)).alias("_n"))
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in per_part.groupBy("length").agg(F.sum("_n")).collect():
@@ -176,7 +178,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_part.select("_part", "length",
                              F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("_part", "length").orderBy(F.lit(0))
+    within = Window.partitionBy("_part", "length").orderBy("_row")
     ranked = (held.withColumn("_place", F.row_number().over(within) - 1)
               .join(starts, ["_part", "length"])
               .select(*pieces.columns, (F.col("_start") + F.col("_place")).alias("_rank")))

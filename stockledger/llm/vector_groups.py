@@ -1,10 +1,10 @@
 """Near-duplicate vectors as an exact metric range join.
 
 On unit vectors a cosine threshold is a distance r.  Pivots split the vectors
-into cells by nearest pivot.  Where x lies within r of a member of a cell, the
-triangle inequality puts x at most 2 r further from that cell's pivot than from
-its own, so x visits just the cells that meet this bound, and each cell finds
-all neighbours of its members by itself.  Equal vectors enter once with their
+into cells by nearest pivot.  Members of a cell lie on its side of the plane midway
+between its pivot and that of x, so by the triangle inequality x only has members of
+the cell within r if the plane is no further than r.  It visits just those cells, and
+each cell finds all neighbours of its members by itself.  Equal vectors enter once with their
 number.  A task compares one tile, a part of a cell's members with a block of its
 visitors, so its memory does not grow with the input.  A tile returns counts and
 a spanning forest of its links, never all pairs.
@@ -49,7 +49,10 @@ def _visits(batches: Iterator[pa.RecordBatch], pivots: Broadcast,
             cosines = _unit(matrix(part.column("vector"))) @ centres.T
             distances = np.sqrt(np.maximum(0, 2 - 2 * cosines))
             home = distances.argmin(axis=1)
-            at, cell = np.nonzero(distances <= distances.min(axis=1)[:, None] + 2 * radius + _SLACK)
+            between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
+            nearest = distances.min(axis=1)[:, None]
+            # The plane's distance is (distances ** 2 - nearest ** 2) / (2 * between).
+            at, cell = np.nonzero(distances ** 2 - nearest ** 2 <= 2 * radius * between + _SLACK)
             visits = part.take(pa.array(at))
             yield pa.RecordBatch.from_arrays(
                 [*visits.columns, pa.array(cell), pa.array(cell == home[at])],
@@ -118,22 +121,25 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, part_row
     ``vec_id``, ``n_links`` (other rows linked directly) and ``component_id``,
     the smallest vec_id reachable.  Vectors that are null, zero or hold null or
     non-finite components link with nothing, nor do rows without vec_id or
-    vectors of different lengths with each other.
+    vectors of different lengths with each other.  Repeated rows, and rows that share
+    a vec_id, count each by itself.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
     rows = vectors.select("vec_id", F.col("embedding").alias("vector"))
     usable = rows.where(is_comparable(F.col("vector")) & F.col("vec_id").isNotNull())
-    distinct = (usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-                .withColumn("width", F.size("vector")).checkpoint(eager=True))
+    # A vector has a key of its own, as different ones may share a vec_id.
+    distinct = (usable.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+                .withColumn("width", F.size("vector"))
+                .withColumn("id", F.monotonically_increasing_id()).checkpoint(eager=True))
     # Pivots and cells both grow with the square root of the input.
     centres = {}
     for width, count in distinct.groupBy("width").count().collect():
-        chosen = (distinct.where(F.col("width") == width).orderBy(F.xxhash64("id"), "id")
+        chosen = (distinct.where(F.col("width") == width).orderBy(F.xxhash64("vector"), "vector")
                   .limit(ceil(sqrt(count) / 16)).select("vector").toArrow())
         centres[width] = _unit(matrix(chosen["vector"]))
     radius = sqrt(2 - 2 * threshold)
-    visits = distinct.mapInArrow(
+    visits = distinct.select("vector", "id", "copies", "width").mapInArrow(
         partial(_visits, pivots=spark.sparkContext.broadcast(centres), radius=radius),
         "vector array<float>, id long, copies long, width int, cell long, is_home boolean"
         if dict(distinct.dtypes)["vector"] == "array<float>" else
@@ -146,11 +152,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, part_row
     labels = connected_components(distinct.select("id"), found.where("other is not null")
                                   .select(F.col("id").alias("src"), F.col("other").alias("dst")))
     counts = found.where("other is null").groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    groups = (distinct.join(counts, "id")
-              .join(labels, "id")
-              .select(F.col("vector").alias("_vector"), "component", "n_links", "copies"))
-    linked = F.col("vec_id").isNotNull() & F.col("component").isNotNull()
+    labelled = distinct.join(labels, "id")
+    firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = (labelled.join(firsts, "component").join(counts, "id")
+              .select(F.col("vector").alias("_vector"), "component_id", "n_links", "copies"))
+    linked = F.col("vec_id").isNotNull() & F.col("component_id").isNotNull()
     return (rows.join(groups, rows["vector"] == groups["_vector"], "left")
             .select("vec_id",
                     F.when(linked, F.col("n_links") + F.col("copies") - 1).otherwise(0).alias("n_links"),
-                    F.when(linked, F.col("component")).otherwise(F.col("vec_id")).alias("component_id")))
+                    F.when(linked, F.col("component_id")).otherwise(F.col("vec_id")).alias("component_id")))

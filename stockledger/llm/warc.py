@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -27,7 +28,7 @@ from stockledger.llm.text_blocks import text_blocks
 MAGIC = b"\x1f\x8b\x08"
 _STEP = 1 << 16
 _RECORDS = ("page_id long, url string, record_type string, payload_digest string, "
-            "payload_bytes long, refers_to long, payload binary")
+            "payload_bytes long, refers_to long, payload binary, record_id string")
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -77,7 +78,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     The page with the smallest page_id among equal payloads of at least
     ``min_revisit_bytes`` becomes a response record, the others revisit it.  Null
-    html is an empty payload.  A page without page_id is always a response.
+    html is an empty payload.  A page without page_id is always a response, and so
+    is every row that repeats the page_id and payload of a response.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("text"), F.sha1(html).alias("_digest"))
@@ -124,25 +126,41 @@ def records_in_range(file: BinaryIO, start: int, end: int) -> Iterator[bytes]:
             yield record
 
 
-def _parse(record: bytes) -> tuple:
-    head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[:int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = int(dict(line.split(b": ", 1) for line in http.split(b"\r\n")[1:])[b"Content-Length"])
+def _fields(lines: bytes) -> dict[str, str]:
+    """Header fields by lower-case name; lines without a colon are passed over."""
+    pairs = (line.partition(":") for line in lines.decode("utf-8", "replace").splitlines()[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+
 
-    def page(name: str) -> int | None:
-        number = fields.get(name, "").removeprefix("<urn:page:").rstrip(">")
-        return int(number) if number else None
+def _page(record_id: str) -> int | None:
+    """The page_id in a record id written by :func:`write_archives`; other ids have none."""
+    own = re.fullmatch(r"<urn:page:(-?[0-9]+)>", record_id)
+    return int(own[1]) if own else None
 
-    return (page("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"],
-            fields["WARC-Payload-Digest"].removeprefix("sha1:"), length, page("WARC-Refers-To"),
-            payload if fields["WARC-Type"] == "response" else None)
+
+def _parse(record: bytes) -> tuple:
+    head, _, block = record.partition(b"\r\n\r\n")
+    fields = _fields(head)
+    length = fields.get("content-length", "")
+    block = block[:int(length)] if length.isdecimal() else block.removesuffix(b"\r\n\r\n")
+    kind, http = fields.get("warc-type", ""), {}
+    if fields.get("content-type", "").startswith("application/http"):
+        http_head, _, block = block.partition(b"\r\n\r\n")
+        http = _fields(http_head)
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    if kind == "revisit":  # the payload is elsewhere
+        full = http.get("content-length", "")
+        payload, size = None, int(full) if full.isdecimal() else None
+    else:
+        payload, size = block, len(block)
+        digest = digest or base64.b32encode(hashlib.sha1(block).digest()).decode()
+    return (_page(fields.get("warc-record-id", "")), fields.get("warc-target-uri"), kind, digest, size,
+            _page(fields.get("warc-refers-to", "")), payload, fields.get("warc-record-id"))
 
 
 def _read_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     system, _ = _file_system(folder)
-    kinds = (pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.binary())
+    kinds = (pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.string())
     names = [field.split()[0] for field in _RECORDS.split(", ")]
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
@@ -165,9 +183,11 @@ def _read_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = 8 << 20) -> DataFrame:
     """All records of the WARC files in ``folder``, read in ranges of ``range_bytes``.
 
-    Returns ``page_id, url, record_type, payload_digest, payload_bytes, refers_to``
-    and ``payload``, which is null for revisits; size and digest are those of the
-    full payload.
+    Any archive with a gzip member per record can be read, whatever kinds of records
+    it holds.  Returns ``page_id, url, record_type, payload_digest, payload_bytes,
+    refers_to, payload`` and ``record_id``.  The payload is null for revisits, whose
+    size and digest are those of the full payload as far as they are stated.  Only
+    records of :func:`write_archives` have a page_id.
     """
     system, root = _file_system(folder)
     files = [f for f in system.get_file_info(fs.FileSelector(root)) if f.path.endswith(".warc.gz")]

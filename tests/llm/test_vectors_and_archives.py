@@ -4,6 +4,7 @@ All vectors and pages here are made up for the tests.
 """
 
 import base64
+import gzip
 import hashlib
 
 import numpy as np
@@ -42,6 +43,22 @@ def test_nearest_equals_brute_force(vectors, block_rows):
     assert nearest.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_repeated_queries_find_each_neighbour_once(spark):
+    """Four rows of the query and one of each neighbour, in one block and in many."""
+    rows = [(7, [1.0, 0.0])] * 4 + [(i, [float(i), 1.0]) for i in range(20, 60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for block_rows in (8192, 5):
+        got = nearest.nearest(table, table.where("vec_id = 7"), k=5, block_rows=block_rows).collect()
+        assert sorted((r.rank, r.vec_id) for r in got) == list(enumerate(range(59, 54, -1), start=1))
+
+
+def test_vectors_that_share_an_id_keep_their_own_links(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (3, [1.0, 0.01]), (4, [-1.0, 0.0]), (4, [-1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_groups.near_duplicate_vectors(table).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 1, 4), (4, 1, 4)]
+
+
 @pytest.mark.parametrize("part_rows", [8192, 10])
 def test_vector_groups_equal_all_pairs(vectors, part_rows):
     ids, rows = _plain(vectors)
@@ -87,3 +104,25 @@ def test_archives_read_back_whatever_the_cuts(spark, tmp_path):
             assert (row.payload_bytes, row.payload_digest) == (len(payload), digest)
             assert row.payload == (payload if firsts[row.page_id] is None else None)
             assert row.record_type == ("response" if firsts[row.page_id] is None else "revisit")
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    """A made-up archive with other record kinds, foreign ids and missing fields."""
+    records = [
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Length: 5\r\n\r\na: b\n\r\n\r\n",
+        b"WARC/1.1\r\nwarc-type:response\r\nWARC-Record-ID: <urn:uuid:2>\r\nWARC-Target-URI: http://example.org/\r\n"
+        b"Content-Type: application/http;msgtype=response\r\n\r\nHTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>\r\n\r\n</p>\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Refers-To: <urn:uuid:2>\r\nWARC-Payload-Digest: sha1:ABC\r\n"
+        b"Content-Length: 0\r\n\r\n\r\n\r\n",
+    ]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    for range_bytes in (8 << 20, 50):
+        rows = warc.read_archives(spark, f"file:{tmp_path}", range_bytes).collect()
+        got = {r.record_type: r for r in rows}
+        assert len(rows) == 3 and all(r.page_id is None and r.refers_to is None for r in rows)
+        assert got["warcinfo"].payload == b"a: b\n" and got["warcinfo"].record_id == "<urn:uuid:1>"
+        payload = b"<p>\r\n\r\n</p>"
+        assert (got["response"].payload, got["response"].payload_bytes, got["response"].url) == (
+            payload, len(payload), "http://example.org/")
+        assert got["response"].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert tuple(got["revisit"])[3:7] == ("ABC", None, None, None)
