@@ -140,7 +140,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: in
     gains = bucket_gains(bucket_counts(docs, buckets), bucket_counts(target, buckets))
     weighed = docs.select("doc_id", "text").mapInArrow(
         partial(_weight_batches, gains=spark.sparkContext.broadcast(gains)),
-        "doc_id long, n_words long, n_features long, weight long")
+        "doc_id long, n_words long, n_features long, weight long").checkpoint()  # read twice for its order
     name = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     uniform = (F.conv(F.substring(F.sha2(name, 256), 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
     noise = F.floor(-1000 * F.log(-F.log(uniform)))
