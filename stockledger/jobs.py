@@ -21,11 +21,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.plans import barcode_repair, blocks, cost_reports, count_checks, known_prices, ledger
+from stockledger.plans import barcode_repair, blocks, cost_reports, count_checks, demand, known_prices, ledger
 from stockledger.plans import ledger_periods as periods
 from stockledger.plans import ledger_reports
 from stockledger.plans import master_reports, movement_reports, movement_summaries, opening_state
-from stockledger.plans import stock_flow, stock_reports
+from stockledger.plans import realised_gain, stock_flow, stock_reports
 from stockledger.plans.blocks import DEFAULT_BRANCH as B
 from stockledger.plans.blocks import DEFAULT_END as E
 from stockledger.plans.blocks import DEFAULT_START as S
@@ -519,3 +519,18 @@ def stock_turnover_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def suspect_stock_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return count_checks.suspect_stock_counts(t.movements, t.counts)
+
+
+def count_difference_causes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return count_checks.count_difference_causes(t.movements, t.counts)
+
+
+def holding_gain_realised(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return realised_gain.holding_gain_realised(t.items, t.movements, t.costs, t.counts)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return demand.demand_forecast(t.items, t.movements, t.counts)

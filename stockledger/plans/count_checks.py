@@ -1,4 +1,4 @@
-"""Finds stock counts that are probably wrong.
+"""Finds stock counts that are probably wrong, and movements that explain why counts differ.
 
 Taking the movements since the start off a count leaves its level, which only
 changes when goods are lost or found.  A wrong count has a level of its own, while
@@ -95,3 +95,45 @@ def suspect_stock_counts(movements: DataFrame, counts: DataFrame) -> DataFrame:
     count, like = F.get("counts", F.col("w.place")), F.get("counts", F.col("w.like"))
     return wrong.select(*KEY, count["day"].alias("stock_date"), count["counted"].alias("counted"),
                         (like["level"] + count["total"]).cast(TOTAL).alias("likely"))
+
+
+def count_difference_causes(movements: DataFrame, counts: DataFrame) -> DataFrame:
+    """Movements that alone explain why a count differs from the one before and what moved since.
+
+    A movement explains the difference if the count is right once one of its rows
+    moved its quantity times 1 or -1 (``multiplier``), what an earlier version of the
+    movement said (``correction``) or nothing (``not_moved``).  The first of these that
+    fits is the cause.  ``explanations`` counts the movements that explain a count.
+    """
+    counted = (counts.where(F.col("on_hand").isNotNull()).groupBy(*KEY, F.col("stock_date").alias("day"))
+               .agg(F.max("on_hand").alias("counted")))
+    moved = F.coalesce(signed_quantity(), F.lit(0)).cast(TOTAL)
+    newest = (newest_versions(movements).where(F.col("item_id").isNotNull() & F.col("movement_date").isNotNull())
+              .select("movement_id", *KEY, F.col("movement_date").alias("day"), "quantity", moved.alias("moved")))
+    days = (counted.unionByName(newest.groupBy(*KEY, "day").agg(F.sum("moved").alias("quantity")), True)
+            .groupBy(*KEY, "day").agg(F.max("counted").alias("counted"), F.max("quantity").alias("quantity")))
+    line = Window.partitionBy(*KEY).orderBy("day")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    level = (F.col("counted") - F.coalesce(F.sum("quantity").over(so_far), F.lit(0))).cast(TOTAL)
+    levels = days.withColumn("level", level)
+    # Each day belongs to the next count, and differs from the last count before it.
+    before, after = line.rowsBetween(Window.unboundedPreceding, -1), line.rowsBetween(0, Window.unboundedFollowing)
+    count = F.when(F.col("counted").isNotNull(), F.struct(F.col("day").alias("stock_date"), "level"))
+    spans = (levels.select(*KEY, "day", F.last("level", True).over(before).alias("_before"),
+                           F.first(count, True).over(after).alias("count"))
+             .select(*KEY, "day", "count.stock_date",
+                     (F.col("count.level") - F.col("_before")).cast(TOTAL).alias("difference"))
+             .where("difference != 0"))
+    right = (F.col("moved") + F.col("difference")).cast(TOTAL)
+    suspects = newest.join(spans, [*KEY, "day"]).withColumn("right", right)
+    versions = movements.groupBy("movement_id", "loaded_at", moved.alias("right")).agg(F.lit(True).alias("said"))
+    last = F.max("loaded_at").over(Window.partitionBy("movement_id"))
+    earlier = (versions.withColumn("_last", last).where(F.col("loaded_at") < F.col("_last"))
+               .select("movement_id", "right", "said").distinct())
+    cause = (F.when(F.abs("right") == F.abs("quantity"), 1).when(F.col("said"), 2).when(F.col("right") == 0, 3))
+    found = (suspects.join(earlier, ["movement_id", "right"], "left").withColumn("cause", cause)
+             .where(F.col("cause").isNotNull())
+             .groupBy(*KEY, "stock_date", "movement_id", "difference").agg(F.min("cause").alias("cause")))
+    names = F.array(*(F.lit(name) for name in ("multiplier", "correction", "not_moved")))
+    return found.select(*KEY, "stock_date", "movement_id", "difference", F.element_at(names, F.col("cause")).alias("cause"),
+                        F.count(F.lit(1)).over(Window.partitionBy(*KEY, "stock_date")).alias("explanations"))
