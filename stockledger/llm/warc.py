@@ -23,7 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.llm.row_keys import ROW_KEY, with_row_keys
 from stockledger.llm.text_blocks import text_blocks
+from stockledger.session import ensure_checkpoint_dir
 
 MAGIC = b"\x1f\x8b\x08"
 _STEP = 1 << 16
@@ -76,17 +78,23 @@ def _write_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[p
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> DataFrame:
     """Write ``page_id, url, html`` to WARC files below ``folder``; returns their paths and sizes.
 
-    The page with the smallest page_id among equal payloads of at least
-    ``min_revisit_bytes`` becomes a response record, the others revisit it.  Null
-    html is an empty payload.  A page without page_id is always a response, and so
-    is every row that repeats the page_id and payload of a response.
+    Among equal payloads of at least ``min_revisit_bytes``, one page with the smallest
+    page_id becomes a response record.  The others revisit it, rows that repeat its
+    page_id as well.  Null html is an empty payload.  A page without page_id is always
+    a response.
     """
+    system, root = _file_system(folder)
+    system.create_dir(root, recursive=True)  # an empty table has no task that would
     html = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", html.alias("text"), F.sha1(html).alias("_digest"))
-    firsts = (pages.where(F.octet_length("text") >= min_revisit_bytes).groupBy("_digest")
-              .agg(F.min("page_id").alias("_first")))
-    marked = (pages.join(firsts, "_digest", "left")
-              .withColumn("first_id", F.when(F.col("page_id") != F.col("_first"), F.col("_first"))))
+    pages = with_row_keys(pages.select("page_id", "url", html.alias("text"), F.sha1(html).alias("_digest")))
+    first = F.min(F.when(F.col("page_id").isNotNull() & (F.octet_length("text") >= min_revisit_bytes),
+                         F.struct("page_id", ROW_KEY)))
+    ensure_checkpoint_dir(pages.sparkSession)
+    # Read from storage, so that Spark can split a payload with very many copies in the join.
+    firsts = pages.groupBy("_digest").agg(first.alias("_first")).checkpoint()
+    revisit = F.when(F.col("page_id").isNotNull() & (F.col(ROW_KEY) != F.col(f"_first.{ROW_KEY}")),
+                     F.col("_first.page_id"))
+    marked = pages.join(firsts, "_digest").withColumn("first_id", revisit)
     files = marked.select("page_id", "url", "first_id", "text").mapInArrow(
         partial(_write_batches, folder=folder), "path string, bytes long")
     return pages.sparkSession.createDataFrame(files.collect(), files.schema)

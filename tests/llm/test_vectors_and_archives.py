@@ -106,6 +106,23 @@ def test_archives_read_back_whatever_the_cuts(spark, tmp_path):
             assert row.record_type == ("response" if firsts[row.page_id] is None else "revisit")
 
 
+def test_one_of_several_equal_pages_is_stored(spark, tmp_path):
+    """Repeated rows, a shared page_id, short payloads and pages without page_id."""
+    rows = [(3, "<p>a</p>"), (3, "<p>a</p>"), (3, "<p>b</p>"), (5, "<p>a</p>"), (None, "<p>a</p>"), (None, "<p>c</p>"),
+            (6, "x"), (7, "x")]
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id long, url string, html string")
+    files = warc.write_archives(pages, f"file:{tmp_path}/archive", min_revisit_bytes=2)
+    assert files.count() > 0
+    got = [(r.page_id, r.refers_to, r.payload and r.payload.decode())
+           for r in warc.read_archives(spark, f"file:{tmp_path}/archive").collect()]
+    assert sorted(got, key=str) == sorted([
+        (3, None, "<p>a</p>"), (3, 3, None), (3, None, "<p>b</p>"), (5, 3, None), (None, None, "<p>a</p>"),
+        (None, None, "<p>c</p>"), (6, None, "x"), (7, None, "x")], key=str)
+    empty = f"file:{tmp_path}/empty"
+    warc.write_archives(pages.limit(0), empty)
+    assert warc.read_archives(spark, empty).collect() == []
+
+
 def test_archives_of_other_writers(spark, tmp_path):
     """A made-up archive with other record kinds, foreign ids and missing fields."""
     records = [
