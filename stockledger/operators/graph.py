@@ -6,7 +6,9 @@ ones.  The edge list never grows, and the rounds needed grow with the logarithm
 of the longest chain.  The loop ends when a round changes no edge; by then every
 node hangs directly from the smallest node of its component.  Each round is
 checkpointed to the shared checkpoint folder, so the lineage stays one round
-deep and a lost executor only recomputes the current round.
+deep and a lost executor only recomputes the current round.  The links of a large
+group end up at one node.  Spark splits such a key at run time if both sides of a join
+come straight from storage, so the smallest neighbours are checkpointed as well.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from stockledger.session import ensure_checkpoint_dir
 def _attach_larger(edges: DataFrame) -> DataFrame:
     """Each node links its larger neighbours to the smallest of itself and its neighbours."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    hubs = both.groupBy("src").agg(F.min("dst").alias("hub"))
+    hubs = both.groupBy("src").agg(F.min("dst").alias("hub")).checkpoint()
     return (both.where(F.col("dst") > F.col("src")).join(hubs, "src")
             .select(F.col("dst").alias("src"), F.least("src", "hub").alias("dst"))
             .distinct())
@@ -28,7 +30,7 @@ def _attach_larger(edges: DataFrame) -> DataFrame:
 
 def _attach_smaller(edges: DataFrame) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
-    hubs = edges.groupBy("src").agg(F.min("dst").alias("hub"))
+    hubs = edges.groupBy("src").agg(F.min("dst").alias("hub")).checkpoint()
     moved = (edges.join(hubs, "src").where(F.col("dst") != F.col("hub"))
              .select(F.col("dst").alias("src"), F.col("hub").alias("dst")))
     return moved.unionByName(hubs.select("src", F.col("hub").alias("dst"))).distinct()

@@ -39,3 +39,11 @@ def test_components_match_union_find(spark, seed):
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "id long"),
                                spark.createDataFrame(edges, "src long, dst long"))
     assert {r["id"]: r["component"] for r in got.collect()} == _union_find(nodes, edges)
+
+
+def test_a_large_group_and_small_ones(spark):
+    edges = [(0, n) for n in range(1, 3000)] + [(n, n + 1) for n in range(5000, 5600, 3)]
+    got = connected_components(spark.createDataFrame([(7000,)], "id long"),
+                               spark.createDataFrame(edges, "src long, dst long"))
+    expected = {n: 0 for n in range(3000)} | {n: a for a, b in edges[2999:] for n in (a, b)} | {7000: 7000}
+    assert {r["id"]: r["component"] for r in got.collect()} == expected
