@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockledger.sinks.partitioned import write_partitions
+from stockledger.sinks.partitioned import clear_partitions, read_partitions, write_partitions
 
 
 def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "|",
@@ -122,14 +122,19 @@ def load_cost_feed(lines: DataFrame, rows_target: str, quarantine_target: str) -
     """Write valid rows and quarantined lines, each partitioned by file name.
 
     Each delivered file owns its partition in both outputs, so loading the same
-    file again replaces its partitions with identical content.
+    file again replaces its partitions with identical content.  A corrected file
+    that has no bad lines left, or no good ones, loses the ones it had.
     """
+    spark = lines.sparkSession
+    files = lines.select("file_name").distinct()
     parsed = parse_cost_feed(lines).cache()
     try:
-        write_partitions(parsed.where(F.col("reason").isNull()).select(*COST_FEED_ROWS.fieldNames()),
-                         rows_target, ["file_name"], COST_FEED_ROWS)
-        write_partitions(parsed.where(F.col("reason").isNotNull())
-                         .select(*COST_FEED_QUARANTINE.fieldNames()),
-                         quarantine_target, ["file_name"], COST_FEED_QUARANTINE)
+        for kind, target, schema in ((F.col("reason").isNull(), rows_target, COST_FEED_ROWS),
+                                     (F.col("reason").isNotNull(), quarantine_target, COST_FEED_QUARANTINE)):
+            rows = parsed.where(kind).select(*schema.fieldNames())
+            write_partitions(rows, target, ["file_name"], schema)
+            stale = (read_partitions(spark, target, schema).select("file_name").distinct()
+                     .join(files, "file_name", "left_semi").join(rows, "file_name", "left_anti"))
+            clear_partitions(spark, target, [tuple(r) for r in stale.collect()], ["file_name"], schema)
     finally:
         parsed.unpersist()

@@ -12,7 +12,7 @@ from stockledger.sources.delimited import (
     scan_delimited,
 )
 from stockledger.sinks.partitioned import read_partitions
-from stockledger.sources.delimited import COST_FEED_ROWS
+from stockledger.sources.delimited import COST_FEED_QUARANTINE, COST_FEED_ROWS
 
 # Made-up feed lines for the test, one per rule.
 LINES = [
@@ -61,6 +61,18 @@ def test_load_is_rerunnable(spark, tmp_path):
     assert read_partitions(spark, rows_t, COST_FEED_ROWS).count() == 2
 
 
+def test_a_corrected_file_leaves_no_old_lines(spark, tmp_path):
+    """Made-up files: one is mended, one spoilt, and one isn't delivered again."""
+    good, bad = "7700000000017|2024-10-10|1.5|2|3|X", "7700000000017|2024-10-10|free|2|3|X"
+    targets = str(tmp_path / "rows"), str(tmp_path / "quarantine")
+    for delivered in ({"a b.dat": bad, "b.dat": good, "c.dat": bad}, {"a b.dat": good, "b.dat": bad}):
+        load_cost_feed(spark.createDataFrame([(name, 2, line) for name, line in delivered.items()],
+                                             "file_name string, line_no int, line string"), *targets)
+    stored = [{r.file_name for r in read_partitions(spark, target, schema).collect()}
+              for target, schema in zip(targets, (COST_FEED_ROWS, COST_FEED_QUARANTINE))]
+    assert stored == [{"a b.dat"}, {"b.dat", "c.dat"}]
+
+
 def test_files_round_trip(spark, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
