@@ -1,12 +1,14 @@
 """Finds the master barcode that an unmatched barcode probably means.
 
-Two barcodes one digit apart share a key: both without the digit at that place, or
-the longer one without one of its digits.  Every barcode is listed under its few
-keys, so candidates meet in an equi-join and no two barcodes are compared otherwise.
+A right check digit leaves just one digit for any place.  So an unmatched barcode can
+only have become wrong, by one digit, from a few master barcodes, which are written out
+and looked up in an equi-join.  The master barcodes themselves stay one row each.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,30 +16,37 @@ from pyspark.sql import functions as F
 REPAIRS = ("space", "check_digit", "changed", "missing", "extra")
 
 
+def _weighted_sum(text: Column) -> Column:
+    """The sum of 13 digits, every second one times three, which ends in 0 if the last digit is right."""
+    digits = [F.substring(text, i, 1).try_cast("int") for i in range(1, 14)]
+    return sum((digit * (1 + 2 * (i % 2)) for i, digit in enumerate(digits)), F.lit(0))
+
+
 def is_ean13(text: Column) -> Column:
     """Whether a text is 13 digits, the last of which is the check digit of the others."""
-    digits = [F.substring(text, i, 1).try_cast("int") for i in range(1, 14)]
-    weighted = sum((digit * (1 + 2 * (i % 2)) for i, digit in enumerate(digits)), F.lit(0))
-    return text.rlike(r"\A[0-9]{13}\z") & (weighted % 10 == 0)
+    return text.rlike(r"\A[0-9]{13}\z") & (_weighted_sum(text) % 10 == 0)
 
 
-def _shortened(text: Column, length: Column | int, placed: bool) -> Column:
-    """The text without each of its characters in turn, told apart by their place if ``placed``."""
-    places = F.sequence(F.lit(1), F.lit(length) if isinstance(length, int) else length)
-    return F.transform(places, lambda i: F.concat(
-        F.concat(i.cast("string"), F.lit(":")) if placed else F.lit(""),
-        F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+def _completed(text: Column, replaced: int, first: int = 1) -> Column:
+    """The sound barcodes that one digit makes of the text, at each place from ``first`` to the 13th in turn.
+
+    The digit is put in there, or takes the place of one if ``replaced`` is 1.
+    """
+    def at(place: Column) -> Column:
+        before = F.substring(text, F.lit(1), place - 1)
+        after = F.substring(text, place + replaced, F.length(text))
+        rest = _weighted_sum(F.concat(before, F.lit("0"), after))
+        # Three times seven ends in 1, so seven undoes the weight of three.
+        digit = F.pmod(-rest * F.when(place % 2 == 1, 1).otherwise(7), F.lit(10))
+        return F.concat(before, digit.cast("string"), after)
 
+    return F.transform(F.sequence(F.lit(first), F.lit(13)), at)
 
-def _listed(barcodes: DataFrame, name: str, keys: dict[str, Column]) -> DataFrame:
-    """Each barcode once for every kind of repair and key."""
-    def ranked(kind: str) -> Column:
-        return F.transform(keys[kind], lambda key: F.struct(
-            F.lit(REPAIRS.index(kind)).alias("repair"), key.alias("key")))
 
-    entries = F.concat(*map(ranked, keys))
-    return (barcodes.withColumn("_e", F.explode(F.array_distinct(entries)))
-            .select(F.col("barcode").alias(name), "_e.repair", "_e.key"))
+def _shortened(text: Column, length: int) -> Column:
+    """The text without each of its characters in turn."""
+    return F.transform(F.sequence(F.lit(1), F.lit(length)), lambda i: F.concat(
+        F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
 
 
 def barcode_repairs(items: DataFrame, movements: DataFrame, costs: DataFrame) -> DataFrame:
@@ -48,35 +57,37 @@ def barcode_repairs(items: DataFrame, movements: DataFrame, costs: DataFrame) ->
     and with the number of rows that carry the unmatched barcode.
     """
     master = items.where(F.col("barcode").isNotNull()).select("barcode").distinct()
-    seen = [rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("barcode"))
+    rows = ["movement_rows", "revision_rows"]
+    seen = [table.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("barcode"))
             .agg(F.count(F.lit(1)).alias(count))
-            for rows, column, count in ((movements, "scanned_barcode", "movement_rows"),
-                                        (costs, "barcode", "revision_rows"))]
-    unmatched = (seen[0].unionByName(seen[1], allowMissingColumns=True).groupBy("barcode")
-                 .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("movement_rows", "revision_rows")))
-                 .join(master, "barcode", "left_anti"))
+            for table, column, count in zip((movements, costs), ("scanned_barcode", "barcode"), rows)]
+    unmatched = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                        [*seen, master.withColumn("known", F.lit(True))])
+                 .groupBy("barcode").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in rows),
+                                         F.max("known").alias("known"))
+                 .where(F.col("known").isNull()))
     text = F.trim("barcode")
+    digits = text.rlike(r"\A[0-9]+\z")
     none = F.array().cast("array<string>")
 
-    def where(condition: Column, keys: Column) -> Column:
-        return F.when(condition, keys).otherwise(none)
-
-    sound, digits = is_ean13(text), text.rlike(r"\A[0-9]+\z")
-    wanted = _listed(master, "master_barcode", {
-        "space": F.array(text),
-        "check_digit": where(sound, F.array(F.substring(text, 1, 12))),
-        "changed": where(sound, _shortened(text, 13, placed=True)),
-        "missing": where(sound, _shortened(text, 13, placed=False)),
-        "extra": where(sound, F.array(text))})
-    given = _listed(unmatched, "barcode", {
-        "space": F.array(text),
-        "check_digit": where(digits, F.array(text)),
-        "changed": where(digits & (F.length(text) == 13), _shortened(text, 13, placed=True)),
-        "missing": where(digits, F.array(text)),
-        "extra": where(digits & (F.length(text) == 14), _shortened(text, 14, placed=False))})
-    pairs = (given.join(wanted, ["repair", "key"]).groupBy("barcode", "master_barcode")
-             .agg(F.min("repair").alias("repair")))
+    def of_length(length: int, meant: Column) -> Column:
+        return F.when(digits & (F.length(text) == length), meant).otherwise(none)
+
+    meant = {"space": F.array(text),
+             "check_digit": of_length(12, _completed(text, 0, first=13)),
+             "changed": of_length(13, _completed(text, 1)),
+             "missing": of_length(12, _completed(text, 0)),
+             "extra": of_length(14, F.filter(_shortened(text, 14), is_ean13))}
+
+    def ranked(name: str) -> Column:
+        return F.transform(meant[name], lambda key: F.struct(
+            F.lit(REPAIRS.index(name)).alias("repair"), key.alias("text")))
+
+    guesses = F.concat(*map(ranked, REPAIRS))
+    given = unmatched.select("barcode", *rows, F.explode(F.array_distinct(guesses)).alias("_g")).select(
+        "barcode", *rows, "_g.*")
+    # Spark's size estimate doesn't know of the rows that explode adds, so it may not choose to broadcast them.
+    pairs = (given.hint("merge").join(master.select(text.alias("text"), F.col("barcode").alias("master_barcode")), "text")
+             .groupBy("barcode", "master_barcode", *rows).agg(F.min("repair").alias("repair")))
     names = F.array(*(F.lit(name) for name in REPAIRS))
-    return (pairs.join(unmatched, "barcode")
-            .select("barcode", "master_barcode", F.get(names, F.col("repair")).alias("repair"),
-                    "movement_rows", "revision_rows"))
+    return pairs.select("barcode", "master_barcode", F.get(names, F.col("repair")).alias("repair"), *rows)

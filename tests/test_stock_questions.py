@@ -142,3 +142,10 @@ def test_estimates_of_periods_come_from_stored_days(spark, data_dir, tmp_path):
                 ranks = [i for i, v in enumerate(r["values"], start=1) if v == value]
                 assert ranks[0] - 1 <= (q + 0.01) * len(r["values"]) and ranks[-1] + 1 >= (q - 0.01) * len(r["values"])
     assert not got
+
+
+def test_master_barcodes_are_not_multiplied(spark, data_dir):
+    """Only unmatched barcodes are written out in variants, and those are never sent to every task."""
+    plan = jobs.barcode_repairs(spark, f"{data_dir}/sf0.001")._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("Generate explode") == 1
+    assert "Broadcast" not in plan.executedPlan().toString()
