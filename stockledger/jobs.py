@@ -481,6 +481,10 @@ def _all_days(t: Tables, start: str, end: str, cost_ties: str = "all") -> DataFr
     return ledger.inventory_days(t.items, t.movements, t.costs, t.counts, start, end, None, cost_ties)
 
 
+def _all_spans(t: Tables, start: str, end: str, cost_ties: str = "all") -> DataFrame:
+    return ledger.day_spans(t.items, t.movements, t.costs, t.counts, start, end, None, cost_ties)
+
+
 def ledger_units_drift(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return stock_flow.ledger_units_drift(_all_days(t, S, E), t.movements, S, E)
@@ -488,7 +492,7 @@ def ledger_units_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def stockout_periods(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return stock_flow.stockout_periods(_all_days(t, *HALF_YEAR), t.movements, *HALF_YEAR)
+    return stock_flow.stockout_periods(_all_spans(t, *HALF_YEAR), t.movements, *HALF_YEAR)
 
 
 def stock_value_bridge(spark: SparkSession, folder: str) -> DataFrame:

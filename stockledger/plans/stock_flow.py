@@ -3,7 +3,9 @@
 Ledger days and movements meet as day-level rows of one item and branch.  Raw
 movements are summed per day first, which Spark does before it shuffles, so a
 hot item costs a row a day; running sums over those days then give the movement
-between any two ledger days without pairing them.
+between any two ledger days without pairing them.  Reports in which equal days
+count alike take the ledger's stretches of equal days (:func:`day_spans` of
+:mod:`stockledger.plans.ledger`) and never write the days out.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.quantities import day_range, parse_day, signed_quantity
 from stockledger.plans.blocks import eligible_items
+from stockledger.plans.ledger import cell_values
 from stockledger.plans.stock_reports import current_stock_position
 
 KEY = ["branch", "item_id"]
@@ -69,25 +72,34 @@ def ledger_units_drift(days: DataFrame, movements: DataFrame, start: str | dt.da
                            (F.col("units") - expected).cast(TOTAL).alias("drift"), "carried")
 
 
-def stockout_periods(days: DataFrame, movements: DataFrame, start: str | dt.date,
+def stockout_periods(spans: DataFrame, movements: DataFrame, start: str | dt.date,
                      end: str | dt.date, sales_days: int = 28) -> DataFrame:
     """Runs of ledger days with no units left, and what left stock in the days before.
 
-    ``outflow_28d`` covers the ``sales_days`` calendar days before a run.
+    ``spans`` are the ledger's stretches of equal days.  ``outflow_28d`` covers the
+    ``sales_days`` calendar days before a run.
     """
     s, e = day_range(start, end)
     sq = signed_quantity()
-    both = _unit_days(days, _moved_days(movements, s - dt.timedelta(sales_days), e, F.when(sq < 0, -sq)))
+    units = F.array_max(F.transform(cell_values(), lambda x: x["row"]["units"]))
+    stretches = (spans.where(F.col("cls").isNotNull()).select(*KEY, "day", "until", units.alias("units"))
+                 .where(F.col("units").isNotNull()))
+    # An item with several barcodes has a stretch for each; a day counts once, and its units are the same.
+    earlier = Window.partitionBy(*KEY).orderBy("day", "until").rowsBetween(*_BEFORE)
+    held = (stretches.withColumn("day", F.greatest("day", F.date_add(F.max("until").over(earlier), 1)))
+            .where("day <= until"))
+    moved = _moved_days(movements, s - dt.timedelta(sales_days), e, F.when(sq < 0, -sq)).drop("any_row")
     line = Window.partitionBy(*KEY).orderBy(F.unix_date("day"))
-    held = (both.withColumn("sold", F.sum("quantity").over(line.rangeBetween(-sales_days, -1)))
+    held = (held.unionByName(moved, allowMissingColumns=True)
+            .withColumn("sold", F.sum("quantity").over(line.rangeBetween(-sales_days, -1)))
             .where(F.col("units").isNotNull()))
-    # All days of a run have seen the same number of days in stock.
-    runs = held.select(*KEY, "day", "sold", "units", F.lead("day").over(line).alias("next_day"),
+    # All days of a run have seen the same number of stretches in stock.
+    runs = held.select(*KEY, "day", "until", "sold", "units", F.lead("day").over(line).alias("next_day"),
                        F.count(F.when(F.col("units") > 0, 1)).over(line.rowsBetween(*_SO_FAR)).alias("run"))
     return (runs.where(F.col("units") <= 0).groupBy(*KEY, "run")
-            .agg(F.min(F.struct("day", "sold")).alias("first"), F.max(F.struct("day", "next_day")).alias("last"),
-                 F.count(F.lit(1)).alias("out_days"))
-            .select(*KEY, F.col("first.day").alias("first_day"), F.col("last.day").alias("last_day"),
+            .agg(F.min(F.struct("day", "sold")).alias("first"), F.max(F.struct("until", "next_day")).alias("last"),
+                 F.sum(F.date_diff("until", "day") + 1).alias("out_days"))
+            .select(*KEY, F.col("first.day").alias("first_day"), F.col("last.until").alias("last_day"),
                     "out_days", F.col("last.next_day").alias("back_on"),
                     _or_zero(F.col("first.sold"), TOTAL).alias("outflow_28d")))
 
