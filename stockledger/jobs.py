@@ -497,7 +497,7 @@ def stockout_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_value_bridge(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return stock_flow.stock_value_bridge(_all_days(t, *HALF_YEAR, "latest"), t.movements, *HALF_YEAR)
+    return stock_flow.stock_value_bridge(_all_spans(t, *HALF_YEAR, "latest"), t.movements, *HALF_YEAR)
 
 
 def outflow_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:

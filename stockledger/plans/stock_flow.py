@@ -104,18 +104,26 @@ def stockout_periods(spans: DataFrame, movements: DataFrame, start: str | dt.dat
                     _or_zero(F.col("first.sold"), TOTAL).alias("outflow_28d")))
 
 
-def stock_value_bridge(days: DataFrame, movements: DataFrame, start: str | dt.date,
+def stock_value_bridge(spans: DataFrame, movements: DataFrame, start: str | dt.date,
                        end: str | dt.date) -> DataFrame:
     """Monthly change of stock value per branch, split by its causes.
 
-    A line (item and barcode) enters with its first value.  Later changes come
-    from new costs of the units held, from goods moved, or from counts that the
-    movements don't explain.  They add up to the closing value.
+    ``spans`` are the ledger's stretches of equal days: within one nothing moves and
+    no value changes.  A line (item and barcode) enters with its first value.  Later
+    changes come from new costs of the units held, from goods moved, or from counts
+    that the movements don't explain.  They add up to the closing value.
     """
-    held = (days.where(F.col("units").isNotNull() & F.col("unit_cost").isNotNull())
-            .groupBy(*KEY, "barcode", F.col("stock_date").alias("day"))
-            .agg(F.max(F.struct("units", "unit_cost")).alias("held")))
-    moved = _moved_days(movements, *day_range(start, end), signed_quantity()).drop("any_row")
+    s, e = day_range(start, end)
+    known = F.filter(F.transform(cell_values(), lambda x: x["row"]),
+                     lambda row: row["units"].isNotNull() & row["unit_cost"].isNotNull())
+    most = F.array_max(F.transform(known, lambda row: F.struct(row["units"].alias("units"),
+                                                               row["unit_cost"].alias("unit_cost"))))
+    stretches = (spans.where(F.col("cls").isNotNull())
+                 .select(*KEY, "barcode", F.col("day").alias("first"), F.col("until").alias("last"), most.alias("held"))
+                 .where(F.col("held").isNotNull()))
+    # A month in which nothing changes has a row as well.
+    held = _by_month(stretches, s, e).select(*KEY, "barcode", F.col("first").alias("day"), "held")
+    moved = _moved_days(movements, s, e, signed_quantity()).drop("any_row")
     by_day = Window.partitionBy(*KEY).orderBy("day").rangeBetween(*_SO_FAR)
     line = Window.partitionBy(*KEY, "barcode").orderBy("day")
     steps = (held.unionByName(moved, allowMissingColumns=True)
