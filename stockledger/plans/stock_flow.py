@@ -151,9 +151,10 @@ def stock_value_bridge(spans: DataFrame, movements: DataFrame, start: str | dt.d
 
 def newest_versions(movements: DataFrame) -> DataFrame:
     """The distinct rows with the greatest ``loaded_at`` of each movement id."""
-    latest = Window.partitionBy("movement_id").orderBy(F.col("loaded_at").desc())
-    # Copies collapse before the rows of an id meet.
-    return movements.distinct().withColumn("_rank", F.rank().over(latest)).where("_rank = 1").drop("_rank")
+    newest = F.max("loaded_at").over(Window.partitionBy("movement_id"))
+    # Copies collapse before the rows of an id meet.  A rank would sort all rows once more before that.
+    return (movements.distinct().withColumn("_newest", newest)
+            .where(F.col("loaded_at").eqNullSafe(F.col("_newest"))).drop("_newest"))
 
 
 def prices_on(wanted: DataFrame, costs: DataFrame) -> DataFrame:
