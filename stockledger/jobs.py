@@ -148,11 +148,12 @@ def write_backfill_run(t: Tables, target: str, branch: str, run_start: dt.date,
     same as if each run wrote its whole range and later runs replaced earlier
     partitions, and rerunning any single run leaves it unchanged.
     """
-    rows = ledger.inventory_ledger(t.items, t.movements, t.costs, t.counts, run_start, run_end,
+    rows = ledger.ledger_stretches(t.items, t.movements, t.costs, t.counts, run_start, run_end,
                                    branch)
     if not final:
+        # The last day's rows never stand for other days.
         rows = rows.where(F.col("stock_date") < F.lit(run_end))
-    write_partitions(rows, target)
+    write_partitions(rows, target, expand=ledger.on_each_day)
 
 
 def ledger_range_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +298,7 @@ def inventory_value_daily(spark: SparkSession, folder: str) -> DataFrame:
 def holding_gain_by_branch_month(spark: SparkSession, folder: str) -> DataFrame:
     """Every branch's ledger for the first half of 2024, latest revision per tie, by month."""
     t = _t(spark, folder)
-    led = ledger.inventory_ledger(t.items, t.movements, t.costs, t.counts, *HALF_YEAR, None,
+    led = ledger.ledger_stretches(t.items, t.movements, t.costs, t.counts, *HALF_YEAR, None,
                                   "latest")
     return ledger_reports.holding_gain_by_branch_month(led)
 

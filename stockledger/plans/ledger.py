@@ -327,15 +327,17 @@ def expand_cells(cells: DataFrame) -> DataFrame:
     Count values and revision values are distinct within a cell, so their
     pairs are distinct rows, which is what classes A, B and C keep.  Class D
     keeps repeats: each pair is repeated by the multiplicities of its count and
-    revision and by the number ``k`` of identical item rows.
+    revision and by the number ``k`` of identical item rows.  A column ``until``
+    is kept.
     """
+    last = [c for c in cells.columns if c == "until"]
     product = cell_values()
     rows = F.when(F.col("distinct_rows"), F.transform(product, lambda x: x["row"])).otherwise(
         F.flatten(F.transform(product, lambda x: F.array_repeat(
             x["row"], (x["n"] * F.col("k")).cast("int")))))
     exploded = (cells.where(F.col("cls").isNotNull())
                 .select("branch", "item_id", "barcode", F.col("cls").alias("day_class"),
-                        F.col("day").alias("stock_date"), F.col("net").alias("net_movement"),
+                        F.col("day").alias("stock_date"), *last, F.col("net").alias("net_movement"),
                         F.explode(rows).alias("r")))
     return exploded.select(
         "branch", "day_class", "item_id", "barcode", "stock_date", "net_movement",
@@ -343,7 +345,7 @@ def expand_cells(cells: DataFrame) -> DataFrame:
         F.col("r.unit_cost").cast(MONEY).alias("unit_cost"),
         F.col("r.prev_cost").cast(MONEY).alias("prev_cost"),
         F.col("r.wholesale_price").cast(MONEY).alias("wholesale_price"),
-        F.col("r.retail_price").cast(MONEY).alias("retail_price"))
+        F.col("r.retail_price").cast(MONEY).alias("retail_price"), *last)
 
 
 def inventory_days(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
@@ -371,7 +373,40 @@ def add_holding_gain(days: DataFrame) -> DataFrame:
     nxt = with_next_costs(days)
     gain = holding_gain(F.col("unit_cost"), F.col("next_unit_cost"), F.col("next_prev_cost"),
                         F.col("units"))
-    return nxt.select(*LEDGER_COLUMNS[:8], gain.alias("holding_gain"), "branch", "stock_date")
+    return nxt.select(*LEDGER_COLUMNS[:8], gain.alias("holding_gain"), "branch", "stock_date",
+                      *(c for c in days.columns if c == "until"))
+
+
+def ledger_stretches(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
+                     start: str | dt.date, end: str | dt.date, branch: str | None = "1", cost_ties: str = "all",
+                     branches: DataFrame | None = None) -> DataFrame:
+    """The ledger with one row for successive days that repeat it, from ``stock_date`` to ``until``.
+
+    In a quiet stretch each day is followed by an equal one, so its rows have equal
+    holding gains, but for the last day, which has rows of its own.  Where an item has
+    several barcodes, whose stretches can overlap, every day has rows of its own.
+    """
+    spans = day_spans(items, movements, costs, counts, start, end, branch, cost_ties, branches=branches)
+    item = Window.partitionBy("branch", "item_id")
+
+    def days(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("day"), last.alias("until"))
+
+    day, until = F.col("day"), F.col("until")
+    pieces = (F.when(day == until, F.array(days(day, until)))
+              .when(F.col("_alone"), F.array(days(day, F.date_sub(until, 1)), days(until, until)))
+              .otherwise(F.transform(F.sequence(day, until), lambda d: days(d, d))))
+    cells = (spans.where(F.col("cls").isNotNull())
+             .withColumn("_alone", F.min("barcode").over(item) == F.max("barcode").over(item))
+             .withColumn("_piece", F.explode(pieces))
+             .withColumns({"day": F.col("_piece.day"), "until": F.col("_piece.until")}))
+    return add_holding_gain(expand_cells(cells))
+
+
+def on_each_day(stretches: DataFrame) -> DataFrame:
+    """The day rows of :func:`ledger_stretches`."""
+    days = F.explode(F.sequence("stock_date", "until"))
+    return stretches.withColumn("stock_date", days).select(*LEDGER_COLUMNS)
 
 
 def inventory_ledger(items: DataFrame, movements: DataFrame, costs: DataFrame,
@@ -383,9 +418,7 @@ def inventory_ledger(items: DataFrame, movements: DataFrame, costs: DataFrame,
     ``cost_ties="latest"`` keeps only the highest revision id on days priced by
     an earlier date, so tied revisions of one day no longer multiply rows.
     """
-    days = inventory_days(items, movements, costs, counts, start, end, branch, cost_ties,
-                          branches)
-    return add_holding_gain(days)
+    return on_each_day(ledger_stretches(items, movements, costs, counts, start, end, branch, cost_ties, branches))
 
 
 def missing_days(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,

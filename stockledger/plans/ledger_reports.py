@@ -116,8 +116,15 @@ def cost_change_impact(items: DataFrame, costs: DataFrame, counts: DataFrame,
 
 
 def holding_gain_by_branch_month(ledger: DataFrame) -> DataFrame:
-    """Holding gain, ledger rows and items per branch and month, the chain-level view."""
-    return (ledger.groupBy("branch", F.trunc("stock_date", "month").alias("month"))
-            .agg(F.sum("holding_gain").cast(GAIN_TOTAL).alias("holding_gain"),
-                 F.count(F.lit(1)).alias("ledger_rows"),
+    """Holding gain, ledger rows and items per branch and month, the chain-level view.
+
+    Rows that stand for several days, up to the day in a column ``until``, count for each.
+    """
+    last = F.col("until" if "until" in ledger.columns else "stock_date")
+    months = F.sequence(F.trunc("stock_date", "month"), last, F.expr("interval 1 month"))
+    days = F.date_diff(F.least(last, F.last_day("month")), F.greatest("stock_date", "month")) + 1
+    return (ledger.withColumn("month", F.explode(months)).withColumn("_days", days)
+            .groupBy("branch", "month")
+            .agg(F.sum(F.col("holding_gain") * F.col("_days")).cast(GAIN_TOTAL).alias("holding_gain"),
+                 F.sum("_days").alias("ledger_rows"),
                  F.countDistinct("item_id").alias("items")))

@@ -9,7 +9,7 @@ anything is written.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,16 +78,21 @@ def _dynamic_overwrite(spark: SparkSession):
 
 
 def write_partitions(df: DataFrame, target: str, partition_by: Sequence[str] = LEDGER_PARTITIONS,
-                     schema: T.StructType = LEDGER_SCHEMA) -> None:
+                     schema: T.StructType = LEDGER_SCHEMA,
+                     expand: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Replace the partitions present in ``df`` at ``target``; keep all others.
 
     ``target`` is a catalog table name or a folder path.  A missing target is
     created partitioned by ``partition_by``.  The rows are rebalanced on the
     partition columns first, so each partition is written by few tasks and
-    adaptive execution splits any partition that is too large.
+    adaptive execution splits any partition that is too large.  ``expand`` turns
+    compact rows into those to write; then the compact ones are rebalanced, on the
+    first partition column, and the others never leave their task.
     """
     spark = df.sparkSession
     parts = list(partition_by)
+    if expand is not None:
+        df = expand(df.hint("rebalance", parts[0]))
     if not is_path(target):
         # A catalog table would give an empty partition value back as null.
         df = df.withColumns({c: F.when(F.col(c) == "", F.raise_error(F.lit(f"{c} is empty text")).cast("string"))
@@ -108,7 +113,7 @@ def write_partitions(df: DataFrame, target: str, partition_by: Sequence[str] = L
             columns = schema.fieldNames()
     ordered = df.select(*[df[c].cast(schema[c].dataType) if c in schema.fieldNames() else df[c]
                           for c in columns])
-    balanced = ordered.hint("rebalance", *parts)
+    balanced = ordered if expand is not None else ordered.hint("rebalance", *parts)
     if is_path(target):
         (balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(target))

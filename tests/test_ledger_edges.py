@@ -81,3 +81,22 @@ def test_unique_keys_and_latest_ties_give_one_row_per_item_day(spark, data_dir):
     days = ledger.inventory_days(unique_items, t.movements, t.costs, unique_counts,
                                  "2024-02-01", "2024-02-29", "1", "latest")
     assert days.groupBy("item_id", "stock_date").count().where(F.col("count") > 1).count() == 0
+
+
+def test_stretches_stand_for_equal_days(spark):
+    """Quiet days share a row up to the day before a change, and overlapping barcodes keep their daily gains."""
+    goods = items(spark, "item_id,barcode,linked_flag\n1,A,0\n2,B,0\n2,C,0")
+    prices = costs(spark, """cost_id,effective_date,barcode,cost
+1,2024-01-01,A,10
+2,2024-02-08,A,12
+3,2024-01-01,B,5
+4,2023-12-01,C,6
+5,2024-01-01,C,7""")
+    stock = counts(spark, "item_id,stock_date,on_hand,branch\n1,2024-01-01,3,1\n2,2024-01-01,4,1")
+    moves = movements(spark, "item_id,movement_date,quantity,multiplier,branch\n9,2024-02-01,1,1,1")
+    found = ledger.ledger_stretches(goods, moves, prices, stock, "2024-02-01", "2024-02-10")
+    rows = sorted((r.stock_date.day, r.until.day, r.holding_gain) for r in found.where("item_id = 1").collect())
+    assert rows == [(1, 1, 0), (2, 6, 0), (7, 7, 6), (8, 8, 0), (9, 9, 0), (10, 10, 0)]
+    # From B to C on each of ten days; from C back to B its cost step is 0.
+    daily = ledger.on_each_day(found).where("item_id = 2 and holding_gain <> 0").collect()
+    assert sorted((r.stock_date.day, r.barcode, r.holding_gain) for r in daily) == [(d, "B", 4) for d in range(1, 11)]

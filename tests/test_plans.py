@@ -66,3 +66,20 @@ def test_only_the_last_earlier_counts_are_shuffled(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "rank(stock_date" in line]
     assert any(line.rstrip().endswith("Partial") for line in limits)
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["stockout_periods", "stock_value_bridge", "holding_gain_by_branch_month"])
+def test_half_year_reports_never_write_out_days(spark, data_dir, name):
+    """Equal days stay one row; where days are listed, it is for items with several barcodes, or by month."""
+    lines = [line for line in _optimized(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")).splitlines()
+             if "Generate explode(sequence(" in line]
+    assert all("trunc(" in line or "month" in line for line in lines)
+
+
+def test_newest_versions_are_found_without_a_sort_before_the_shuffle(spark, data_dir):
+    plan = jobs.outflow_margin_monthly(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" not in plan
