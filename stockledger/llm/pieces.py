@@ -24,11 +24,12 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from stockledger.llm.text_blocks import text_blocks
+from stockledger.llm.text_blocks import blocks, text_blocks
 
 SPACE = "▁"
-REMEMBERED_WORDS = 600_000
-_WORDS = re.compile(f"{SPACE}*[^{SPACE}]*")
+REMEMBERED_WORDS = 900_000
+REMEMBERED_SEAMS = 600_000
+_WORDS = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")
 
 
 class _Memory(dict):
@@ -46,6 +47,7 @@ class _Memory(dict):
 
     def age(self) -> None:
         """Drop the words not met since the last call."""
+        self._older.clear()  # before the copy is made
         self._older = self.copy()
         self.clear()
 
@@ -71,6 +73,8 @@ class PieceCodec:
         self.longest_space = max(len(p) for p in self.ids if not p.strip(SPACE))
         #: Every ending of a piece: a longer candidate can't be one if its ending isn't.
         self._endings = {piece[i:]: piece[i:] in self.ids for piece in self.ids for i in range(len(piece))}
+        #: Neighbouring characters within a piece; all others never merge.
+        self._pairs = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
         self._edges: dict[str, tuple[list, list]] = {}
         self._seams: dict[tuple[str, str], bool] = {}
         self._known = _Memory(self._word_ids)
@@ -100,7 +104,7 @@ class PieceCodec:
 
     def _may_follow(self, before: str, piece: str) -> bool:
         """Whether no merge joins parts of two pieces before each is complete."""
-        if len(self._seams) > REMEMBERED_WORDS:
+        if len(self._seams) > REMEMBERED_SEAMS:
             self._seams.clear()
         # Among equal scores the merge further left comes first.
         fits = before not in self.ids or not any(
@@ -163,18 +167,19 @@ class PieceCodec:
         return [SPACE * self.longest_space] * full + [SPACE * rest] * (rest > 0)
 
     def _word_ids(self, word: str) -> bytes:
-        """Ids of a word and the spaces before it; bytes stand in for unknown characters."""
+        """Ids of a space, further spaces and a word; bytes stand in for unknown characters."""
         body = word.lstrip(SPACE)
-        if body[-2:-1].isalnum() and not body[-1].isalnum() and body[-2:] not in self._endings:
-            # No piece joins a mark at the end to the letter before, so it stands alone.
-            return self._known[word[:-1]] + self._code([body[-1]])
-        spaces = len(word) - len(body)
-        pieces = list(self.search(SPACE * (spaces > 0) + body)) if body else []
-        if spaces:
-            # Spaces merge last, and only with each other.
-            alone = not body or pieces[0] == SPACE
-            pieces = self._spaces(spaces - (not alone)) + pieces[bool(body) and alone:]
-        return self._code(pieces)
+        cuts = [at for at, pair in enumerate(zip(body, body[1:]), len(word) - len(body) + 1)
+                if pair not in self._pairs]
+        if cuts:  # such as before a mark: no piece spans a cut, so the parts are searched by themselves
+            parts = [word[a:b] for a, b in zip(cuts, [*cuts[1:], None])]
+            return self._known[word[:cuts[0]]] + self._code(
+                [piece for part in parts for piece in (self.search(part) if len(part) > 1 else part)])
+        spaces = 1 + len(word) - len(body)
+        pieces = list(self.search(SPACE + body)) if body else []
+        # Spaces merge last, and only with each other.
+        alone = not body or pieces[0] == SPACE
+        return self._code(self._spaces(spaces - (not alone)) + pieces[bool(body) and alone:])
 
     def _code(self, pieces: list[str]) -> bytes:
         ids: list[int] = []
@@ -189,7 +194,7 @@ class PieceCodec:
         if "  " in text or text[0] == " " or text[-1] == " " or SPACE in text:
             words = _WORDS.findall(SPACE + text.replace(" ", SPACE))
         else:
-            words = (SPACE + text.replace(" ", f" {SPACE}")).split(" ")
+            words = text.split(" ")
         if len(self._known) > REMEMBERED_WORDS // 2:
             self._known.age()
         return b"".join(map(self._known.__getitem__, words))
@@ -217,7 +222,7 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iter
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     codec = piece_codec(model.value)
-    for batch in batches:
+    for batch in blocks(batches, "piece_ids"):
         texts = [None if ids is None else codec.decode(ids) for ids in batch.column("piece_ids").to_pylist()]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                          names=[*batch.schema.names, "decoded"])

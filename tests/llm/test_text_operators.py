@@ -271,3 +271,15 @@ def test_pieces_equal_the_library_and_decode_back(docs, empty):
     assert encoded.where("decoded != coalesce(text, '')").count() == 0
     assert pieces.encode_pieces(empty, path).count() == 0
     assert zlib.crc32(codec.encode("")) == 0
+
+
+def test_pieces_are_decoded_a_block_at_a_time():
+    path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    with open(path, "rb") as file:
+        model = SimpleNamespace(value=file.read())
+    text = "alpha beta " * 9000
+    ids = pieces.piece_codec(model.value).encode(text)
+    batch = pa.record_batch({"piece_ids": pa.array([ids, None] * 40, pa.binary())})
+    parts = list(pieces._decode_batches(iter([batch]), model))
+    assert max(part.column("piece_ids").nbytes for part in parts) < 2 << 20 < batch.nbytes
+    assert [t for part in parts for t in part.column("decoded").to_pylist()] == [text, None] * 40
