@@ -12,7 +12,7 @@ rows twice, or replaying a batch after a failure, leaves the table unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from stockledger.sinks.partitioned import _fs
 from stockledger.session import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
+BEFORE = "_before"
 
 
 def bucket_of(keys: Sequence[str], buckets: int, bucket: Column | None = None) -> Column:
@@ -115,6 +116,30 @@ def upsert(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]
     merge(rows, path, keys, schema, pick, buckets, bucket)
 
 
+def accumulate(rows: DataFrame, path: str, keys: Sequence[str], totals: Mapping[str, Callable],
+               schema: T.StructType, version: str, batch_id: int, buckets: int = 64,
+               bucket: Column | None = None) -> None:
+    """Add a numbered batch of rows to the totals stored per key.
+
+    ``totals`` names the aggregate (sum, min or max) that adds to each column.  A
+    row keeps the number of its last batch in column ``version``, and its totals
+    before that batch: a batch that is replayed starts from those, so it counts once.
+    """
+    before = T.StructType([schema[c] for c in totals])
+    stored, replayed = F.col(BEFORE).isNotNull(), F.col(version) == batch_id
+
+    def add(candidates: DataFrame) -> DataFrame:
+        parts = {c: F.when(stored & replayed, F.col(BEFORE)[c]).otherwise(F.col(c)) for c in totals}
+        sums = candidates.groupBy(*keys).agg(
+            F.max(version).alias(version), *(how(parts[c]).alias(c) for c, how in totals.items()),
+            *(how(F.when(stored, parts[c])).alias(f"{BEFORE}_{c}") for c, how in totals.items()))
+        return sums.withColumn(BEFORE, F.struct(*(F.col(f"{BEFORE}_{c}").cast(schema[c].dataType).alias(c)
+                                                  for c in totals)))
+
+    rows = rows.withColumns({version: F.lit(batch_id), BEFORE: F.lit(None).cast(before)})
+    merge(rows, path, keys, T.StructType([*schema.fields, T.StructField(BEFORE, before)]), add, buckets, bucket)
+
+
 def append_new_keys(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
                     schema: T.StructType, buckets: int = 64) -> None:
     """Append, per key not yet stored, the row with the smallest ``order`` tuple.

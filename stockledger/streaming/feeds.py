@@ -9,9 +9,9 @@ first uncommitted batch, and because every keyed write is idempotent a batch
 that is replayed after a failure leaves the table as one run would.
 
 No watermark ever drops a row: a movement loaded weeks after its day still
-updates that day.  Aggregation state lives in Spark's state store, one entry
-per output key; on a cluster, point ``spark.sql.streaming.stateStore.providerClass``
-at the RocksDB provider so state is kept off-heap and spills to disk.
+updates that day.  Totals per item and day are kept in the keyed table alone, so
+memory does not grow with the history.  Load windows, one per branch and hour,
+live in Spark's state store.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stockledger.functions.quantities import signed_quantity
-from stockledger.sinks.keyed import append_new_keys, read_keyed, upsert
+from stockledger.sinks.keyed import accumulate, append_new_keys, read_keyed, upsert
 from stockledger.sources.tables import STOCK_MOVEMENTS
 
 VERSION = "_batch"
@@ -79,23 +79,19 @@ def movement_net_stream(movements: DataFrame, table: str, checkpoint: str,
                         once: bool = True) -> StreamingQuery:
     """Net signed quantity and row count per branch, item and movement day.
 
-    The streaming aggregate emits, per micro-batch, the new totals of the keys
-    that batch touched (update mode); the sink stores them with the batch
-    number, and the highest batch number wins per key.  The table is bucketed
-    by movement day, so a batch rewrites only the days it updated: the arrival
-    days and the few weeks of late rows before them.
+    Each micro-batch is added to the stored totals of its keys.  The table is
+    bucketed by movement day, so a batch rewrites only the days it updated: the
+    arrival days and the few weeks of late rows before them.
     """
     known = movements.where(F.col("item_id").isNotNull() & F.col("movement_date").isNotNull())
-    totals = (known.groupBy("branch", "item_id", "movement_date")
-              .agg(F.sum(signed_quantity()).cast("decimal(38,3)").alias("net"),
-                   F.count(F.lit(1)).alias("movement_rows")))
+    rows = known.select("branch", "item_id", "movement_date", signed_quantity().alias("net"),
+                        F.lit(1).alias("movement_rows"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn(VERSION, F.lit(batch_id).cast("long")), table,
-               ["branch", "item_id", "movement_date"], [VERSION], NET_TABLE,
-               bucket=F.unix_date("movement_date"))
+        accumulate(batch, table, ["branch", "item_id", "movement_date"], {"net": F.sum, "movement_rows": F.sum},
+                   NET_TABLE, VERSION, batch_id, bucket=F.unix_date("movement_date"))
 
-    return _run(totals, sink, checkpoint, "update", once)
+    return _run(rows, sink, checkpoint, "append", once)
 
 
 def movement_first_arrivals(movements: DataFrame, table: str, checkpoint: str,
@@ -156,24 +152,22 @@ def counted_days_stream(movements: DataFrame, counts: DataFrame, table: str, che
                         once: bool = True, buckets: int = 16) -> StreamingQuery:
     """Keep per branch, item and day how many movements it has and whether its stock was counted.
 
-    Both streams feed one aggregate, so a day's movements and its count may arrive
-    in any order and any time apart, and no row is dropped as late.
+    Both streams add to the same stored days, so a day's movements and its count may
+    arrive in any order and any time apart, and no row is dropped as late.
     """
     key = ["branch", "item_id", "movement_date"]
-    moved = movements.select(*key, F.lit(1).cast("long").alias("rows"), "loaded_at", F.lit(False).alias("count"))
+    moved = movements.select(*key, F.lit(1).alias("movement_rows"), F.col("loaded_at").alias("first_loaded_at"),
+                             F.lit(False).alias("counted"))
     counted = counts.select("branch", "item_id", F.col("stock_date").alias("movement_date"),
-                            F.lit(0).cast("long").alias("rows"),
-                            F.lit(None).cast("timestamp_ntz").alias("loaded_at"), F.lit(True).alias("count"))
+                            F.lit(0).alias("movement_rows"),
+                            F.lit(None).cast("timestamp_ntz").alias("first_loaded_at"), F.lit(True).alias("counted"))
     known = F.col("item_id").isNotNull() & F.col("movement_date").isNotNull()
-    totals = (moved.unionByName(counted).where(known).groupBy(*key)
-              .agg(F.sum("rows").alias("movement_rows"), F.min("loaded_at").alias("first_loaded_at"),
-                   F.max("count").alias("counted")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn(VERSION, F.lit(batch_id).cast("long")), table, key, [VERSION],
-               COUNTED_DAYS_TABLE, buckets=buckets)
+        accumulate(batch, table, key, {"movement_rows": F.sum, "first_loaded_at": F.min, "counted": F.max},
+                   COUNTED_DAYS_TABLE, VERSION, batch_id, buckets)
 
-    return _run(totals, sink, checkpoint, "update", once)
+    return _run(moved.unionByName(counted).where(known), sink, checkpoint, "append", once)
 
 
 def uncounted_movements(spark: SparkSession, table: str) -> DataFrame:

@@ -160,3 +160,29 @@ def test_uncounted_movements_wait_for_their_count(spark, tmp_path):
     got = {(r.branch, r.item_id, r.movement_date.day): (r.movement_rows, r.first_loaded_at.day)
            for r in feeds.uncounted_movements(spark, table).collect()}
     assert got == {("1", 6, 1): (2, 1), ("2", 5, 1): (1, 3)}
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    """A batch that was stored but not yet committed arrives again under its number."""
+    from stockledger.sinks.keyed import accumulate
+    table, key = str(tmp_path / "net"), ["branch", "item_id", "movement_date"]
+    day = dt.date(2024, 3, 1)
+    first, second = [("1", 10, day, 2, 1), ("1", 11, day, None, 1)], [("1", 10, day, 5, 1), ("1", 12, day, 7, 1)]
+    for number, rows in enumerate([first, second, second]):
+        accumulate(spark.createDataFrame(rows, "branch string, item_id long, movement_date date, net int, "
+                                               "movement_rows int"),
+                   table, key, {"net": F.sum, "movement_rows": F.sum}, feeds.NET_TABLE, feeds.VERSION, min(number, 1))
+    got = {r.item_id: (r.net, r.movement_rows) for r in read_keyed(spark, table, feeds.NET_TABLE).collect()}
+    assert got == {10: (7, 2), 11: (None, 1), 12: (7, 1)}
+
+
+def test_item_days_are_totalled_without_streaming_state(spark, tmp_path):
+    src, stock = str(tmp_path / "in"), str(tmp_path / "stock")
+    _write(spark, src, BATCHES, STOCK_MOVEMENTS)
+    _write(spark, stock, [[(10, dt.date(2024, 3, 1), decimal.Decimal(4), "1")]], STOCK_COUNTS)
+    moves, counts = _stream(spark, src, STOCK_MOVEMENTS), _stream(spark, stock, STOCK_COUNTS)
+    for name, start in (("net", lambda *to: feeds.movement_net_stream(moves, *to)),
+                        ("days", lambda *to: feeds.counted_days_stream(moves, counts, *to))):
+        query = start(str(tmp_path / name), str(tmp_path / f"{name}-cp"))
+        query.awaitTermination()
+        assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
