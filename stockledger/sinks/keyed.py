@@ -4,10 +4,10 @@ A keyed table is a Parquet folder partitioned by a bucket computed from its
 key: a hash of the key by default, or a caller's expression such as the day of
 a date key, so that a batch of recent rows touches only recent buckets.  An
 upsert reads only the buckets its rows touch, resolves every key among the
-stored and the new rows, checkpoints the result (which also detaches it from
-the files about to be replaced) and rewrites just those buckets with dynamic
-partition overwrite.  Resolution rules are idempotent, so applying the same
-rows twice, or replaying a batch after a failure, leaves the table unchanged.
+stored and the new rows, and rewrites just those buckets with dynamic partition
+overwrite, which replaces files only once all new ones are written.  Resolution
+rules are idempotent, so applying the same rows twice, or replaying a batch
+after a failure, leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockledger.sinks.partitioned import _fs
-from stockledger.session import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
 BEFORE = "_before"
@@ -75,7 +74,6 @@ def merge(rows: DataFrame, path: str, keys: Sequence[str], schema: T.StructType,
     result must give that result again.
     """
     spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
     names = schema.fieldNames()
     rows = rows.select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in names])
     if _exists(spark, path):
@@ -84,8 +82,6 @@ def merge(rows: DataFrame, path: str, keys: Sequence[str], schema: T.StructType,
             return
         rows = _stored(spark, path, schema, touched).unionByName(tagged).drop(BUCKET)
     resolved = resolve(rows).select(*names).withColumn(BUCKET, bucket_of(keys, buckets, bucket))
-    if _exists(spark, path):
-        resolved = resolved.checkpoint(eager=True)
     # Rebalancing splits the buckets that are too large for one task.
     (resolved.hint("rebalance", BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))

@@ -103,3 +103,15 @@ def test_branch_text_survives_a_table(spark):
     got = read_partitions(spark, name)
     assert dict(got.dtypes)["branch"] == "string" and dict(got.dtypes)["stock_date"] == "date"
     assert sorted({r["branch"] for r in got.collect()}) == ["01", "1"]
+
+
+def test_merge_writes_rows_only_to_the_table(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "rows")
+    rows = spark.createDataFrame([(1, 1), (2, 1)], "k int, v int")
+
+    def refuse(*_, **__):
+        raise AssertionError("rows are written twice")
+    monkeypatch.setattr(type(rows), "checkpoint", refuse)
+    upsert(rows, table, ["k"], ["v"], rows.schema)
+    upsert(rows.where("k = 1").withColumn("v", rows.v + 4), table, ["k"], ["v"], rows.schema)
+    assert sorted(map(tuple, read_keyed(spark, table, rows.schema).collect())) == [(1, 5), (2, 1)]
