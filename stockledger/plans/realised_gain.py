@@ -16,30 +16,30 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.quantities import day_range, signed_quantity
 from stockledger.plans.blocks import eligible_items
-from stockledger.plans.stock_flow import KEY, newest_versions, prices_on
+from stockledger.plans.stock_flow import KEY, newest_versions, price_periods, spread
 
 AMOUNTS = ["sold_average", "sold_replacement", "stock_average", "stock_replacement"]
 _STATE = "struct<units:double,value:double,sold_average:double,sold_replacement:double,months:array<struct<month:date,{}>>>"
 
 
 def _after_day(state: Column, day: Column) -> Column:
-    """Stock and sums after a day's receipts and then its outflow; a month's last day also reports them."""
+    """Stock and sums after a day's receipts and then its outflow, or after a month's report."""
+    report = F.struct(F.trunc(day["day"], "month").alias("month"), state["sold_average"].alias("sold_average"),
+                      state["sold_replacement"].alias("sold_replacement"), state["value"].alias("stock_average"),
+                      (state["units"] * day["cost"]).alias("stock_replacement"))
+    reported = F.struct(state["units"].alias("units"), state["value"].alias("value"), F.lit(0.0).alias("sold_average"),
+                        F.lit(0.0).alias("sold_replacement"),
+                        F.concat(state["months"], F.array(report)).alias("months"))
     stocked = state["units"] + day["received"]
     value = state["value"] + day["received"] * day["cost"]
     left = F.greatest(stocked - day["sold"], F.lit(0.0))
     kept = F.when(left > 0, value * (left / stocked)).otherwise(0.0)
     beyond = F.greatest(day["sold"] - stocked, F.lit(0.0)) * day["cost"]
-    sold_average = state["sold_average"] + (value - kept) + beyond
-    sold_replacement = state["sold_replacement"] + day["sold"] * day["cost"]
-    closing = day["day"] == F.last_day(day["day"])
-    report = F.struct(F.trunc(day["day"], "month").alias("month"), sold_average.alias("sold_average"),
-                      sold_replacement.alias("sold_replacement"), kept.alias("stock_average"),
-                      (left * day["cost"]).alias("stock_replacement"))
-    return F.struct(left.alias("units"), kept.alias("value"),
-                    F.when(closing, 0.0).otherwise(sold_average).alias("sold_average"),
-                    F.when(closing, 0.0).otherwise(sold_replacement).alias("sold_replacement"),
-                    F.when(closing, F.concat(state["months"], F.array(report))).otherwise(state["months"])
-                    .alias("months"))
+    moved = F.struct(left.alias("units"), kept.alias("value"),
+                     (state["sold_average"] + (value - kept) + beyond).alias("sold_average"),
+                     (state["sold_replacement"] + day["sold"] * day["cost"]).alias("sold_replacement"),
+                     state["months"].alias("months"))
+    return F.when(day["closing"], reported).otherwise(moved)
 
 
 def holding_gain_realised(items: DataFrame, movements: DataFrame, costs: DataFrame, counts: DataFrame,
@@ -53,29 +53,37 @@ def holding_gain_realised(items: DataFrame, movements: DataFrame, costs: DataFra
     first, last = day_range(start, end)
     opening_day = first - dt.timedelta(1)
     sq = signed_quantity().cast("double")
-    moved = (newest_versions(movements)
-             .where(F.col("movement_date").between(F.lit(first), F.lit(last)) & (sq != 0))
-             .groupBy(*KEY, F.col("movement_date").alias("day"))
+    rows = (newest_versions(movements)
+            .where(F.col("movement_date").between(F.lit(first), F.lit(last)) & (sq != 0))
+            .select(*KEY, F.col("movement_date").alias("day"), sq.alias("units")))
+    moved = (spread(rows, *KEY, "day").groupBy(*KEY, "day")
              # Whole thousandths add up exactly in any order.
              .agg(*(F.sum(F.when(side > 0, F.round(side * 1000)).otherwise(0.0)).alias(name)
-                    for name, side in (("received", sq), ("sold", -sq)))))
+                    for name, side in (("received", F.col("units")), ("sold", -F.col("units"))))))
     opening = (counts.where((F.col("stock_date") == F.lit(opening_day)) & F.col("on_hand").isNotNull())
                .groupBy(*KEY).agg(F.greatest(F.max("on_hand") * 1000, F.lit(0)).cast("double").alias("received"))
                .withColumns({"day": F.lit(opening_day), "sold": F.lit(0.0)}))
-    known = moved.unionByName(opening)
-    month_ends = F.transform(F.sequence(F.lit(opening_day.replace(day=1)), F.lit(last), F.expr("interval 1 month")),
-                             F.last_day)
-    closings = (known.select(*KEY).distinct()
-                .select(*KEY, F.explode(month_ends).alias("day"), F.lit(0.0).alias("received"), F.lit(0.0).alias("sold")))
     barcodes = (eligible_items(items).where(F.col("barcode").isNotNull())
                 .groupBy("item_id").agg(F.min("barcode").alias("barcode")))
-    days = (known.unionByName(closings).join(barcodes, "item_id")
-            .groupBy(*KEY, "barcode", "day").agg(F.sum("received").alias("received"), F.sum("sold").alias("sold")))
-    priced = days.join(prices_on(days, costs), ["barcode", "day"])
-    series = (priced.groupBy(*KEY)
-              .agg(F.sort_array(F.collect_list(F.struct("day", "received", "sold", F.col("cost").cast("double").alias("cost"))))
-                   .alias("days"), F.count(F.when(F.col("cost").isNull(), 1)).alias("unpriced"))
-              .where("unpriced = 0"))
+    prices = price_periods(barcodes, costs).select("item_id", "since", "until", F.col("cost").cast("double").alias("cost"))
+    month_ends = F.transform(F.sequence(F.lit(opening_day.replace(day=1)), F.lit(last), F.expr("interval 1 month")),
+                             F.last_day)
+
+    def in_order(closing: bool, received: Column, sold: Column) -> Column:
+        return F.collect_list(F.struct("day", F.lit(closing).alias("closing"), received.alias("received"),
+                                       sold.alias("sold"), "cost"))
+
+    unpriced = F.count(F.when(F.col("cost").isNull(), 1)).alias("unpriced")
+    # Months end alike in all branches, so their last days are priced and kept once for an item.
+    ends = F.filter(month_ends, lambda day: day.between(F.col("since"), F.col("until")))
+    closings = (prices.withColumn("day", F.explode(ends))
+                .groupBy("item_id").agg(in_order(True, F.lit(0.0), F.lit(0.0)).alias("closings"), unpriced)
+                .where("unpriced = 0").drop("unpriced"))
+    series = (spread(moved.unionByName(opening), "item_id").join(prices, "item_id")
+              .where(F.col("day").between(F.col("since"), F.col("until")))
+              .groupBy(*KEY).agg(in_order(False, F.col("received"), F.col("sold")).alias("days"), unpriced)
+              .where("unpriced = 0").join(closings, "item_id")
+              .select("branch", F.sort_array(F.concat("days", "closings")).alias("days")))
     amounts = ",".join(f"{name}:double" for name in AMOUNTS)
     nothing = F.struct(*(F.lit(0.0),) * 4, F.array()).cast(_STATE.format(amounts))
     months = F.aggregate("days", nothing, _after_day, lambda state: state["months"])

@@ -1,8 +1,8 @@
 """Reports that set stock against the goods that moved: drift, stockouts, value changes and margins.
 
 Ledger days and movements meet as day-level rows of one item and branch.  Raw
-movements are summed per day first, which Spark does before it shuffles, so a
-hot item costs a row a day; running sums over those days then give the movement
+movements are summed per day before they are dealt by item, so a hot item costs
+a row a day; running sums over those days then give the movement
 between any two ledger days without pairing them.  Reports in which equal days
 count alike take the ledger's stretches of equal days (:func:`day_spans` of
 :mod:`stockledger.plans.ledger`) and never write the days out.
@@ -11,6 +11,8 @@ count alike take the ledger's stretches of equal days (:func:`day_spans` of
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,12 +151,24 @@ def stock_value_bridge(spans: DataFrame, movements: DataFrame, start: str | dt.d
         F.sum("change").over(months.rowsBetween(*_SO_FAR)).cast(VALUE).alias("closing_value"))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` to as many tasks as the session shuffles to.
+
+    The number is fixed: rows of this kind are small when shuffled and large in
+    memory, so adaptive execution, which goes by shuffled bytes, would merge too many.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def newest_versions(movements: DataFrame) -> DataFrame:
     """The distinct rows with the greatest ``loaded_at`` of each movement id."""
-    newest = F.max("loaded_at").over(Window.partitionBy("movement_id"))
-    # Copies collapse before the rows of an id meet.  A rank would sort all rows once more before that.
-    return (movements.distinct().withColumn("_newest", newest)
-            .where(F.col("loaded_at").eqNullSafe(F.col("_newest"))).drop("_newest"))
+    others = [c for c in movements.columns if c not in ("movement_id", "loaded_at")]
+    # Rows move once, by id.  In this order the newest come first and copies follow each other.
+    line = Window.partitionBy("movement_id").orderBy(F.desc("loaded_at"), *others)
+    copy = reduce(and_, (F.col(c).eqNullSafe(F.lag(c).over(line)) for c in ["loaded_at", *others]),
+                  F.row_number().over(line) > 1)
+    return (spread(movements, "movement_id").withColumns({"_newest": F.first("loaded_at").over(line), "_copy": copy})
+            .where(F.col("loaded_at").eqNullSafe(F.col("_newest")) & ~F.col("_copy")).drop("_newest", "_copy"))
 
 
 def prices_on(wanted: DataFrame, costs: DataFrame) -> DataFrame:
@@ -173,6 +187,27 @@ def prices_on(wanted: DataFrame, costs: DataFrame) -> DataFrame:
             .select("barcode", "day", "price.cost", "price.retail_price"))
 
 
+def price_periods(lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """``lines`` with their cost and retail price in each period ``since`` to ``until``.
+
+    The periods of a line cover every day once.  Days before the first revision of
+    its ``barcode`` have no prices.
+    """
+    by_day = Window.partitionBy("barcode").orderBy("since")
+    revisions = (costs.where(F.col("barcode").isNotNull())
+                 .groupBy("barcode", F.col("effective_date").alias("since"))
+                 .agg(F.max_by(F.struct("cost", "retail_price"), "cost_id").alias("price")))
+    own = F.struct("since", F.date_sub(F.lead("since").over(by_day), 1).alias("until"), "price")
+    before = F.struct(F.lit(None).cast("date").alias("since"), F.date_sub("since", 1).alias("until"),
+                      F.lit(None).cast(revisions.schema["price"].dataType).alias("price"))
+    periods = (revisions.select("barcode", F.when(F.lag("since").over(by_day).isNull(), F.array(before, own))
+                                .otherwise(F.array(own)).alias("periods"))
+               .select("barcode", F.inline("periods")))
+    return (lines.join(periods, "barcode", "left")
+            .select(*lines.columns, F.coalesce("since", F.lit("0001-01-01").cast("date")).alias("since"),
+                    F.coalesce("until", F.lit("9999-12-31").cast("date")).alias("until"), "price.cost", "price.retail_price"))
+
+
 def outflow_margin_monthly(items: DataFrame, movements: DataFrame, costs: DataFrame) -> DataFrame:
     """Gross margin of goods that left stock per branch, department and month.
 

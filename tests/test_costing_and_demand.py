@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from helpers import bag, counts, items, movements
 from stockledger import jobs
 from stockledger.functions.quantities import signed_quantity
-from stockledger.plans import count_checks, demand, realised_gain
+from stockledger.plans import count_checks, demand, realised_gain, stock_flow
 
 DAY = dt.timedelta(1)
 
@@ -188,3 +188,26 @@ def test_sold_out_days_do_not_lower_a_forecast(spark):
     assert got[3].forecast_units == 0 and got[3].order_units == 0
     assert got[2].stock_units == 0 and got[2].order_units == got[2].high_units > got[2].forecast_units
     assert got[1].stock_units == 500 - 2 * 99
+
+
+def test_newest_versions_keep_distinct_rows_only(spark):
+    """Made-up corrections: copies, two different newest rows, and empty values."""
+    rows = ["1,5,2024-01-01,2,1,1,2024-01-02 00:00:00", "1,5,2024-01-01,2,1,1,2024-01-02 00:00:00",
+            "1,5,2024-01-01,3,1,1,2024-01-02 00:00:00", "1,5,2024-01-01,9,1,1,2024-01-01 00:00:00",
+            "2,,,,,1,2024-01-02 00:00:00", "2,,,,,1,2024-01-02 00:00:00", "3,5,2024-01-01,3,1,1,2024-01-01 00:00:00"]
+    head = "movement_id,item_id,movement_date,quantity,multiplier,branch,loaded_at"
+    kept = stock_flow.newest_versions(movements(spark, "\n".join([head, *rows])))
+    assert sorted((r.movement_id, r.quantity) for r in kept.collect() if r.quantity) == [(1, 2), (1, 3), (3, 3)]
+    assert kept.where("quantity is null").count() == 1
+
+
+def test_price_periods_cover_every_day_once(spark, data_dir):
+    t = jobs._t(spark, f"{data_dir}/sf0.001")
+    lines = t.items.select("item_id", "barcode").distinct()
+    ordered = collections.defaultdict(list)
+    for r in stock_flow.price_periods(lines, t.costs).orderBy("since").collect():
+        ordered[r.item_id, r.barcode].append((r.since, r.until))
+    assert len(ordered) == lines.count() and any(len(p) > 2 for p in ordered.values())
+    for periods in ordered.values():
+        assert periods[0][0] == dt.date.min and periods[-1][1] == dt.date.max
+        assert all(since == until + DAY for (_, until), (since, _) in zip(periods, periods[1:]))

@@ -83,3 +83,11 @@ def test_half_year_reports_never_write_out_days(spark, data_dir, name):
 def test_newest_versions_are_found_without_a_sort_before_the_shuffle(spark, data_dir):
     plan = jobs.outflow_margin_monthly(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" not in plan
+
+
+@pytest.mark.parametrize("name", ["holding_gain_realised"])
+def test_priced_goods_read_movements_once(spark, data_dir, name):
+    """Prices meet the goods by item, so the days to be priced need not be found first."""
+    plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "stock_movements" in line]
+    assert len(scans) == 1
