@@ -215,12 +215,12 @@ def outflow_margin_monthly(items: DataFrame, movements: DataFrame, costs: DataFr
     lacking either are reported apart.
     """
     sq = signed_quantity()
-    sold = (newest_versions(movements).where(F.col("movement_date").isNotNull() & (sq < 0))
-            .groupBy(*KEY, F.col("movement_date").alias("day")).agg(F.sum(-sq).cast(FACTOR).alias("units")))
+    rows = (newest_versions(movements).where(F.col("movement_date").isNotNull() & (sq < 0))
+            .select(*KEY, F.col("movement_date").alias("day"), (-sq).alias("units")))
+    sold = spread(rows, *KEY, "day").groupBy(*KEY, "day").agg(F.sum("units").cast(FACTOR).alias("units"))
     lines = eligible_items(items).select("item_id", "barcode", "department_id").distinct()
-    priced = (sold.join(lines, "item_id")
-              .groupBy("branch", "department_id", "barcode", "day").agg(F.sum("units").cast(FACTOR).alias("units")))
-    priced = priced.join(prices_on(priced.where(F.col("barcode").isNotNull()), costs), ["barcode", "day"], "left")
+    priced = (spread(sold, "item_id").join(price_periods(lines, costs), "item_id")
+              .where(F.col("day").between(F.col("since"), F.col("until"))))
     known = F.col("cost").isNotNull() & F.col("retail_price").isNotNull()
     sums = priced.groupBy("branch", "department_id", F.trunc("day", "month").alias("month")).agg(
         F.sum("units").cast(TOTAL).alias("units_out"),
