@@ -246,29 +246,26 @@ def stock_turnover_monthly(items: DataFrame, movements: DataFrame, costs: DataFr
     """Average stock value and turnover per branch, department and month.
 
     A count holds until the item's next one and a cost until the barcode's next
-    revision.  Both kinds of period are cut at the ends of months, so those that
-    overlap meet in a join on barcode and month, and no day is written out.
+    revision.  Periods of an item that overlap are paired, then cut at the ends of
+    months, so no day is written out.
     """
     s, e = day_range(start, end)
-
-    def until_next(rows: DataFrame, *keys: str) -> DataFrame:
-        following = F.lead("first").over(Window.partitionBy(*keys).orderBy("first"))
-        return rows.withColumn("last", F.date_sub(following, 1))
-
-    stock = until_next(counts.where(F.col("on_hand").isNotNull())
-                       .groupBy(*KEY, F.col("stock_date").alias("first")).agg(F.max("on_hand").alias("units")), *KEY)
-    prices = until_next(costs.where(F.col("barcode").isNotNull())
-                        .groupBy("barcode", F.col("effective_date").alias("first"))
-                        .agg(F.max_by("cost", "cost_id").alias("cost")), "barcode").where(F.col("cost").isNotNull())
+    # Counts move once, by item, as their order and the join with prices both need.  The last of a day is the greatest.
+    stock = spread(counts.where(F.col("on_hand").isNotNull() & (F.col("stock_date") <= F.lit(e))), "item_id")
+    following = F.lead("stock_date").over(Window.partitionBy("item_id", "branch").orderBy("stock_date", "on_hand"))
+    held = (stock.select(*KEY, F.col("stock_date").alias("first"), F.col("on_hand").alias("units"),
+                         F.coalesce(F.date_sub(following, 1), F.lit(e)).alias("last"))
+            .where((F.col("first") <= F.col("last")) & (F.col("last") >= F.lit(s))))
     lines = (eligible_items(items).where(F.col("barcode").isNotNull())
              .select("item_id", "barcode", "department_id").distinct())
-    held = _by_month(stock, s, e).join(lines, "item_id")
-    priced = _by_month(prices, s, e).withColumnsRenamed({"first": "_from", "last": "_to"})
-    days = F.date_diff(F.least("last", "_to"), F.greatest("first", "_from")) + 1
+    prices = (price_periods(lines, costs).where(F.col("cost").isNotNull())
+              .where((F.col("until") >= F.lit(s)) & (F.col("since") <= F.lit(e))))
+    both = (held.join(prices, "item_id").where((F.col("first") <= F.col("until")) & (F.col("since") <= F.col("last")))
+            .withColumns({"first": F.greatest("first", "since"), "last": F.least("last", "until")}))
+    days = F.date_diff("last", "first") + 1
     group = ["branch", "department_id", "month"]
     value = (F.col("units") * days).cast(FACTOR) * F.col("cost")
-    values = (held.join(priced, ["barcode", "month"]).where(days > 0)
-              .groupBy(*group).agg(F.sum(value).cast(VALUE).alias("value_days")))
+    values = _by_month(both, s, e).groupBy(*group).agg(F.sum(value).cast(VALUE).alias("value_days"))
     sold = outflow_margin_monthly(items, movements, costs).select(*(F.col(c).alias(f"_{c}") for c in group), "cost_value")
     same = [values[c].eqNullSafe(sold[f"_{c}"]) for c in group]
     average = F.col("value_days").cast("double") / F.dayofmonth(F.last_day("month"))

@@ -85,7 +85,7 @@ def test_newest_versions_are_found_without_a_sort_before_the_shuffle(spark, data
     assert "WindowGroupLimit" not in plan
 
 
-@pytest.mark.parametrize("name", ["holding_gain_realised", "outflow_margin_monthly"])
+@pytest.mark.parametrize("name", ["holding_gain_realised", "stock_turnover_monthly", "outflow_margin_monthly"])
 def test_priced_goods_read_movements_once(spark, data_dir, name):
     """Prices meet the goods by item, so the days to be priced need not be found first."""
     plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
