@@ -1,9 +1,12 @@
 """Edge cases of the ledger rules on small tables built by each test."""
 
 import collections
+import datetime as dt
 import decimal
 
-from helpers import costs, counts, items, movements
+from pyspark.sql import functions as F
+
+from helpers import bag, costs, counts, items, movements
 from stockledger.plans import ledger
 from stockledger.plans.blocks import previous_cost
 
@@ -100,3 +103,15 @@ def test_stretches_stand_for_equal_days(spark):
     # From B to C on each of ten days; from C back to B its cost step is 0.
     daily = ledger.on_each_day(found).where("item_id = 2 and holding_gain <> 0").collect()
     assert sorted((r.stock_date.day, r.barcode, r.holding_gain) for r in daily) == [(d, "B", 4) for d in range(1, 11)]
+
+
+def test_days_are_dealt_to_many_writers(spark):
+    """Cut and dealt stretches give the same day rows, and several tasks share them."""
+    stretches = spark.createDataFrame(
+        [(item, "A", *[None] * 7, "1", dt.date(2024, 1, 30), dt.date(2024, 2, 29)) for item in range(20)]
+        + [(20, "A", *[None] * 7, "1", dt.date(2024, 2, 3), dt.date(2024, 2, 3))],
+        "item_id long,barcode string,net_movement int,units int,unit_cost int,prev_cost int,wholesale_price int,"
+        "retail_price int,holding_gain int,branch string,stock_date date,until date")
+    dealt = ledger.dealt_days(stretches)
+    assert bag(dealt.collect()) == bag(ledger.on_each_day(stretches).collect())
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 3
